@@ -1,0 +1,2 @@
+-- The waste catalogue with the default hazard class filled in.
+SELECT * REPLACE (coalesce(hazard_class, 4) AS hazard_class) FROM type_of_waste
