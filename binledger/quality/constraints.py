@@ -39,14 +39,17 @@ def check_domains(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(findings)
 
 
-def check_unique(spark: SparkSession, source: Source) -> DataFrame:
-    """One row for each unique value or linked pair that several rows hold, with their number."""
+def check_unique(spark: SparkSession, source: Source, serial_ids: bool = False) -> DataFrame:
+    """One row for each unique value or linked pair that several rows hold, with their number.
+
+    Generated ids are trusted unless ``serial_ids`` is set; checking them shuffles the whole log.
+    """
     tables = read_tables(spark, source)
     findings = []
     for table in _held(tables):
         rows = tables[table.name]
         for field in table.fields:
-            if field.unique:
+            if field.unique or (field.serial and serial_ids):
                 findings.append(_repeated(table, rows, field.name, [comparable(field)], field.name))
         if not table.serial:
             company, *others = table.foreign_keys

@@ -9,6 +9,7 @@ from binledger.plans.build import load_dataset
 from binledger.replay.pickups import replay_pickups
 from binledger.replay.registers import replay_registers
 from binledger.schema import JOURNALS, NORMALISED
+from binledger.sources.scratch import temporary_staging
 from binledger.sources.store import Draft, Release, Store
 from binledger.sources.tables import (
     Source,
@@ -59,7 +60,7 @@ def _run_phases(source: Tables, workspace: Store) -> Release:
             save(draft, source.unsaved)
     phases = (_load_if_raw, replay_registers, replay_pickups)
     for phase in phases[workspace.latest().notes["phases_done"] :]:
-        with workspace.publish() as draft:
+        with temporary_staging(source.spark), workspace.publish() as draft:
             phase(draft, tables_in(draft))
             draft.notes["phases_done"] += 1
     return workspace.latest()

@@ -44,7 +44,7 @@ def unpaid_bills(spark: SparkSession, source: Source) -> DataFrame:
     return (
         charges(tables, bills)
         .select("id", "short_name", "date", "bill", F.lit("not paid").alias("status"))
-        .orderBy("id", "date")
+        .orderBy("id", "date", "bill")
     )
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -39,6 +41,16 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[SharedPath]:
+        """Make a folder with a fresh name inside this one, and remove that folder afterwards."""
+        made = self / fresh_name()
+        self._fs.mkdirs(made._path)
+        try:
+            yield made
+        finally:
+            self._fs.delete(made._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

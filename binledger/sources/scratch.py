@@ -8,27 +8,20 @@ application stages lies in one folder named after it, which can be expired once
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from binledger.sources.files import fresh_name
+from binledger.sources.files import SharedPath, fresh_name
 
-
-def _checkpoint_dir(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="binledger-"))
-    return context.getCheckpointDir()
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir``."""
-    application = spark.sparkContext.applicationId
-    return f"{_checkpoint_dir(spark).rstrip('/')}/binledger-{application}/{fresh_name()}"
+    return f"{_temporary_folder.get() or _application_folder(spark)}/{fresh_name()}"
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -37,3 +30,25 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged within the block when it ends; its results must be published."""
+    with SharedPath(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        token = _temporary_folder.set(str(folder))
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="binledger-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/binledger-{context.applicationId}"

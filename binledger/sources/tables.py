@@ -6,7 +6,9 @@ import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from binledger.schema import TABLES, Field, Table
 from binledger.sources.files import SharedPath
 from binledger.sources.store import RELEASES, Division, Draft, Release, Store, StoredTable
 
+T = TypeVar("T")
+
 BY_PICKUP_MONTH = Division("month", "trunc(dump_date, 'month')")
 
 
@@ -185,11 +189,11 @@ def save(draft: Draft, frames: Mapping[str, DataFrame]) -> None:
     side_by_side(partial(draft.replace, name, rows) for name, rows in frames.items())
 
 
-def side_by_side[T](steps: Iterable[Callable[[], T]]) -> list[T]:
+def side_by_side(steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binledger.sources.files import SharedPath
-from binledger.sources.scratch import stage
+from binledger.sources.scratch import stage, temporary_staging
 from binledger.sources.store import Division, Draft, Release, Store, distinct_values
 from binledger.sources.tables import Tables
 
@@ -49,7 +49,7 @@ def follow(
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         if number > store.latest().notes.get("micro_batch", -1):
-            with store.publish() as draft:
+            with temporary_staging(tables.spark), store.publish() as draft:
                 draft.notes["micro_batch"] = number
                 apply_batch(draft, batch)
 
