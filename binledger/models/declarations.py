@@ -6,10 +6,10 @@ import logging
 import math
 from fractions import Fraction
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +21,8 @@ from binledger.sources.tables import Source, Tables, read_tables
 
 log = logging.getLogger(__name__)
 
-_SEED = 1
-_MOST_PEER_GROUPS = 64
-_TENANTS_PER_PEER_GROUP = 20
+# Shares are taken as if this many more tenants declared a type alone, which tempers rare types.
+_DOUBTING_TENANTS = 3
 
 
 def declared_types(tables: Tables) -> DataFrame:
@@ -66,7 +65,9 @@ def suggest_undeclared_waste(
 ) -> DataFrame:
     """The ``count`` waste types that each tenant most likely produces without declaring them.
 
-    Tenants are clustered by their declarations, and each is offered what its peers declare most.
+    Tenants that declare the same type are alike. A suggestion scores by the largest share of such
+    peers, for any one of the tenant's types, that declares it too. The commonest types fill up.
+
     With ``hold_out``, one type of every tenant that has three or more is hidden from the model, and
     ``suggestion_hit_rate`` tells how often it comes back, beside suggesting the commonest types.
     """
@@ -77,24 +78,15 @@ def suggest_undeclared_waste(
         .withColumn("hidden", F.when(F.lit(hold_out) & (F.size("types") >= 3), hidden))
         .withColumn("types", F.array_except("types", F.array("hidden")))
     )
-    tenants = stage(_with_peer_groups(tenants))
-    usage = tenants.select("peers", F.explode("types").alias("waste_id"))
-    usage = stage(usage.groupBy("peers", "waste_id").count())
-    overall = usage.groupBy("waste_id").agg(F.sum("count").alias("overall"))
-    catalogue = tables["type_of_waste"].select("waste_id").join(overall, "waste_id", "left")
-    commonest = catalogue.fillna(0).agg(_ranked_by("overall")).scalar()
-    peer_usage = usage.join(overall, "waste_id")
-    favourites = peer_usage.groupBy("peers").agg(_ranked_by("count", "overall"))
-
-    def first_undeclared(ranked: Column) -> Column:
-        enough = F.slice(ranked, 1, F.size("types") + count)
-        return F.slice(F.array_except(enough, "types"), 1, count)
-
-    offers = skew_join(tenants, favourites, "peers").select(
-        "id", "hidden", first_undeclared(commonest).alias("common"), "types", "ranked"
+    usage = tenants.select(F.explode("types").alias("waste_id")).groupBy("waste_id").count()
+    catalogue = tables["type_of_waste"].select("waste_id").join(usage, "waste_id", "left")
+    commonest = catalogue.fillna(0).agg(_ranked_by("count")["waste_id"]).scalar()
+    suggested = F.array_union(F.coalesce("likeliest", "common"), "common")
+    offers = (
+        tenants.join(_likeliest_types(tenants, count), "id", "left")
+        .withColumn("common", _first_undeclared(commonest, count))
+        .select("id", "hidden", "common", F.slice(suggested, 1, count).alias("suggested"))
     )
-    suggested = F.slice(F.array_union(first_undeclared(F.col("ranked")), "common"), 1, count)
-    offers = offers.withColumn("suggested", suggested).drop("types", "ranked")
     with Store(spark, out_dir).publish() as draft:
         offers = draft.replace("waste_suggestions", offers)
         log.info("hit rates: %s", draft.replace("suggestion_hit_rate", _hit_rates(offers)).first())
@@ -102,23 +94,57 @@ def suggest_undeclared_waste(
     return listed.select("id", (F.col("place") + 1).alias("num"), "waste_id")
 
 
-def _with_peer_groups(tenants: DataFrame) -> DataFrame:
-    groups = min(tenants.count() // _TENANTS_PER_PEER_GROUP, _MOST_PEER_GROUPS)
-    if groups < 2:
-        return tenants.withColumn("peers", F.lit(0))
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="declared", binary=True),
-        Normalizer(inputCol="declared", outputCol="features"),
-        KMeans(k=groups, seed=_SEED, maxIter=10, distanceMeasure="cosine", predictionCol="peers"),
-    ]
+def _likeliest_types(tenants: DataFrame, count: int) -> DataFrame:
+    """Each tenant's undeclared types by score.
+
+    The best ``count`` overall are among the best ``count`` of some declared type, so taking only
+    those from each type loses none.
+    """
+    declared = tenants.withColumn("given", F.explode("types"))
+    place = F.array_position("companions", F.col("waste_id")).cast("int")
+    return (
+        skew_join(declared, stage(_companions(tenants)), "given")
+        .withColumn("waste_id", F.explode(_first_undeclared(F.col("companions"), count)))
+        .groupBy("id", "waste_id")
+        .agg(F.max(F.element_at("shares", place)).alias("score"))
+        .groupBy("id")
+        .agg(_ranked_by("score")["waste_id"].alias("likeliest"))
+    )
+
+
+def _companions(tenants: DataFrame) -> DataFrame:
+    """For each ``given`` type, the types declared with it and by what ``shares`` of its tenants.
+
+    The tenants' declarations are added up as sparse vectors, so no pairs of types are shuffled.
+    """
     worded = tenants.withColumn("words", F.col("types").cast("array<string>"))
-    return Pipeline(stages=stages).fit(worded).transform(worded).select(*tenants.columns, "peers")
+    encoder = CountVectorizer(inputCol="words", outputCol="vector", vocabSize=2**31 - 1).fit(worded)
+    waste_ids = F.from_json(F.lit(f"[{','.join(encoder.vocabulary)}]"), "array<bigint>")
+    together = vector_to_array(Summarizer.sum(F.col("vector")))
+    share = F.col("together") / (F.col("tenants") + _DOUBTING_TENANTS)
+    return (
+        encoder.transform(worded)
+        .select(F.explode("types").alias("given"), "vector")
+        .groupBy("given")
+        .agg(F.count("*").alias("tenants"), together.alias("counts"))
+        .select("given", "tenants", F.posexplode("counts").alias("index", "together"))
+        .where(F.col("together") > 0)
+        .select("given", waste_ids[F.col("index")].alias("waste_id"), share.alias("share"))
+        .groupBy("given")
+        .agg(_ranked_by("share").alias("ranked"))
+        .selectExpr("given", "ranked.waste_id AS companions", "ranked.share AS shares")
+    )
+
+
+def _first_undeclared(ranked: Column, count: int) -> Column:
+    enough = F.slice(ranked, 1, F.size("types") + count)
+    return F.slice(F.array_except(enough, "types"), 1, count)
 
 
-def _ranked_by(*counts: str) -> Column:
-    """The waste ids of a group by descending counts; no longer than the catalogue."""
-    entry = F.struct(*((-F.col(name)).alias(name) for name in counts), "waste_id")
-    return F.sort_array(F.collect_list(entry))["waste_id"].alias("ranked")
+def _ranked_by(score: str) -> Column:
+    """A group's waste ids with their scores, best first; no longer than the catalogue."""
+    entry = F.struct((-F.col(score)).alias("descending"), "waste_id", score)
+    return F.sort_array(F.collect_list(entry))
 
 
 def _hit_rates(offers: DataFrame) -> DataFrame:

@@ -60,8 +60,8 @@ def apply_defaults(table: Table, rows: DataFrame, now: Moment) -> DataFrame:
 
 
 def highest_id(rows: DataFrame, key: str) -> Column:
-    """The largest id in ``rows``, or 0, as a value that any other frame can use."""
-    return rows.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    """The largest id in ``rows``, or 0. It is read once, so all tables of a write agree on it."""
+    return F.lit(rows.agg(F.max(key)).first()[0] or 0).cast("bigint")
 
 
 def assign_ids(

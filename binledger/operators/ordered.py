@@ -67,17 +67,15 @@ class OrderedScan:
         digest = F.xxhash64(*keys) if keys else F.lit(0)
         position = F.struct(digest.alias("digest"), *order)
         positions = rows.select(position.alias("position"))
-        cuts_json = _sample_cuts(positions)
-        cuts = json.loads(cuts_json)
-        ascending = F.from_json(F.lit(cuts_json), f"array<{positions.dtypes[0][1]}>")
-        self._spans_blocks = digest.isin(sorted({cut["digest"] for cut in cuts}))
-        block = count_at_most(ascending, len(cuts), position)
-        self._block = F.when(self._spans_blocks, block).otherwise(0)
+        self._cuts = _sample_cuts(positions)
+        self._cut_type = positions.dtypes[0][1]
+        self._spans_blocks = digest.isin(sorted({json.loads(cut)["digest"] for cut in self._cuts}))
+        self._position = F.when(self._spans_blocks, position).cast(self._cut_type)
 
     def preceding(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure, taken over the rows of the same key that come before the row."""
         if _BLOCK not in rows.columns:
-            rows = rows.withColumn(_BLOCK, self._block)
+            rows = self._with_blocks(rows)
         place = [*self._keys, _BLOCK]
         carried = self._carried_into_blocks(rows, measures)
         same_place = [F.col(name).eqNullSafe(F.col("_carried")[name]) for name in place]
@@ -92,6 +90,20 @@ class OrderedScan:
         joined = rows.join(F.broadcast(carried), same_place, "left")
         return joined.withColumns(values).drop("_carried")
 
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Find each row's block by bisection; a key that spans no cut is in block 0.
+
+        Each halving adds a binary digit in a projection of its own. Unlike a loop in a lambda,
+        that stays inside generated code.
+        """
+        rows = rows.withColumns({_BLOCK: F.lit(0), "_position": self._position})
+        with_next_digit = F.expr(f"2 * {_BLOCK} + if(get(_middles, {_BLOCK}) <= _position, 1, 0)")
+        for digit in reversed(range(len(self._cuts).bit_length())):
+            middles = ",".join(self._cuts[2**digit - 1 :: 2 ** (digit + 1)])
+            listed = F.from_json(F.lit(f"[{middles}]"), f"array<{self._cut_type}>")
+            rows = rows.withColumn("_middles", listed).withColumn(_BLOCK, with_next_digit)
+        return rows.drop("_position", "_middles")
+
     def _carried_into_blocks(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self._order)
         totals = [m.per_block(m.value, position).alias(name) for name, m in measures.items()]
@@ -121,27 +133,14 @@ def as_of_join(
     return in_force.where(F.col("_is_change").isNull()).drop("_is_change")
 
 
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` elements of a sorted array are at most ``value``, by bisection."""
-    if not length:
-        return F.lit(0)
-    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
-
-    def advance(count: Column, stride: Column) -> Column:
-        within = F.try_element_at(ascending, count + stride) <= value
-        return F.when(within, count + stride).otherwise(count)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
-def _sample_cuts(positions: DataFrame) -> str:
-    """Evenly spaced positions as a JSON array, at most one per shuffle partition."""
+def _sample_cuts(positions: DataFrame) -> list[str]:
+    """Evenly spaced positions as JSON, at most one per shuffle partition."""
     size = shuffle_partitions(positions) * _SAMPLES_PER_BLOCK
     sample = planning_sample(positions).orderBy(F.xxhash64("position")).limit(size)
     ascending = F.sort_array(F.collect_list("position"))
     cuts = F.filter(ascending, lambda _, index: (index > 0) & (index % _SAMPLES_PER_BLOCK == 0))
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return sample.agg(F.to_json(cuts, exact_times)).first()[0]
+    return sample.agg(F.transform(cuts, lambda cut: F.to_json(cut, exact_times))).first()[0]
 
 
 def _rows_before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:

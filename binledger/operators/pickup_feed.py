@@ -20,7 +20,7 @@ from binledger.operators.screening import (
     typed,
     value_faults,
 )
-from binledger.operators.skew import skew_join
+from binledger.operators.skew import skew_join, stage_if_large
 from binledger.operators.updates import net_updates, patched
 from binledger.schema import PICKUP_FEED, PICKUPS
 from binledger.sources.tables import Tables
@@ -76,21 +76,30 @@ def with_pickup_ids(tables: Tables, pickups: DataFrame) -> DataFrame:
     return pickups.withColumn("coming_out_id", mark + F.col("seq"))
 
 
-def pickup_changes(tables: Tables, messages: DataFrame) -> DataFrame:
+def net_edits(messages: DataFrame) -> DataFrame:
+    """The updates and deletes among valid messages, reduced to one row per pickup they name."""
+    writes = parsed(messages.where(is_op("update", "delete")))
+    first_delete = F.min(F.when(is_op("delete"), F.col("seq"))).alias("deleted_by")
+    return net_updates(writes, PICKUPS.key, SENT_COLUMNS, first_delete)
+
+
+def pickup_changes(
+    tables: Tables, messages: DataFrame, edited: DataFrame | None = None
+) -> DataFrame:
     """The net effect of valid messages, in one row per pickup that they touch.
 
     ``before`` and ``after`` hold the whole pickup; the first is null for an inserted pickup and
     the second for a deleted one. ``updates`` counts its messages, and ``deleted_by`` is the
     ``seq`` of its first delete. Updates and deletes reach only pickups that were stored before.
+
+    A caller that has already joined the log to the :func:`net_edits` passes that as ``edited``.
     """
-    log = tables["coming_out"]
+    if edited is None:
+        edits = stage_if_large(net_edits(messages))
+        edited = stage_if_large(tables["coming_out"].join(edits, PICKUPS.key))
     pickup = F.struct(*PICKUPS.columns)
-    writes = messages.where(is_op("update", "delete"))
-    first_delete = F.min(F.when(is_op("delete"), F.col("seq"))).alias("deleted_by")
-    edits = net_updates(parsed(writes), ["coming_out_id"], SENT_COLUMNS, first_delete)
     edited = (
-        log.join(edits, "coming_out_id")
-        .withColumn("before", pickup)
+        edited.withColumn("before", pickup)
         .withColumns(patched(SENT_COLUMNS))
         .select("coming_out_id", *SENT_COLUMNS, "before", "updates", "deleted_by")
     )

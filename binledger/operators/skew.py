@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from binledger.sources.scratch import stage
+
 _SAMPLE_BYTES = 16 << 20
 _FEWEST_HOT_SAMPLES = 20
 _SLICES_PER_PARTITION = 4
@@ -30,6 +32,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """Stage costly rows ahead of a join, so that sizing and sampling them repeats no work."""
+    return rows if is_small(rows) else stage(rows)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.numShufflePartitions()
 

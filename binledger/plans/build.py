@@ -142,8 +142,8 @@ def _load_table(draft: Draft, parents: Tables, table: Table, rows: DataFrame) ->
         judged = apply_write_rules(parents, table.name, _refuse_duplicates(table, judged))
     refused = f"refused_{table.name}"
     destination = F.when(F.isnull("reason"), table.name).otherwise(refused)
-    schemas = {table.name: table.ddl, refused: f"{table.ddl}, copies bigint, reason string"}
-    draft.split(judged, destination, schemas, _division_of(table))
+    columns = {table.name: table.columns, refused: [*table.columns, "copies", "reason"]}
+    draft.split(judged, destination, columns, _division_of(table))
 
 
 def _price_or_refuse(parents: Tables, pickups: DataFrame) -> DataFrame:

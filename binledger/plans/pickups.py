@@ -13,6 +13,7 @@ from binledger.functions.money import total
 from binledger.operators.pickup_feed import (
     is_op,
     judge_messages,
+    net_edits,
     new_pickups,
     pickup_changes,
     refuse_spoiled_batches,
@@ -22,7 +23,7 @@ from binledger.operators.pickup_feed import (
 )
 from binledger.operators.pricing import price_pickups, tariffs
 from binledger.operators.screening import accepted
-from binledger.operators.skew import skew_join
+from binledger.operators.skew import is_small, skew_join, stage_if_large
 from binledger.schema import BILLING_DAY, PICKUPS
 from binledger.sources.feeds import pending, record
 from binledger.sources.scratch import stage
@@ -64,19 +65,38 @@ def ingest_pickup_batches(
 
 
 def apply_messages(draft: Draft, tables: Tables, messages: DataFrame) -> DataFrame:
-    """Write the log after ``messages`` and their journal entries, and return the changes."""
-    judged = stage(judge_messages(tables, messages))
-    changes = stage(pickup_changes(tables, accepted(judged)))
-    before, after = side(changes, "before"), side(changes, "after")
+    """Write the log after ``messages`` and their journal entries, and return the changes.
+
+    Few edits are broadcast, and only their months are rewritten. Many edits make the log go
+    through a shuffle, so one join both finds the edited pickups and writes all the others.
+    """
+    log, judged = tables["coming_out"], stage(judge_messages(tables, messages))
+    valid = accepted(judged)
+    edits = stage_if_large(net_edits(valid))
+    if is_small(edits):
+        changes = stage(pickup_changes(tables, valid, log.join(F.broadcast(edits), PICKUPS.key)))
+        write = partial(draft.upsert, key=PICKUPS.key, removed=side(changes, "before"))
+    else:
+        changes = stage(pickup_changes(tables, valid, _set_edited_aside(draft, log, edits)))
+        write = draft.append
     side_by_side(
         [
-            partial(draft.upsert, "coming_out", after, PICKUPS.key, removed=before),
+            partial(write, "coming_out", side(changes, "after")),
             partial(record, draft, "pickup_feed", refuse_unmatched(judged, changes)),
         ]
     )
     return changes
 
 
+def _set_edited_aside(draft: Draft, log: DataFrame, edits: DataFrame) -> DataFrame:
+    """Write the log without its edited pickups, and return those joined to their edits."""
+    joined = log.join(edits, PICKUPS.key, "left")
+    destination = F.when(F.isnull("updates"), "coming_out").otherwise("edited")
+    columns = {"coming_out": log.columns, "edited": joined.columns}
+    draft.split(joined, destination, columns, draft.tables["coming_out"].division)
+    return draft.take("edited")
+
+
 def update_pickups(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Apply the feed's payments and corrections, and return the pickups they touched.
 

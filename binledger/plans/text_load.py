@@ -22,8 +22,7 @@ def load_from_text(
     declared = TABLES[table]
     rows = typed(declared, refuse_unreadable(declared, read_text(spark, source, declared.columns)))
     destination = F.when(F.isnull("reason"), table).otherwise("malformed")
-    schemas = {table: declared.ddl, "malformed": f"{declared.ddl}, reason string"}
     with Store(spark, out_dir).publish() as draft:
-        draft.split(rows, destination, schemas)
-        require_accepted(draft.tables.pop("malformed").read(spark), f"load {table} from {source}")
+        draft.split(rows, destination, {table: declared.columns, "malformed": rows.columns})
+        require_accepted(draft.take("malformed"), f"load {table} from {source}")
         return draft.read(table)

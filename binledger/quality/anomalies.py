@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binledger.functions.money import or_zero, total, total_or_zero
@@ -61,12 +61,24 @@ def double_entered_pickups(spark: SparkSession, source: Source) -> DataFrame:
 def backdated_pickups(spark: SparkSession, source: Source, grace_days: int = 14) -> DataFrame:
     """Pickups dated over ``grace_days`` before the latest date entered ahead of them.
 
-    Such a pickup silently changes a bill that may already have been read.
+    Such a pickup silently changes a bill that may already have been read. The latest date can move
+    only at the first entry of a date, so these entries tell from which id on each date is overdue.
+    Only they and the overdue pickups are then sorted, not the log.
     """
-    log = read_tables(spark, source)["coming_out"]
-    dated = log.select("coming_out_id", "dump_date").where(F.isnotnull("dump_date"))
+    log, entry = read_tables(spark, source)["coming_out"], F.col("coming_out_id")
+    dated = log.select(entry, "dump_date").where(F.isnotnull("dump_date"))
+    # The window and the broadcast hold one row per calendar day, however large the log.
+    much_later = Window.orderBy(-F.unix_date("dump_date")).rangeBetween(
+        Window.unboundedPreceding, -grace_days - 1
+    )
+    days = dated.groupBy("dump_date").agg(F.min(entry).alias("first_entry"))
+    days = days.withColumn("overdue_after", F.min("first_entry").over(much_later))
+    telling = dated.join(F.broadcast(days), "dump_date").where(
+        (entry == F.col("first_entry")) | (entry > F.col("overdue_after"))
+    )
+    telling = stage(telling.select(dated.columns))
     return (
-        preceding(dated, [], ["coming_out_id"], log_date=largest_of("dump_date"))
+        preceding(telling, [], ["coming_out_id"], log_date=largest_of("dump_date"))
         .withColumn("days_late", F.datediff("log_date", "dump_date"))
         .where(F.col("days_late") > grace_days)
         .withColumn("earlier_month", F.col("dump_date") < F.trunc("log_date", "month"))
@@ -93,7 +105,7 @@ def similar_company_names(spark: SparkSession, source: Source) -> DataFrame:
     left = gaps.withColumnRenamed("digest", "one")
     replaced = left.join(gaps.withColumnRenamed("digest", "other"), ["place", "rest"])
     deleted = left.join(names.select(F.col("digest").alias("rest")), "rest", "left_semi")
-    candidates = (
+    candidates = stage(
         replaced.where(F.col("one") < F.col("other"))
         .select("one", "other")
         .union(deleted.select("one", "rest"))
@@ -114,8 +126,11 @@ def similar_company_names(spark: SparkSession, source: Source) -> DataFrame:
 def questionable_charges(spark: SparkSession, source: Source) -> DataFrame:
     """Charges a tenant could dispute: made ``before_lease``, or at a ``foreign_workshop``."""
     tables = read_tables(spark, source)
-    early = _charges_before_lease(tables).withColumn("reason", F.lit("before_lease"))
-    foreign = _charges_at_foreign_workshops(tables).withColumn("reason", F.lit("foreign_workshop"))
+    shares = per_link(tables, container_totals(tables, tables.pickups))
+    ids = ["company_id", "trash_can_id", "workshop_id"]
+    shares = stage(shares.select(*ids, "first_date", "pickups", "amount"))
+    early = _charges_before_lease(tables, shares).withColumn("reason", F.lit("before_lease"))
+    foreign = _charges_elsewhere(tables, shares).withColumn("reason", F.lit("foreign_workshop"))
     disputed = (
         early.unionByName(foreign, allowMissingColumns=True)
         .groupBy("company_id", "reason")
@@ -128,22 +143,29 @@ def questionable_charges(spark: SparkSession, source: Source) -> DataFrame:
     return of_tenants(tables, disputed).drop("short_name")
 
 
-def _charges_before_lease(tables: Tables) -> DataFrame:
+def _charges_before_lease(tables: Tables, shares: DataFrame) -> DataFrame:
+    """Only the containers emptied before one of their users' leases are looked at day by day."""
     leases = tables["lease_contract"].select("company_id", "start_date")
-    users = skew_join(links(tables, "trash_cans_companies", "trash_cans"), leases, "company_id")
+    newcomers = stage(
+        skew_join(shares, leases, "company_id")
+        .where(F.col("first_date") < F.col("start_date"))
+        .select("company_id", "trash_can_id", "start_date")
+    )
+    last_starts = newcomers.groupBy("trash_can_id").agg(F.max("start_date").alias("start_date"))
+    is_early = F.col("dump_date") < F.col("start_date")
+    early = skew_join(tables["coming_out"], last_starts, "trash_can_id").where(is_early)
     return (
-        skew_join(users, pickup_totals(tables.pickups, "dump_date"), "trash_can_id")
-        .where(F.col("dump_date") < F.col("start_date"))
+        skew_join(newcomers, pickup_totals(early, "dump_date"), "trash_can_id")
+        .where(is_early)
         .groupBy("company_id", "trash_can_id")
         .agg(F.sum("pickups").alias("pickups"), total("amount").alias("amount"))
         .withColumn("containers", F.lit(1))
     )
 
 
-def _charges_at_foreign_workshops(tables: Tables) -> DataFrame:
-    placed = container_totals(tables, tables.pickups).where(F.isnotnull("workshop_id"))
+def _charges_elsewhere(tables: Tables, shares: DataFrame) -> DataFrame:
     return (
-        per_link(tables, placed)
+        shares.where(F.isnotnull("workshop_id"))
         .groupBy("company_id", "workshop_id")
         .agg(
             F.sum("pickups").alias("pickups"),

@@ -24,7 +24,7 @@ def pending(tables: Tables, feed: str, wanted: Column | None = None) -> DataFram
 
 def unhandled(feed: str, messages: DataFrame, *states: Tables) -> DataFrame:
     """``messages`` without copies, and without those in the feed's journal in any of ``states``."""
-    fresh = messages.dropDuplicates(["seq"])
+    fresh = messages.distinct()
     journal = JOURNALS[feed].name
     for state in states:
         if journal in state:

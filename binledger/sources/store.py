@@ -158,17 +158,24 @@ class Draft(Release):
         self,
         rows: DataFrame,
         destination: Column,
-        schemas: Mapping[str, str],
+        columns: Mapping[str, Sequence[str]],
         division: Division | None = None,
     ) -> None:
-        """Replace several tables in one pass, sending each row to the one ``destination`` names."""
+        """Replace several tables in one pass, sending each row to the one ``destination`` names.
+
+        ``columns`` lists, for each of these tables, the columns that it keeps.
+        """
         write = self.store.data / f"write={fresh_name()}"
         rows, levels = _laid_out(rows.withColumn("table", destination), division)
         rows.write.partitionBy("table", *levels).parquet(str(write))
-        for name, ddl in schemas.items():
-            ddl = f"{ddl}, {_ddl(rows.select(*levels))}" if levels else ddl
+        for name, kept in columns.items():
+            ddl = _ddl(rows.select(*kept, *levels))
             self.tables[name] = _found_in(write / f"table={name}", ddl, division)
 
+    def take(self, name: str) -> DataFrame:
+        """Return a table's rows, and leave it out of the release."""
+        return self.tables.pop(name).read(self.store.spark)
+
     def _write(self, name: str, rows: DataFrame, division: Division | None) -> StoredTable:
         if division is None and name in self.tables:
             division = self.tables[name].division
