@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binledger.operators.skew import skew_join
+from binledger.operators.skew import skew_join, stage_if_large
 from binledger.sources.scratch import stage
 from binledger.sources.tables import union_all
 
@@ -42,7 +42,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     memberships = stage(memberships)
     levels = [stage(sources.select("member", F.col("member").alias("source")))]
     while not levels[-1].isEmpty():
-        groups = _spread(memberships, levels[-1], "member", "group")
+        groups = stage_if_large(_spread(memberships, levels[-1], "member", "group"))
         reached = _spread(memberships, groups, "group", "member")
         # A neighbour that was reached before can only lie in one of the last two levels.
         levels.append(stage(reached.join(union_all(levels[-2:]), "member", "left_anti")))

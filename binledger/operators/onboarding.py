@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from binledger.functions.dates import Moment, as_moment
 from binledger.operators.inserts import apply_defaults, highest_id
 from binledger.operators.screening import (
     accepted,
@@ -19,6 +20,7 @@ from binledger.operators.screening import (
     value_faults,
 )
 from binledger.schema import COMPANIES, COMPANY_REQUESTS, LEADERS, LEASES
+from binledger.sources.scratch import stage
 from binledger.sources.tables import Tables
 
 # The standard SQLSTATE of each rule that a request can break, in order of precedence.
@@ -32,6 +34,18 @@ ERROR_CODES = {
 DUPLICATE_TAX_ID = "inn:duplicate"
 
 
+def add_companies(tables: Tables, requests: DataFrame, now: Moment) -> tuple[Tables, DataFrame]:
+    """The dataset with the valid ``requests`` added, and the :func:`statuses` of all of them.
+
+    ``requests`` has a positive, unique ``seq`` and any other columns of ``company_requests``.
+    """
+    requests = apply_defaults(COMPANY_REQUESTS, requests.withColumn("sent_at", as_moment(now)), now)
+    numbered = stage(with_company_ids(tables, settle_rivals(judge_alone(tables, requests))))
+    flat = tables.unnested()
+    grown = {name: flat[name].unionByName(rows) for name, rows in new_rows(numbered).items()}
+    return flat.replace(grown), statuses(numbered)
+
+
 def refuse_malformed(requests: DataFrame) -> DataFrame:
     """Refuse the requests that hold a value outside its declared type."""
     faults = value_faults(COMPANY_REQUESTS, requests)

@@ -24,7 +24,7 @@ from binledger.operators.screening import (
 from binledger.operators.skew import skew_join
 from binledger.plans.views import register_views
 from binledger.reports import billing, debt, tenants, volumes
-from binledger.schema import BILLING_DAY, LOAD_ORDER, NORMALISED, PICKUPS, Table
+from binledger.schema import BILLING_DAY, LOAD_ORDER, NORMALISED, PICKUPS, REFUSED, Table
 from binledger.sources.store import Division, Draft
 from binledger.sources.tables import (
     BY_PICKUP_MONTH,
@@ -140,7 +140,7 @@ def _load_table(draft: Draft, parents: Tables, table: Table, rows: DataFrame) ->
     else:
         judged = refuse_orphans(parents, judged, table.foreign_keys, "orphaned")
         judged = apply_write_rules(parents, table.name, _refuse_duplicates(table, judged))
-    refused = f"refused_{table.name}"
+    refused = REFUSED[table.name]
     destination = F.when(F.isnull("reason"), table.name).otherwise(refused)
     columns = {table.name: table.columns, refused: [*table.columns, "copies", "reason"]}
     draft.split(judged, destination, columns, _division_of(table))
@@ -177,7 +177,7 @@ def _division_of(table: Table) -> Division | None:
 def _account_for(draft: Draft, table: Table) -> DataFrame:
     amount = F.col("total_amount") if table is PICKUPS else F.lit(None).cast(TOTAL)
     loaded = draft.read(table.name).select(F.lit(1).alias("copies"), amount.alias("amount"))
-    refused = draft.read(f"refused_{table.name}").select("copies", "reason")
+    refused = draft.read(REFUSED[table.name]).select("copies", "reason")
     counted = {
         "rows_read": F.lit(True),
         **{reason: F.col("reason") == reason for reason in REFUSALS},

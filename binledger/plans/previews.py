@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binledger.operators.attribution import links
 from binledger.operators.inserts import (
     apply_defaults,
     assign_ids,
@@ -15,15 +16,19 @@ from binledger.operators.onboarding import error_message, judge_alone, settle_ri
 from binledger.operators.pickup_feed import is_op, judge_messages, parsed
 from binledger.operators.pricing import price_pickups
 from binledger.operators.screening import accepted
+from binledger.operators.skew import skew_join
 from binledger.schema import CONTAINERS
 from binledger.sources.feeds import pending, register_changes
 from binledger.sources.scratch import stage
 from binledger.sources.tables import Source, read_tables
 
 
-def classified_waste_types(spark: SparkSession, source: Source) -> DataFrame:
-    """The waste catalogue with the default hazard class wherever it has none."""
-    return default_hazard_class(read_tables(spark, source)["type_of_waste"])
+def declared_hazards(spark: SparkSession, source: Source) -> DataFrame:
+    """Each waste type that a tenant declares, with the default hazard class where it has none."""
+    tables = read_tables(spark, source)
+    catalogue = default_hazard_class(tables["type_of_waste"])
+    declared = skew_join(links(tables, "waste_companies", "companies"), catalogue, "waste_id")
+    return declared.select("company_id", "waste_id", "fkko_num", "hazard_class")
 
 
 def repriced_log(spark: SparkSession, source: Source) -> DataFrame:

@@ -109,15 +109,20 @@ def _record_rekeys(draft: Draft, tables: Tables, name: str) -> DataFrame:
 
 
 def _fold(tables: Tables, name: str, folded_in: DataFrame) -> DataFrame:
-    """A company's dependent table with the members' rows moved to the survivor, each key once."""
+    """A company's dependent table with the members' rows moved to the survivor, each key once.
+
+    A row whose key is incomplete collides with no other, and is only moved.
+    """
     table = TABLES[name]
     survivors = folded_in.select("company_id", "survivor")
     moved = skew_join(tables[name], survivors, "company_id", "left").withColumns(
         {"as_stored": F.struct(table.columns), "company_id": F.coalesce("survivor", "company_id")}
     )
-    kind = ["link_type"] if "link_type" in table.columns else []
+    company, *far_ends = map(parent_id, table.foreign_keys)
+    complete = company.isNotNull() & (F.coalesce(*far_ends).isNotNull() if far_ends else True)
     first = F.min_by(F.struct(table.columns), "as_stored").alias("row")
-    return moved.groupBy(*map(parent_id, table.foreign_keys), *kind).agg(first).select("row.*")
+    once_each = moved.where(complete).groupBy(company, *far_ends).agg(first).select("row.*")
+    return once_each.unionByName(moved.where(~complete).select(table.columns))
 
 
 def _describe_survivors(merged: Tables, folded_in: DataFrame) -> DataFrame:

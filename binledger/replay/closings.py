@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from binledger.operators.cascades import without_rows
 from binledger.operators.ordered import preceding, total_of
 from binledger.operators.screening import accepted, refuse, refuse_not_found, refuse_repeats
 from binledger.operators.skew import skew_join
 from binledger.replay.timeline import is_change
-from binledger.schema import CONTAINERS, WASTE_LINKS, WORKSHOP_LINKS
+from binledger.schema import CONTAINERS, TABLES, WASTE_LINKS, WORKSHOP_LINKS
 from binledger.sources.feeds import named_id
 from binledger.sources.scratch import stage
 from binledger.sources.tables import Tables, union_all
@@ -67,6 +68,14 @@ def settle_deletes(requests: DataFrame, uses: DataFrame) -> DataFrame:
     return union_all([judged.select(requests.columns), requests.where(F.isnotnull("reason"))])
 
 
+def apply_deletes(tables: Tables, deletes: DataFrame) -> Tables:
+    """The dataset without the rows whose deletes succeeded, nor their dependants."""
+    for name in FIXED_ID_REGISTERS:
+        gone = accepted(deletes).where(F.col("target") == name)
+        tables = without_rows(tables, name, gone.select(F.col("id").alias(TABLES[name].serial)))
+    return tables
+
+
 def refuse_after_delete(
     messages: DataFrame, deletes: DataFrame, register: str, named: Column, reason: str
 ) -> DataFrame:

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binledger.operators.inserts import refuse_bad_rows
 from binledger.operators.ordered import OrderedScan
 from binledger.operators.screening import accepted, refuse
 from binledger.operators.updates import is_sent, refuse_bad_values, trace_updates
-from binledger.replay.closings import refuse_after_delete, settle_deletes, uses_by_containers
-from binledger.replay.identity import fates, generated_row, settle_moves, tenures, with_row
-from binledger.replay.timeline import in_turn_order, is_change
+from binledger.replay.closings import (
+    delete_requests,
+    refuse_after_delete,
+    settle_deletes,
+    uses_by_containers,
+)
+from binledger.replay.identity import by_row, fates, generated_row, settle_moves, tenures, with_row
+from binledger.replay.timeline import is_change
 from binledger.schema import CONTAINERS
 from binledger.sources.scratch import stage
 from binledger.sources.tables import Tables, union_all
@@ -26,57 +31,62 @@ class ContainerHistory(NamedTuple):
     """What became of the containers, which go by row number here.
 
     Attributes:
-        rows: every container that ever existed, as it was stored or inserted.
         writes: the inserts and updates, judged by their values.
-        updates: the updates that passed, each with its ``row`` or else a ``reason``.
         moves: the settled deletes, rekeys and inserts with a supplied id.
+        rows: every container that ever existed, as it was stored or inserted.
+        updates: the updates that passed, each with its ``row`` or else a ``reason``.
         versions: ``before`` and ``after`` each turn at which a container began, changed or ended.
-        deletes: the settled deletes of the registers with fixed ids.
     """
 
-    rows: DataFrame
     writes: DataFrame
-    updates: DataFrame
     moves: DataFrame
+    rows: DataFrame
+    updates: DataFrame
     versions: DataFrame
-    deletes: DataFrame
 
 
-def replay_containers(
-    tables: Tables, changes: DataFrame, delete_requests: DataFrame, other_uses: DataFrame
-) -> ContainerHistory:
-    """Settle the containers together with the deletes that they can block.
+def provisional_history(tables: Tables, changes: DataFrame) -> ContainerHistory:
+    """The history that the containers would have if no workshop or category were ever deleted."""
+    return _history(tables, changes, stage(_check_values(tables, changes)))
+
+
+def settle_with_deletes(
+    tables: Tables, changes: DataFrame, history: ContainerHistory, other_uses: DataFrame
+) -> tuple[ContainerHistory, DataFrame]:
+    """The true history, and the settled deletes of the registers with fixed ids.
 
     A workshop can be deleted only while no container stands there, and no container can move to it
     afterwards. So the two are worked out in turn until no write's outcome changes any more.
     """
-    checked = writes = stage(_check_values(tables, changes))
-    supplies_id = (F.col("op") == "insert") & F.isnotnull(_KEY)
-    deletes_and_rekeys = changes.where(is_change(_NAME, "delete", "rekey"))
-    moves_changed = True
+    checked, requests = history.writes, stage(delete_requests(tables, changes))
     while True:
-        if moves_changed:
-            asked = union_all([accepted(writes).where(supplies_id), deletes_and_rekeys])
-            moves = settle_moves(tables, _NAME, asked)
-        rows = _all_rows(tables, accepted(writes), moves)
-        updates = accepted(writes).where(F.col("op") == "update")
-        updates = with_row(updates, tenures(tables, _NAME, moves), _KEY)
-        updates = stage(refuse(updates, F.when(F.isnull("row"), "not_found")))
-        versions = _versions(rows, by_row(updates), fates(moves))
-        uses = union_all([uses_by_containers(versions), other_uses])
-        deletes = stage(settle_deletes(delete_requests, uses))
-        rejudged = stage(_refuse_deleted_parents(checked, deletes))
-        compared = rejudged.join(writes.select("seq", F.col("reason").alias("earlier")), "seq")
-        flipped = compared.where(F.isnull("reason") != F.isnull("earlier"))
-        writes_changed, moves_changed = flipped.agg(F.count("*"), F.count_if(supplies_id)).first()
-        writes = rejudged
-        if not writes_changed:
-            return ContainerHistory(rows, writes, updates, moves, versions, deletes)
-
-
-def by_row(updates: DataFrame, key: str = _KEY) -> DataFrame:
-    """The accepted updates, addressed by row number and ordered by turn."""
-    return in_turn_order(accepted(updates)).withColumn(key, F.col("row"))
+        uses = union_all([uses_by_containers(history.versions), other_uses])
+        deletes = stage(settle_deletes(requests, uses))
+        writes = stage(_refuse_deleted_parents(checked, deletes))
+        assumed = history.writes.select("seq", F.col("reason").alias("assumed"))
+        flipped = writes.join(assumed, "seq").where(F.isnull("reason") != F.isnull("assumed"))
+        changed, ids_changed = flipped.agg(F.count("*"), F.count_if(_supplies_id())).first()
+        if not changed:
+            return history._replace(writes=writes), deletes
+        history = _history(tables, changes, writes, None if ids_changed else history.moves)
+
+
+def _history(
+    tables: Tables, changes: DataFrame, writes: DataFrame, moves: DataFrame | None = None
+) -> ContainerHistory:
+    passed = accepted(writes)
+    if moves is None:
+        asked = [passed.where(_supplies_id()), changes.where(is_change(_NAME, "delete", "rekey"))]
+        moves = settle_moves(tables, _NAME, union_all(asked))
+    rows = _all_rows(tables, passed, moves)
+    updates = with_row(passed.where(F.col("op") == "update"), tenures(tables, _NAME, moves), _KEY)
+    updates = stage(refuse(updates, F.when(F.isnull("row"), "not_found")))
+    versions = _versions(rows, by_row(updates, _KEY), fates(moves))
+    return ContainerHistory(writes, moves, rows, updates, versions)
+
+
+def _supplies_id() -> Column:
+    return (F.col("op") == "insert") & F.isnotnull(_KEY)
 
 
 def _check_values(tables: Tables, changes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from binledger.operators.inserts import highest_id
 from binledger.operators.ordered import OrderedScan, as_of_join, latest_of
 from binledger.operators.screening import accepted, refuse
 from binledger.operators.skew import skew_join
-from binledger.replay.timeline import is_change
+from binledger.replay.timeline import in_turn_order, is_change
 from binledger.schema import TABLES
 from binledger.sources.scratch import stage
 from binledger.sources.tables import Tables, union_all
@@ -71,6 +71,11 @@ def with_row(messages: DataFrame, held: DataFrame, key: str) -> DataFrame:
     return union_all([located, messages.where(F.isnull(key))])
 
 
+def by_row(updates: DataFrame, key: str) -> DataFrame:
+    """The accepted ones of located updates, addressed by row number and ordered by turn."""
+    return in_turn_order(accepted(updates)).withColumn(key, F.col("row"))
+
+
 def fates(moves: DataFrame) -> DataFrame:
     """For each row that moved, its ``final_id`` or else the turn it was ``deleted_at``."""
     final_id = F.max_by("to_id", "turn")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from binledger.plans.build import load_dataset
 from binledger.replay.pickups import replay_pickups
 from binledger.replay.registers import replay_registers
-from binledger.schema import JOURNALS, NORMALISED
+from binledger.schema import JOURNALS, REFUSED
 from binledger.sources.scratch import temporary_staging
 from binledger.sources.store import Draft, Release, Store
 from binledger.sources.tables import (
@@ -67,5 +67,5 @@ def _run_phases(source: Tables, workspace: Store) -> Release:
 
 
 def _load_if_raw(draft: Draft, tables: Tables) -> None:
-    if not all(f"refused_{table.name}" in tables for table in NORMALISED):
+    if not all(name in tables for name in REFUSED.values()):
         load_dataset(draft, tables)

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binledger.operators import onboarding
-from binledger.operators.cascades import without_rows
 from binledger.operators.inserts import complete_inserts, judge_inserts
 from binledger.operators.screening import accepted, refuse
 from binledger.operators.skew import skew_join
 from binledger.operators.updates import apply_updates, is_sent, judge_updates, refuse_bad_values
 from binledger.replay import closings
-from binledger.replay.containers import ContainerHistory, by_row, replay_containers
+from binledger.replay.containers import ContainerHistory, provisional_history, settle_with_deletes
 from binledger.replay.identity import (
     apply_fates,
+    by_row,
     fates,
     generated_row,
     settle_moves,
@@ -30,45 +31,46 @@ from binledger.sources.scratch import stage
 from binledger.sources.store import Draft
 from binledger.sources.tables import Tables, save, side_by_side, union_all
 
-Replayed = tuple[DataFrame, list[DataFrame]]
+
+class Edited(NamedTuple):
+    """A register after its inserts and updates, and the messages that were judged for it."""
+
+    rows: DataFrame
+    verdicts: list[DataFrame]
 
 
 def replay_registers(draft: Draft, tables: Tables) -> None:
     """Write the final registers, both journals, and the history that the pickups depend on."""
     changes = stage(with_turns(tables, "master_changes"))
-    moved = changes.where(is_change("companies", "delete", "rekey"))
-    moved = moved.withColumn("new_row", F.lit(None).cast("bigint"))
-    company_moves = settle_moves(tables, "companies", moved)
+    company_moves, history = side_by_side(
+        partial(step, tables, changes) for step in (_company_moves, provisional_history)
+    )
     company_fates = stage(fates(company_moves))
     link_uses = closings.uses_by_links(tables, company_fates)
-    delete_requests = stage(closings.delete_requests(tables, changes))
-    history = replay_containers(tables, changes, delete_requests, link_uses)
-    steps = {
+    history, deletes = settle_with_deletes(tables, changes, history, link_uses)
+
+    edits = {
         "companies": partial(_edit_companies, tables, changes, company_moves),
         "trash_cans": partial(_edit_containers, tables, history),
-        "type_of_waste": partial(_edit_waste_types, tables, changes, history.deletes),
-        "price_list": partial(_edit_fixed, tables, changes, history.deletes, "price_list"),
+        "type_of_waste": partial(_edit_waste_types, tables, changes, deletes),
+        "price_list": partial(_edit_fixed, tables, changes, deletes, "price_list"),
     }
-    *edited, requests = side_by_side(
-        [*steps.values(), partial(_judge_requests, tables, changes, company_fates)]
-    )
-    edited = dict(zip(steps, edited))
+    judge_requests = partial(_judge_requests, tables, changes, company_fates)
+    requests, *outcomes = side_by_side([judge_requests, *edits.values()])
+    edited = dict(zip(edits, outcomes))
 
-    state = tables.replace({name: rows for name, (rows, _) in edited.items()})
+    state = tables.replace({name: register.rows for name, register in edited.items()})
     onboarded = onboarding.new_rows(requests)
     state = state.replace({name: state[name].unionByName(new) for name, new in onboarded.items()})
     state = apply_fates(state, "companies", company_fates)
-    container_fates = draft.replace("container_fates", fates(history.moves))
-    state = apply_fates(state, "trash_cans", container_fates)
-    for name in closings.FIXED_ID_REGISTERS:
-        gone = accepted(history.deletes).where(F.col("target") == name)
-        state = without_rows(state, name, gone.select(F.col("id").alias(TABLES[name].serial)))
+    state = apply_fates(state, "trash_cans", draft.replace("container_fates", fates(history.moves)))
+    state = closings.apply_deletes(state, deletes)
 
-    verdicts = [history.deletes, *(part for _, parts in edited.values() for part in parts)]
     written = {name: rows for name, rows in state.unsaved.items() if name != "coming_out"}
     written["container_tenures"] = tenures(tables, "trash_cans", history.moves)
     written["container_versions"] = history.versions
-    written["price_versions"] = _price_versions(tables, *edited["price_list"][1])
+    written["price_versions"] = _price_versions(tables, *edited["price_list"].verdicts)
+    verdicts = [deletes, *(part for register in outcomes for part in register.verdicts)]
     side_by_side(
         [
             partial(save, draft, written),
@@ -78,34 +80,40 @@ def replay_registers(draft: Draft, tables: Tables) -> None:
     )
 
 
-def _edit_companies(tables: Tables, changes: DataFrame, moves: DataFrame) -> Replayed:
+def _company_moves(tables: Tables, changes: DataFrame) -> DataFrame:
+    asked = changes.where(is_change("companies", "delete", "rekey"))
+    never_inserted = F.lit(None).cast("bigint")
+    return settle_moves(tables, "companies", asked.withColumn("new_row", never_inserted))
+
+
+def _edit_companies(tables: Tables, changes: DataFrame, moves: DataFrame) -> Edited:
     updates = changes.where(is_change("companies", "update"))
     located = with_row(updates, tenures(tables, "companies", moves), "company_id")
     located = refuse(located, F.when(F.isnull("row"), "not_found"))
     judged = stage(refuse_bad_values(tables, "companies", located))
-    return apply_updates(tables, "companies", by_row(judged, "company_id")), [judged, moves]
+    return Edited(apply_updates(tables, "companies", by_row(judged, "company_id")), [judged, moves])
 
 
-def _edit_containers(tables: Tables, history: ContainerHistory) -> Replayed:
+def _edit_containers(tables: Tables, history: ContainerHistory) -> Edited:
     with_inserts = tables.replace({"trash_cans": history.rows.drop("turn")})
-    edited = apply_updates(with_inserts, "trash_cans", by_row(history.updates))
-    return edited, [history.writes, history.updates, history.moves]
+    edited = apply_updates(with_inserts, "trash_cans", by_row(history.updates, "trash_can_id"))
+    return Edited(edited, [history.writes, history.updates, history.moves])
 
 
-def _edit_fixed(tables: Tables, changes: DataFrame, deletes: DataFrame, name: str) -> Replayed:
+def _edit_fixed(tables: Tables, changes: DataFrame, deletes: DataFrame, name: str) -> Edited:
     judged = judge_updates(tables, name, changes.where(is_change(name, "update")))
     named = F.col(TABLES[name].serial)
     judged = stage(closings.refuse_after_delete(judged, deletes, name, named, "not_found"))
-    return apply_updates(tables, name, in_turn_order(accepted(judged))), [judged]
+    return Edited(apply_updates(tables, name, in_turn_order(accepted(judged))), [judged])
 
 
-def _edit_waste_types(tables: Tables, changes: DataFrame, deletes: DataFrame) -> Replayed:
+def _edit_waste_types(tables: Tables, changes: DataFrame, deletes: DataFrame) -> Edited:
     name = WASTE_TYPES.name
     edited, verdicts = _edit_fixed(tables, changes, deletes, name)
     inserts = changes.where(is_change(name, "insert")).drop(WASTE_TYPES.serial)
     judged = judge_inserts(tables, name, inserts, F.col("sent_at"))
     added = complete_inserts(tables, name, accepted(judged)).select(WASTE_TYPES.columns)
-    return edited.unionByName(added), [*verdicts, judged]
+    return Edited(edited.unionByName(added), [*verdicts, judged])
 
 
 def _judge_requests(tables: Tables, changes: DataFrame, company_fates: DataFrame) -> DataFrame:

@@ -269,6 +269,9 @@ JOURNALS = {
     for feed in FEEDS
 }
 
+# Where a build keeps the rows that it refuses.
+REFUSED = {table.name: f"refused_{table.name}" for table in NORMALISED}
+
 # Where the export layout keeps five of the normalised tables.
 NESTED_AS = {LEADERS.name: "leader", LEASES.name: "lease"}
 LINK_TYPES = {

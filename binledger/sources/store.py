@@ -188,8 +188,7 @@ class Draft(Release):
         """The table's folders, after copying it into this store if it lies elsewhere."""
         if name not in self.tables:
             return []
-        inside = f"{self.store.data}/"
-        if not all(folder.startswith(inside) for folder in self.tables[name].folders):
+        if not all(path.startswith(f"{self.store.root}/") for path in self.tables[name].folders):
             self.replace(name, self.read(name))
         return self.tables[name].folders
 
@@ -208,10 +207,7 @@ class Store:
         if not published:
             return Release(self, 0, {}, {})
         listing = json.loads((self.root / f"{RELEASES}/{published[-1]}").read_text())
-        tables = {
-            name: StoredTable(ddl, folders, division and Division(*division))
-            for name, (ddl, folders, division) in listing["tables"].items()
-        }
+        tables = {name: self._from_entry(entry) for name, entry in listing["tables"].items()}
         return Release(self, listing["number"], tables, listing["notes"])
 
     @contextmanager
@@ -220,10 +216,24 @@ class Store:
         latest = self.latest()
         draft = Draft(self, latest.number + 1, latest.tables, latest.notes)
         yield draft
-        listing = {"number": draft.number, "notes": draft.notes, "tables": draft.tables}
+        entries = {name: self._to_entry(table) for name, table in draft.tables.items()}
+        listing = {"number": draft.number, "notes": draft.notes, "tables": entries}
         target = self.root / f"{RELEASES}/{draft.number:08d}.json"
         target.create_text(json.dumps(listing, indent=1))
 
+    def _to_entry(self, table: StoredTable) -> dict:
+        """Folders inside the store are listed relative to it, so a copy of a store works too."""
+        return {
+            "schema": table.ddl,
+            "folders": [folder.removeprefix(f"{self.root}/") for folder in table.folders],
+            "division": table.division and table.division._asdict(),
+        }
+
+    def _from_entry(self, entry: dict) -> StoredTable:
+        folders = [path if ":/" in path else f"{self.root}/{path}" for path in entry["folders"]]
+        division = entry["division"] and Division(**entry["division"])
+        return StoredTable(entry["schema"], folders, division)
+
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a division column: one per folder, so as few as the calendar allows."""

@@ -167,8 +167,9 @@ def next_state(tables: Tables, out_dir: str | None) -> Iterator[Draft]:
     Results that earlier jobs left in ``out_dir``, such as statements, stay part of it.
     """
     with Store(tables.spark, out_dir).publish() as draft:
-        results = {name: table for name, table in draft.tables.items() if name not in TABLES}
-        draft.tables = {**results, **tables.stored}
+        dataset = {*TABLES, *schema.REFUSED.values()}
+        results = {name: table for name, table in draft.tables.items() if name not in dataset}
+        draft.tables = {**tables.stored, **results}
         save(draft, tables.unsaved)
         yield draft
 
@@ -191,9 +192,10 @@ def save(draft: Draft, frames: Mapping[str, DataFrame]) -> None:
 
 def side_by_side(steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
-    inherit = inheritable_thread_target(SparkSession.active())
+    # Each step gets its own copy of the caller's job group and staging folder.
+    inheriting = [inheritable_thread_target(SparkSession.active())(step) for step in steps]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

@@ -43,7 +43,7 @@ def stream_monthly_bills(
         bills = totals.select("id", "month", "pickups", F.col("amount").alias("bill"))
         add_to_totals(draft, "live_bills", bills, ["id", "month"], BY_MONTH)
 
-    return follow(tables, "coming_out", out_dir, apply_batch, pace).read("live_bills")
+    return follow("bills", tables, "coming_out", out_dir, apply_batch, pace)["live_bills"]
 
 
 def stream_company_debt(
@@ -70,7 +70,7 @@ def stream_company_debt(
             ]
         )
 
-    debts = tables_in(follow(tables, "pickup_feed", out_dir, apply_batch, pace))["debts"]
+    debts = follow("debts", tables, "pickup_feed", out_dir, apply_batch, pace)["debts"]
     return debts.where(F.col("unpaid_pickups") > 0)
 
 

@@ -46,7 +46,7 @@ def stream_onboard_companies(
         ]
         side_by_side([*writes, partial(draft.upsert, _OUTCOMES, outcomes, ["seq"], _BY_DAY_SENT)])
 
-    onboarded = tables_in(follow(tables, "company_requests", out_dir, apply_batch, pace))
+    onboarded = follow("onboarding", tables, "company_requests", out_dir, apply_batch, pace)
     requests = accepted(onboarded[_OUTCOMES]).select("seq", "company_id")
     return requests.join(onboarded.nested_companies, "company_id").select(
         "seq",

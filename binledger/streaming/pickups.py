@@ -41,7 +41,7 @@ def stream_ingest_pickups(
         columns = ["seq", "dump_date", "trash_can_id", "total_amount", "is_paid"]
         draft.append("ingested_pickups", priced.select(columns))
 
-    return follow(tables, "pickup_feed", out_dir, apply_batch, pace).read("ingested_pickups")
+    return follow("ingest", tables, "pickup_feed", out_dir, apply_batch, pace)["ingested_pickups"]
 
 
 def stream_workshop_volumes(
@@ -64,7 +64,7 @@ def stream_workshop_volumes(
         )
         add_to_totals(draft, "weekly_volumes", weekly, ["workshop_id", "week_start"], _BY_WEEK)
 
-    return follow(tables, "pickup_feed", out_dir, apply_batch, pace).read("weekly_volumes")
+    return follow("volumes", tables, "pickup_feed", out_dir, apply_batch, pace)["weekly_volumes"]
 
 
 def stream_collection_rounds(
@@ -87,7 +87,7 @@ def stream_collection_rounds(
         nearby = stage(_within_reach(tables_in(draft)[name], spans))
         draft.upsert(name, stage(_join_spans(spans.unionByName(nearby))), key, removed=nearby)
 
-    return tables_in(follow(tables, "pickup_feed", out_dir, apply_batch, pace))[name]
+    return follow("visits", tables, "pickup_feed", out_dir, apply_batch, pace)[name]
 
 
 def _new_inserts(draft: Draft, tables: Tables, batch: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from binledger.sources.files import SharedPath
 from binledger.sources.scratch import stage, temporary_staging
-from binledger.sources.store import Division, Draft, Release, Store, distinct_values
-from binledger.sources.tables import Tables
+from binledger.sources.store import Division, Draft, Store, distinct_values
+from binledger.sources.tables import Tables, tables_in
 
 
 class Pace(NamedTuple):
@@ -38,14 +38,18 @@ CATCH_UP = Pace()
 
 
 def follow(
+    job: str,
     tables: Tables,
     name: str,
     out_dir: str | None,
     apply_batch: Callable[[Draft, DataFrame], None],
     pace: Pace,
-) -> Release:
-    """Pass each new part of the table ``name`` to ``apply_batch``, and return the last release."""
+) -> Tables:
+    """Pass each new part of the table ``name`` to ``apply_batch``; return what is then stored."""
     store = Store(tables.spark, out_dir)
+    checkpoint = store.root / f"{job}-checkpoint"
+    if store.latest().number and not checkpoint.is_folder():
+        raise ValueError(f"{store.root} belongs to another job, or has lost {checkpoint}")
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         if number > store.latest().notes.get("micro_batch", -1):
@@ -57,7 +61,7 @@ def follow(
     query = (
         _read_stream(tables, name, pace)
         .writeStream.foreachBatch(publish_batch)
-        .option("checkpointLocation", str(store.root / "stream"))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()
     )
@@ -68,7 +72,7 @@ def follow(
     if not store.latest().number:
         with store.publish() as draft:
             apply_batch(draft, tables[name].limit(0))
-    return store.latest()
+    return tables_in(store.latest())
 
 
 def add_to_totals(

@@ -10,15 +10,8 @@ from binledger.reports.estimates import (
     approx_active_counts,
     approx_amount_quantiles,
 )
-from tests.sites import database, rows_of
-
-ACTIVE = """
-    SELECT count(DISTINCT coming_out_id), count(DISTINCT trash_can_id), count(DISTINCT company_id)
-    FROM coming_out JOIN trash_cans USING (trash_can_id)
-    LEFT JOIN (FROM trash_cans_companies SEMI JOIN companies USING (company_id))
-        USING (trash_can_id)
-    WHERE date_diff('month', dump_date, $last) BETWEEN 0 AND $months - 1
-"""
+from tests.brute_force import emptied, grouped, ids_of
+from tests.sites import rows_of
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -26,8 +19,12 @@ def folder(request, data_dir, awkward):
     return awkward if request.param == "awkward" else data_dir / "sf0.01"
 
 
-def exact_activity(folder, last, months):
-    return database(folder).execute(ACTIVE, {"last": last, "months": months}).fetchone()
+def exact_activity(by_month, last, months):
+    """Pickups, containers and tenants in the ``months`` months up to the month ``last``."""
+    end = last.year * 12 + last.month
+    pickups = [pickup for back in range(months) for pickup in by_month.get(end - back, [])]
+    tenants = {user for pickup in pickups for user in pickup["users"]}
+    return len(pickups), len({pickup["trash_can_id"] for pickup in pickups}), len(tenants)
 
 
 def close_to(counts):
@@ -36,14 +33,15 @@ def close_to(counts):
 
 def test_active_counts_and_any_range_of_months(spark, folder, out):
     months = approx_active_counts(spark, folder, out).collect()
-    assert sum(row.pickups for row in months) == exact_activity(folder, date(2030, 1, 1), 999)[0]
+    by_month = grouped((d.year * 12 + d.month, p) for p in emptied(folder) if (d := p["dump_date"]))
+    assert len(months) == len(by_month)
     for row in months:
-        pickups, *distinct = exact_activity(folder, row.month, 1)
+        pickups, *distinct = exact_activity(by_month, row.month, 1)
         assert row.pickups == pickups
         assert [row.containers, row.companies] == close_to(distinct)
-        assert row.companies_12m == close_to(exact_activity(folder, row.month, 12)[2])
+        assert row.companies_12m == close_to(exact_activity(by_month, row.month, 12)[2])
     quarter = active_between(spark, out, date(2025, 1, 1), date(2025, 3, 1)).first()
-    assert tuple(quarter) == close_to(exact_activity(folder, date(2025, 3, 1), 3))
+    assert tuple(quarter) == close_to(exact_activity(by_month, date(2025, 3, 1), 3))
 
 
 def test_a_month_in_which_no_container_serves_anyone(spark, site):
@@ -52,12 +50,12 @@ def test_a_month_in_which_no_container_serves_anyone(spark, site):
 
 
 def test_amount_quantiles(spark, folder):
-    groups = database(folder).sql("""
-        SELECT (category_id, year(dump_date)), list(total_amount)
-        FROM coming_out JOIN trash_cans USING (trash_can_id) JOIN price_list USING (category_id)
-        WHERE dump_date IS NOT NULL AND total_amount IS NOT NULL GROUP BY 1
-    """)
-    remaining = dict(groups.fetchall())
+    categories = ids_of(folder, "price_list")
+    remaining = grouped(
+        ((p["category_id"], p["dump_date"].year), p["total_amount"])
+        for p in emptied(folder)
+        if p["category_id"] in categories and p["dump_date"] and p["total_amount"] is not None
+    )
     for row in approx_amount_quantiles(spark, folder).collect():
         amounts = remaining.pop((row.category_id, row.year))
         assert row.pickups == len(amounts)

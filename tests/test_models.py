@@ -7,6 +7,7 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from binledger import read_tables
@@ -16,13 +17,8 @@ from binledger.models.payment_risk import predict_unpaid_pickups, score_pickups
 from binledger.models.segments import FEATURES, segment_tenants
 from binledger.models.shared_usage import estimate_shared_usage
 from tests.awkward import awkward_rows
-from tests.sites import bag, database, rows_of
-
-DECLARED = """
-    SELECT company_id, list(DISTINCT waste_id ORDER BY waste_id)
-    FROM company_links JOIN companies USING (company_id) JOIN type_of_waste USING (waste_id)
-    WHERE link_type = 'waste' GROUP BY 1
-"""
+from tests.brute_force import emptied, grouped, ids_of, linked
+from tests.sites import bag, read_rows, rows_of
 
 
 @pytest.mark.parametrize(
@@ -43,7 +39,8 @@ def test_an_empty_site_gives_no_rows(spark, site, model):
 def test_risk_ranks_later_unpaid_pickups_higher(spark, data_dir, out):
     folder = data_dir / "sf0.01"
     scores = predict_unpaid_pickups(spark, folder, out).toPandas()
-    later = database(folder).sql("FROM coming_out WHERE dump_date >= '2025-01-01'").df()
+    log = pd.DataFrame(read_rows(folder, "coming_out")).astype({"dump_date": "datetime64[ns]"})
+    later = log[log.dump_date >= "2025-01-01"]
     assert sorted(scores.coming_out_id) == sorted(later.coming_out_id)
     assert scores.unpaid_risk.between(0, 1).all()
     flagged = later.dropna(subset="is_paid").merge(scores)
@@ -89,14 +86,14 @@ def test_forecast_against_repeating_the_previous_month(spark, data_dir, out, sca
 
 def test_forecast_sees_nothing_of_its_own_month(spark, site, awkward):
     forecasts = forecast_workshop_volumes(spark, awkward)
-    expected = database(awkward).sql("""
-        SELECT workshop_id,
-               coalesce(sum(value) FILTER (strftime(dump_date, '%Y-%m') = '2025-03'), 0),
-               coalesce(sum(value) FILTER (strftime(dump_date, '%Y-%m') = '2025-04'), 0)
-        FROM coming_out JOIN trash_cans USING (trash_can_id) JOIN workshops USING (workshop_id)
-        GROUP BY 1 HAVING min(dump_date) < '2025-04-01'
-    """)
-    assert bag(forecasts.drop("forecast")) == bag(expected.fetchall())
+    april, workshops = date(2025, 4, 1), ids_of(awkward, "workshops")
+    dated = [p for p in emptied(awkward) if p["dump_date"] and p["workshop_id"] in workshops]
+    volumes = Counter()
+    for pickup in dated:
+        volumes[pickup["workshop_id"], pickup["dump_date"].replace(day=1)] += pickup["value"] or 0
+    known = {pickup["workshop_id"] for pickup in dated if pickup["dump_date"] < april}
+    expected = [(id_, volumes[id_, date(2025, 3, 1)], volumes[id_, april]) for id_ in known]
+    assert bag(forecasts.drop("forecast")) == bag(expected)
     assert all(0 <= row.forecast < math.inf for row in forecasts.collect())
     tables = awkward_rows()
     tables["coming_out"] = [r for r in tables["coming_out"] if r[1] and r[1] < date(2025, 4, 1)]
@@ -118,13 +115,12 @@ def test_segments_are_tight_and_all_used(spark, data_dir, out):
 
 
 def test_segment_features_on_awkward_rows(spark, awkward):
-    expected = database(awkward).sql("""
-        SELECT company_id, ln(count(*)), count(*) FILTER (category_id IN (1, 2, 3, 4)) / count(*),
-               count(*) FILTER (NOT is_paid) / count(*)
-        FROM (SELECT DISTINCT * FROM trash_cans_companies) JOIN companies USING (company_id)
-        JOIN trash_cans USING (trash_can_id) JOIN coming_out USING (trash_can_id) GROUP BY 1
-    """)
-    assert bag(segment_tenants(spark, awkward).drop("segment")) == bag(expected.fetchall())
+    expected = []
+    for id_, pickups in grouped((user, p) for p in emptied(awkward) for user in p["users"]).items():
+        recycled = np.mean([pickup["category_id"] in (1, 2, 3, 4) for pickup in pickups])
+        unpaid = np.mean([pickup["is_paid"] is False for pickup in pickups])
+        expected.append((id_, math.log(len(pickups)), float(recycled), float(unpaid)))
+    assert bag(segment_tenants(spark, awkward).drop("segment")) == bag(expected)
 
 
 @pytest.mark.parametrize("pickups", [[(1, None, 1)], [(1, None, 1), (2, None, 2)]])
@@ -141,7 +137,7 @@ def test_fewer_distinct_tenants_than_segments(spark, site, pickups):
 
 
 def hide_one_type(folder):
-    declared = dict(database(folder).sql(DECLARED).fetchall())
+    declared = grouped(sorted(linked(folder, "waste")))
     hidden = {id_: types[id_ % len(types)] for id_, types in declared.items() if len(types) >= 3}
     return {id_: set(types) - {hidden.get(id_)} for id_, types in declared.items()}, hidden
 
@@ -168,7 +164,7 @@ def test_suggestions_beat_the_commonest_types(spark, data_dir, out):
 
 def test_suggestions_are_distinct_existing_and_undeclared(spark, awkward):
     visible, _ = hide_one_type(awkward)
-    catalogue = {row[0] for row in database(awkward).sql("FROM type_of_waste").fetchall()}
+    catalogue = ids_of(awkward, "type_of_waste")
     suggested = suggestions_of(suggest_undeclared_waste(spark, awkward))
     assert suggested.keys() == visible.keys()
     for id_, types in suggested.items():
@@ -186,7 +182,7 @@ def test_rules_match_brute_force(spark, site):
         type_of_waste=[(n,) for n in range(8)],
         company_links=[*links, (1, "contact", None, 5)],
     )
-    baskets = [types for _, types in database(folder).sql(DECLARED).fetchall()]
+    baskets = grouped(sorted(linked(folder, "waste"))).values()
     having = Counter(s for b in baskets for n in range(1, len(b) + 1) for s in combinations(b, n))
     expected = []
     for types, companies in having.items():
@@ -216,10 +212,7 @@ def test_shared_usage_follows_own_containers_then_peers_then_the_site(spark, sit
 
 
 def test_shares_of_every_shared_container_add_up_to_one(spark, awkward):
-    expected = database(awkward).sql("""
-        SELECT trash_can_id, count(DISTINCT company_id) AS users, 1.0::DOUBLE
-        FROM trash_cans_companies JOIN companies USING (company_id)
-        JOIN trash_cans USING (trash_can_id) GROUP BY 1 HAVING users > 1
-    """)
+    sizes = Counter(container for _, container in linked(awkward, "trash_can"))
+    expected = [(container, users, 1.0) for container, users in sizes.items() if users > 1]
     shares = estimate_shared_usage(spark, awkward).where("share >= 0")
-    assert bag(shares.groupBy("trash_can_id", "users").sum("share")) == bag(expected.fetchall())
+    assert bag(shares.groupBy("trash_can_id", "users").sum("share")) == bag(expected)

@@ -11,18 +11,8 @@ from binledger.reports.networks import (
     resolve_rekey_chains,
     shared_container_groups,
 )
-from tests.sites import bag, database, read_rows, write_site
-
-USERS = """
-    SELECT DISTINCT company_id, trash_can_id
-    FROM trash_cans_companies JOIN companies USING (company_id) JOIN trash_cans USING (trash_can_id)
-"""
-CONTACTS = """
-    SELECT company_id, contact_id
-    FROM company_links JOIN companies USING (company_id) JOIN contacts USING (contact_id)
-    WHERE link_type = 'contact'
-"""
-DEBTS = "SELECT trash_can_id, sum(total_amount) FROM coming_out WHERE NOT is_paid GROUP BY 1"
+from tests.brute_force import emptied, linked
+from tests.sites import bag, read_rows, write_site
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +52,11 @@ def case(request, spark, spark_at_scale, site):
     return session, request.getfixturevalue(request.param)
 
 
+def unpaid_pickups(folder):
+    unpaid = [pickup for pickup in emptied(folder) if pickup["is_paid"] is False]
+    return [(set(pickup["users"]), pickup["total_amount"] or 0) for pickup in unpaid]
+
+
 def distances(memberships, start):
     """The hops from ``start`` to every member that it can reach."""
     found, hops = {start: 0}, 0
@@ -76,22 +71,21 @@ def distances(memberships, start):
 
 def test_shared_container_groups(case):
     spark, folder = case
-    users, debts = (database(folder).sql(query).fetchall() for query in (USERS, DEBTS))
+    users, unpaid = linked(folder, "trash_can"), unpaid_pickups(folder)
     expected = []
     for company in read_rows(folder, "companies"):
         members = distances(users, company["company_id"])
-        containers = {container for member, container in users if member in members}
-        debt = sum(amount or 0 for container, amount in debts if container in containers)
+        debt = sum(amount for owing, amount in unpaid if owing & members.keys())
         expected.append((company["company_id"], min(members), len(members), debt))
     assert bag(shared_container_groups(spark, folder)) == bag(expected)
 
 
 def test_debtor_affiliates(case):
     spark, folder = case
-    users, debts, contacts = (database(folder).sql(q).fetchall() for q in (USERS, DEBTS, CONTACTS))
-    owed, offers = defaultdict(Decimal), defaultdict(list)
-    for member, container in users:
-        owed[member] += dict(debts).get(container) or 0
+    contacts, owed, offers = linked(folder, "contact"), defaultdict(Decimal), defaultdict(list)
+    for owing, amount in unpaid_pickups(folder):
+        for member in owing:
+            owed[member] += amount
     for debtor in (member for member in owed if owed[member] >= 50000):
         for member, hops in distances(contacts, debtor).items():
             offers[member].append((hops, debtor))

@@ -1,5 +1,6 @@
 """Releases appear whole or not at all, and leave alone whatever they do not change."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -80,6 +81,12 @@ def test_rows_outside_the_replaced_divisions_are_refused(store, bills):
         draft.replace_divisions("bills", bills((5, MARCH, 50)), BY_MONTH, [APRIL])
 
 
+def test_a_copied_store_reads_its_own_files(spark, store, out, tmp_path):
+    copy = shutil.copytree(out, tmp_path / "copy")
+    bills = read_tables(spark, copy)["bills"]
+    assert bills.count() == 3 and all(str(copy) in path for path in bills.inputFiles())
+
+
 def test_a_folder_without_tables_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_tables(spark, tmp_path)

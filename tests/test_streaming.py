@@ -90,6 +90,13 @@ def test_a_stream_without_files_is_empty(spark, tmp_path, out):
     assert stream_workshop_volumes(spark, Inbox(tmp_path, "pickup_feed").site, out).isEmpty()
 
 
+def test_a_stream_refuses_the_store_of_another(spark, tmp_path, out):
+    inbox = Inbox(tmp_path, "pickup_feed")
+    stream_ingest_pickups(spark, inbox.site, out)
+    with pytest.raises(ValueError, match="another job"):
+        stream_workshop_volumes(spark, inbox.site, out)
+
+
 def test_invalid_inserts_are_quarantined_once(spark, tmp_path, out):
     inbox = Inbox(tmp_path, "pickup_feed", trash_cans=[(1,)])
     message = {"seq": 1, "op": "insert", "trash_can_id": 1, "dump_date": "2025-02-30"}

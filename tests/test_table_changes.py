@@ -7,6 +7,7 @@ import pytest
 from binledger import read_tables, write_tables
 from binledger.operators.cascades import delete_cascade, rekey_cascade
 from binledger.operators.inserts import assign_ids, insert_rows
+from binledger.operators.onboarding import add_companies
 from binledger.operators.screening import RuleViolation
 from binledger.operators.updates import update_rows
 from binledger.plans.build import copy_dataset
@@ -90,6 +91,21 @@ def test_one_bad_row_rejects_the_insert(tables, values, name, columns, rows, rea
         insert_rows(tables, name, values(f"seq, {columns}", *numbered), NOW)
 
 
+def test_a_company_is_added_with_its_leader_and_lease_or_not_at_all(tables, values):
+    rows = ["(1, 1, '')", "(2, 7, repeat('x', 256))", "(3, 7, '')", "(4, 7, '')", "(5, NULL, '')"]
+    grown, statuses = add_companies(tables, values("seq, inn, num", *rows), NOW)
+    assert rows_of(statuses.sort("seq"), "company_id", "code") == [
+        (None, "23000"),
+        (None, "22001"),
+        (6, None),
+        (None, "23000"),
+        (8, None),
+    ]
+    for name in ("companies", "leaders_of_companies", "lease_contract"):
+        added = grown[name].exceptAll(tables[name])
+        assert sorted(rows_of(added, "company_id", "created_at")) == [(6, str(NOW)), (8, str(NOW))]
+
+
 @pytest.mark.parametrize("partitions", [1, 8])
 def test_ids_do_not_depend_on_partitioning(spark, tables, partitions):
     rows = spark.range(1, 400, 2).selectExpr("id AS seq", "bigint(NULL) AS company_id")
