@@ -47,6 +47,7 @@ def forecast_workshop_volumes(
         .join(tables["workshops"], "workshop_id", "left_semi")
         .select("workshop_id", "age", "pickups", "volume")
     )
+    # One count for each of the few months kept.
     site_pickups = dict(monthly.where("age > 0").groupBy("age").sum("pickups").collect())
     volumes = [total_or_zero("volume", F.col("age") == n) for n in range(_MONTHS_KEPT + 1)]
     workshops = stage(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binledger.operators.skew import skew_join, stage_if_large
-from binledger.sources.scratch import stage
+from binledger.operators.skew import skew_join
+from binledger.sources.scratch import stage, stage_if_large
 from binledger.sources.tables import union_all
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binledger.functions.dates import Moment, as_moment
@@ -17,13 +17,15 @@ from binledger.operators.screening import (
     refuse_taken,
     refuse_unreadable,
     require_accepted,
+    require_columns,
+    require_distinct,
     row_key,
     typed,
     value_faults,
 )
 from binledger.schema import AUDIT_COLUMNS, DEFAULT_HAZARD_CLASS, Table
 from binledger.sources.scratch import stage
-from binledger.sources.tables import Tables
+from binledger.sources.tables import Tables, union_all
 
 
 def default_hazard_class(waste_types: DataFrame) -> DataFrame:
@@ -59,9 +61,9 @@ def apply_defaults(table: Table, rows: DataFrame, now: Moment) -> DataFrame:
     return rows.withColumns(filled)
 
 
-def highest_id(rows: DataFrame, key: str) -> Column:
-    """The largest id in ``rows``, or 0. It is read once, so all tables of a write agree on it."""
-    return F.lit(rows.agg(F.max(key)).first()[0] or 0).cast("bigint")
+def id_mark(key: str, *frames: DataFrame) -> int:
+    """The largest ``key`` in any of the frames, or 0: the mark above which ids are free."""
+    return union_all(rows.select(key) for rows in frames).agg(F.max(key)).first()[0] or 0
 
 
 def assign_ids(
@@ -73,18 +75,20 @@ def assign_ids(
     the ids of deleted rows from coming back. They do not depend on partitioning. By default an id
     is that mark plus ``seq``, which needs no shuffle; ``gapless`` numbers the rows instead.
     """
-    mark = highest_id(existing.select(key).unionByName(rows.select(key)), key)
+    mark = id_mark(key, existing, rows)
     if start is not None:
-        mark = F.greatest(mark, F.lit(start - 1))
+        mark = max(mark, start - 1)
     if not gapless:
-        return rows.withColumn(key, F.coalesce(key, mark + F.col("seq")))
+        return rows.withColumn(key, F.coalesce(key, mark + F.col("seq").cast("bigint")))
     numbered = preceding(rows, [], ["seq"], _before=total_of(F.isnull(key).cast("int")))
     return numbered.withColumn(key, F.coalesce(key, mark + F.col("_before") + 1)).drop("_before")
 
 
 def refuse_bad_rows(tables: Tables, name: str, rows: DataFrame, now: Moment) -> DataFrame:
-    """``rows`` with all the table's columns, typed and with defaults, and a ``reason`` for those
-    that hold a faulty value, name an unknown parent or supply a negative id."""
+    """Refuse rows that hold a faulty value, name an unknown parent or supply a negative id.
+
+    The rows come back with all the table's columns, typed and with their defaults.
+    """
     table = tables.definition(name)
     judged = apply_defaults(table, typed(table, refuse_unreadable(table, rows)), now)
     faults = [fault for fault in value_faults(table, judged) if fault.column != table.serial]
@@ -123,9 +127,12 @@ def insert_rows(
     ``rows`` has a positive, unique ``seq`` that orders them, and any of the table's columns. With
     ``by_position`` it has ``seq`` and then all of them in declared order, under any names.
     """
-    table = tables.held_definition(name)
+    table, action = tables.held_definition(name), f"insert into {name}"
     if by_position:
         rows = rows.toDF("seq", *table.columns)
-    judged = stage(judge_inserts(tables, name, rows, now))
-    new = complete_inserts(tables, name, require_accepted(judged, f"insert into {name}"))
+    require_columns(rows, ["seq", "set_columns", *table.columns], action)
+    unordered = F.when(F.coalesce(F.col("seq") <= 0, F.lit(True)), "seq:not_positive")
+    judged = stage(judge_inserts(tables, name, refuse(rows, unordered), now))
+    require_distinct(judged, F.col("seq"), action)
+    new = complete_inserts(tables, name, require_accepted(judged, action))
     return tables.replace({name: tables[name].unionByName(new.select(table.columns))})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binledger.functions.dates import Moment, as_moment
-from binledger.operators.inserts import apply_defaults, highest_id
+from binledger.operators.inserts import apply_defaults
 from binledger.operators.screening import (
     accepted,
     first_fault,
@@ -65,7 +65,7 @@ def settle_rivals(judged: DataFrame) -> DataFrame:
 
 def with_company_ids(tables: Tables, judged: DataFrame) -> DataFrame:
     """Number the accepted requests as the largest stored company id plus ``seq``."""
-    company_id = highest_id(tables["companies"], "company_id") + F.col("seq")
+    company_id = F.col("seq").cast("bigint") + tables.highest_id("companies")
     return judged.withColumn("company_id", F.when(F.isnull("reason"), company_id))
 
 

@@ -1,8 +1,8 @@
 """Running values over ordered rows, without sending a whole key or table to one task.
 
-A window puts all rows of a key into one task. Here the sorted rows are first cut into about as many
-blocks as there are shuffle partitions. The window runs inside each block, and the few keys that
-span a cut get what happened in their earlier blocks from a small table of block totals.
+A window puts all rows of a key into one task. Here the sorted rows are first cut into a few blocks
+per shuffle partition. The window runs inside each block, and the keys that span a cut get what
+happened in their earlier blocks from a small table of block totals.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from binledger.operators.skew import planning_sample, shuffle_partitions
+from binledger.sources.sizes import planning_sample, shuffle_partitions
 
+_BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 16
 _BLOCK = "_block"
 
@@ -64,12 +65,13 @@ class OrderedScan:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys = list(keys)
         self._order = list(order)
-        digest = F.xxhash64(*keys) if keys else F.lit(0)
-        position = F.struct(digest.alias("digest"), *order)
+        digest = f"xxhash64({', '.join(keys)})" if keys else "0"
+        position = F.struct(F.expr(digest).alias("digest"), *order)
         positions = rows.select(position.alias("position"))
         self._cuts = _sample_cuts(positions)
         self._cut_type = positions.dtypes[0][1]
-        self._spans_blocks = digest.isin(sorted({json.loads(cut)["digest"] for cut in self._cuts}))
+        cut_keys = ", ".join(sorted({str(json.loads(cut)["digest"]) for cut in self._cuts}))
+        self._spans_blocks = F.expr(f"{digest} IN ({cut_keys})") if cut_keys else F.lit(False)
         self._position = F.when(self._spans_blocks, position).cast(self._cut_type)
 
     def preceding(self, rows: DataFrame, **measures: Measure) -> DataFrame:
@@ -134,8 +136,8 @@ def as_of_join(
 
 
 def _sample_cuts(positions: DataFrame) -> list[str]:
-    """Evenly spaced positions as JSON, at most one per shuffle partition."""
-    size = shuffle_partitions(positions) * _SAMPLES_PER_BLOCK
+    """Evenly spaced positions as JSON; their number is bounded by the shuffle partitions."""
+    size = shuffle_partitions(positions) * _BLOCKS_PER_PARTITION * _SAMPLES_PER_BLOCK
     sample = planning_sample(positions).orderBy(F.xxhash64("position")).limit(size)
     ascending = F.sort_array(F.collect_list("position"))
     cuts = F.filter(ascending, lambda _, index: (index > 0) & (index % _SAMPLES_PER_BLOCK == 0))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binledger.operators.inserts import apply_defaults, highest_id
+from binledger.operators.inserts import apply_defaults
 from binledger.operators.pricing import price_pickups
 from binledger.operators.screening import (
     Fault,
@@ -20,9 +20,10 @@ from binledger.operators.screening import (
     typed,
     value_faults,
 )
-from binledger.operators.skew import skew_join, stage_if_large
+from binledger.operators.skew import skew_join
 from binledger.operators.updates import net_updates, patched
 from binledger.schema import PICKUP_FEED, PICKUPS
+from binledger.sources.scratch import stage_if_large
 from binledger.sources.tables import Tables
 
 SENT_COLUMNS = ["dump_date", "trash_can_id", "is_paid"]
@@ -72,8 +73,7 @@ def new_pickups(messages: DataFrame) -> DataFrame:
 
 def with_pickup_ids(tables: Tables, pickups: DataFrame) -> DataFrame:
     """Number new pickups as the log's largest id plus ``seq``, alike in any run or micro-batch."""
-    mark = highest_id(tables["coming_out"], "coming_out_id")
-    return pickups.withColumn("coming_out_id", mark + F.col("seq"))
+    return pickups.withColumn("coming_out_id", F.col("seq") + tables.highest_id("coming_out"))
 
 
 def net_edits(messages: DataFrame) -> DataFrame:

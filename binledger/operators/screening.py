@@ -169,6 +169,18 @@ def require_accepted(judged: DataFrame, action: str) -> DataFrame:
     return judged.drop("reason")
 
 
+def require_distinct(rows: DataFrame, value: Column, action: str) -> None:
+    """Raise :class:`RuleViolation` if two rows share ``value``."""
+    counts = rows.groupBy(value.alias("value")).count()
+    require_accepted(refuse(counts, F.when(F.col("count") > 1, "duplicate")), action)
+
+
+def require_columns(rows: DataFrame, known: Iterable[str], action: str) -> None:
+    """Raise :class:`RuleViolation` for a column that would otherwise be silently ignored."""
+    if unknown := sorted(set(rows.columns) - set(known)):
+        raise RuleViolation(f"cannot {action}: unknown columns {unknown}")
+
+
 def _look_up(rows: DataFrame, value: Column, values: DataFrame) -> DataFrame:
     marked = values.toDF("_value").withColumn("_found", F.lit(True))
     return skew_join(rows.withColumn("_value", value), marked, "_value", "left")

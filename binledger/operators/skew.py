@@ -13,40 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binledger.sources.scratch import stage
+from binledger.sources.sizes import is_small, planning_sample, shuffle_partitions
 
-_SAMPLE_BYTES = 16 << 20
 _FEWEST_HOT_SAMPLES = 20
 _SLICES_PER_PARTITION = 4
 
 
-def input_bytes(rows: DataFrame) -> float:
-    """The size of everything that ``rows`` reads; infinite if Spark does not know it."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-    return size if size < rows.sparkSession._jconf.defaultSizeInBytes() else math.inf
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the input of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def stage_if_large(rows: DataFrame) -> DataFrame:
-    """Stage costly rows ahead of a join, so that sizing and sampling them repeats no work."""
-    return rows if is_small(rows) else stage(rows)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.numShufflePartitions()
-
-
-def planning_sample(rows: DataFrame) -> DataFrame:
-    """A sample of bounded size, to decide how to spread the work. Results never depend on it."""
-    size = input_bytes(rows)
-    return rows.sample(_SAMPLE_BYTES / size, seed=1) if _SAMPLE_BYTES < size < math.inf else rows
-
-
 def skew_join(
     rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -22,6 +22,9 @@ from binledger.operators.screening import (
     refuse_not_found,
     refuse_unknown,
     require_accepted,
+    require_columns,
+    require_distinct,
+    row_key,
     typed,
     value_faults,
 )
@@ -152,26 +155,18 @@ def update_rows(tables: Tables, name: str, changes: DataFrame, now: Moment) -> T
     Keys that are not stored match nothing.
     """
     table, action = tables.held_definition(name), f"update {name}"
-    _require_distinct(changes, F.struct(*table.key), action)
+    require_columns(changes, table.columns, action)
+    require_distinct(changes, row_key(table), action)
     columns = editable_columns(table, changes)
-    updates = changes.withColumns(
-        {
-            **{key: F.col(key).cast("bigint") for key in table.key},
-            "seq": F.lit(1),
-            "sent_at": as_moment(now),
-            "set_columns": F.lit(columns).cast("array<string>"),
-        }
-    ).join(tables[name].select(table.key), table.key, "left_semi")
-    updates = require_accepted(stage(judge_updates(tables, name, updates)), action)
-    updated = apply_updates(tables, name, typed(table, updates))
+    updates = changes.join(tables[name], table.key, "left_semi").withColumns(
+        {"seq": F.lit(1), "sent_at": as_moment(now), "set_columns": F.lit(columns)}
+    )
+    judged = stage(refuse_bad_values(tables, name, updates))
+    updates = typed(table, require_accepted(judged, action))
+    updated = apply_updates(tables, name, updates)
     for field in table.fields:
         if field.unique and field.name in columns:
-            sent = typed(table, updates).select(comparable(field).alias("value")).distinct()
-            values = updated.select(comparable(field).alias("value"))
-            _require_distinct(skew_join(values, sent, "value", "left_semi"), F.col("value"), action)
+            value = comparable(field).alias("value")
+            holders = skew_join(updated.select(value), updates.select(value).distinct(), "value")
+            require_distinct(holders, F.col("value"), action)
     return tables.replace({name: updated})
-
-
-def _require_distinct(rows: DataFrame, value: Column, action: str) -> None:
-    counts = rows.groupBy(value.alias("value")).count()
-    require_accepted(refuse(counts, F.when(F.col("count") > 1, "duplicate")), action)

@@ -23,10 +23,11 @@ from binledger.operators.pickup_feed import (
 )
 from binledger.operators.pricing import price_pickups, tariffs
 from binledger.operators.screening import accepted
-from binledger.operators.skew import is_small, skew_join, stage_if_large
+from binledger.operators.skew import skew_join
 from binledger.schema import BILLING_DAY, PICKUPS
 from binledger.sources.feeds import pending, record
-from binledger.sources.scratch import stage
+from binledger.sources.scratch import stage, stage_if_large
+from binledger.sources.sizes import is_small
 from binledger.sources.store import Draft, Store
 from binledger.sources.tables import (
     BY_PICKUP_MONTH,

@@ -13,7 +13,7 @@ from binledger.operators.inserts import (
     insert_rows,
 )
 from binledger.operators.onboarding import error_message, judge_alone, settle_rivals
-from binledger.operators.pickup_feed import is_op, judge_messages, parsed
+from binledger.operators.pickup_feed import SENT_COLUMNS, is_op, judge_messages, parsed
 from binledger.operators.pricing import price_pickups
 from binledger.operators.screening import accepted
 from binledger.operators.skew import skew_join
@@ -55,8 +55,8 @@ def log_with_new_pickups(spark: SparkSession, source: Source) -> DataFrame:
     """The pickup log after all valid inserts of the feed have been appended as one statement."""
     tables = read_tables(spark, source)
     valid = accepted(judge_messages(tables, pending(tables, "pickup_feed", is_op("insert"))))
-    rows = parsed(valid).drop("coming_out_id")
-    return insert_rows(tables, "coming_out", rows, F.col("sent_at"))["coming_out"]
+    rows = parsed(valid).select("seq", "set_columns", *SENT_COLUMNS)
+    return insert_rows(tables, "coming_out", rows, F.localtimestamp())["coming_out"]
 
 
 def request_refusals(spark: SparkSession, source: Source) -> DataFrame:

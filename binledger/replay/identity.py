@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from binledger.operators.cascades import with_new_ids, without_rows
 from binledger.operators.graph import follow_chains
-from binledger.operators.inserts import highest_id
+from binledger.operators.inserts import id_mark
 from binledger.operators.ordered import OrderedScan, as_of_join, latest_of
 from binledger.operators.screening import accepted, refuse
 from binledger.operators.skew import skew_join
@@ -32,8 +32,7 @@ def generated_row(tables: Tables, name: str, changes: DataFrame) -> Column:
     key = TABLES[name].serial
     supplied = changes.where(is_change(name, "insert")).select(key)
     asked_for = changes.where(is_change(name, "rekey")).select(F.col(f"new_{key}").alias(key))
-    ids = union_all([tables[name].select(key), supplied, asked_for])
-    return highest_id(ids, key) + F.col("seq")
+    return F.col("seq") + id_mark(key, tables[name], supplied, asked_for)
 
 
 def settle_moves(tables: Tables, name: str, messages: DataFrame) -> DataFrame:

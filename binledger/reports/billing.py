@@ -23,7 +23,7 @@ from binledger.operators.attribution import (
 from binledger.operators.ordered import preceding, total_of
 from binledger.operators.skew import skew_join
 from binledger.schema import BILLING_DAY
-from binledger.sources.scratch import stage
+from binledger.sources.scratch import stage, stage_if_large
 from binledger.sources.tables import Source, Tables, read_tables
 
 # Each tier of the cost report with the rounded share at which it starts, and the tier below them.
@@ -183,19 +183,23 @@ def split_shared_bills(spark: SparkSession, source: Source, as_of: AsOf = BILLIN
 
 
 def _divide_amounts(pickups: DataFrame, users: DataFrame) -> DataFrame:
-    """Per container and number of spare cents (``place``): the amounts in ``full``, the ``even``
-    part that each user gets of them, and the ``extra`` for each user before that place."""
+    """Sum the pickups per container and number of spare cents, a ``place`` among its users.
+
+    ``full`` is their whole amount, ``even`` the part of it that every user gets, and ``extra`` what
+    each user before that place gets on top.
+    """
     sizes = users.groupBy("trash_can_id").agg(F.count("*").alias("users"))
-    amounts = pickups.select("trash_can_id", or_zero("total_amount").alias("amount"))
-    cents = (F.col("amount") * 100).cast("bigint")
-    cent = F.lit(Decimal("0.01"))
+    amounts = pickups.groupBy("trash_can_id", "total_amount").count()
+    cents = (or_zero("total_amount") * 100).cast("bigint")
+    cent_per_pickup = F.col("count") * F.lit(Decimal("0.01"))
+    even_cents = F.call_function("div", cents, F.col("users")).cast("decimal(10,0)")
     return (
-        skew_join(amounts, sizes, "trash_can_id")
+        skew_join(stage_if_large(amounts), sizes, "trash_can_id")
         .groupBy("trash_can_id", (F.abs(cents) % F.col("users")).alias("place"))
         .agg(
-            total("amount").alias("full"),
-            total(F.call_function("div", cents, F.col("users")) * cent).alias("even"),
-            total(F.signum(cents).cast("int") * cent).alias("extra"),
+            total_or_zero(F.col("total_amount") * F.col("count")).alias("full"),
+            total(even_cents * cent_per_pickup).alias("even"),
+            total(F.signum(cents).cast("int") * cent_per_pickup).alias("extra"),
         )
     )
 

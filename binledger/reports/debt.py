@@ -37,14 +37,11 @@ def charges(tables: Tables, pickups: DataFrame) -> DataFrame:
 def unpaid_bills(spark: SparkSession, source: Source) -> DataFrame:
     """Every unpaid pickup of any date, once for each tenant that owes it."""
     tables = read_tables(spark, source)
-    unpaid = tables["coming_out"].where(is_unpaid())
-    bills = unpaid.select(
-        "trash_can_id", F.col("dump_date").alias("date"), F.col("total_amount").alias("bill")
-    )
     return (
-        charges(tables, bills)
+        charges(tables, tables["coming_out"].where(is_unpaid()))
+        .withColumnsRenamed({"dump_date": "date", "total_amount": "bill"})
+        .orderBy("id", "date", "coming_out_id")
         .select("id", "short_name", "date", "bill", F.lit("not paid").alias("status"))
-        .orderBy("id", "date", "bill")
     )
 
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from binledger.functions.money import or_zero, total
 from binledger.functions.text import folded
-from binledger.operators.attribution import containers, links, per_link, pickup_totals
+from binledger.operators.attribution import (
+    containers,
+    links,
+    only_existing,
+    per_link,
+    pickup_totals,
+)
+from binledger.operators.id_sets import packed, united, unpacked
 from binledger.operators.inserts import default_hazard_class
 from binledger.operators.skew import skew_join
 from binledger.schema import TABLES
@@ -99,10 +106,11 @@ def workshop_hazard_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The hazards and disposal duties that each workshop's tenants bring; class 1 is the worst."""
     tables = read_tables(spark, source)
     occupants = links(tables, "workshops_companies", "companies")
-    produced = skew_join(occupants, links(tables, "waste_companies", "type_of_waste"), "company_id")
+    declared = only_existing(tables, tables["waste_companies"], "type_of_waste")
+    brought = skew_join(occupants, packed(declared, "waste_id", by="company_id"), "company_id")
     catalogue = default_hazard_class(tables["type_of_waste"])
     hazards = (
-        skew_join(produced.select("workshop_id", "waste_id").distinct(), catalogue, "waste_id")
+        skew_join(unpacked(united(brought, "workshop_id"), "waste_id"), catalogue, "waste_id")
         .groupBy("workshop_id")
         .agg(
             F.count("*").alias("waste_types"),

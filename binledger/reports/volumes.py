@@ -16,6 +16,7 @@ from binledger.operators.attribution import (
     roll_up,
     tenant_totals,
 )
+from binledger.operators.id_sets import packed, united, unpacked
 from binledger.operators.skew import skew_join
 from binledger.schema import BILLING_DAY, RECYCLABLE_CATEGORIES
 from binledger.sources.tables import Source, Tables, read_tables
@@ -76,8 +77,9 @@ def top_workshop_tenants(
     return (
         tables["companies"]
         .join(occupants.select("company_id").distinct(), "company_id", "left_semi")
+        .withColumn("name_key", folded("short_name"))
+        .orderBy("name_key", "short_name", "company_id")
         .select("short_name")
-        .orderBy(folded("short_name"), "short_name")
     )
 
 
@@ -190,9 +192,10 @@ def sellable_waste_sources(
     sellable = tables["type_of_waste"].where("can_be_recycled_with_profit")
     declared = links(tables, "waste_companies", "companies")
     producers = skew_join(declared, sellable.select("waste_id"), "waste_id", "left_semi")
-    used = skew_join(links(tables, "trash_cans_companies"), producers, "company_id")
+    produced = packed(producers, "waste_id", by="company_id")
+    used = skew_join(tables["trash_cans_companies"], produced, "company_id")
     recycled = emptied_containers(tables, as_of).where(is_recyclable())
-    collected = used.select("waste_id", "trash_can_id").distinct().join(recycled, "trash_can_id")
+    collected = unpacked(united(used, "trash_can_id").join(recycled, "trash_can_id"), "waste_id")
     return (
         sellable.join(producers.groupBy("waste_id").count(), "waste_id", "left")
         .join(roll_up(collected, "waste_id"), "waste_id", "left")

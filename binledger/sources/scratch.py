@@ -15,6 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from binledger.sources.files import SharedPath, fresh_name
+from binledger.sources.sizes import is_small
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -32,6 +33,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_if_large(rows: DataFrame) -> DataFrame:
+    """Stage costly rows ahead of a join, so that sizing and sampling them repeats no work."""
+    return rows if is_small(rows) else stage(rows)
+
+
 @contextmanager
 def temporary_staging(spark: SparkSession) -> Iterator[None]:
     """Remove the tables staged within the block when it ends; its results must be published."""

@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 
 from binledger.sources.files import SharedPath, fresh_name
 from binledger.sources.scratch import scratch_folder
+from binledger.sources.sizes import is_small
 
 RELEASES = "_releases"
 
+_SLICES = 8
+
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_DIVISION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -243,11 +246,14 @@ def distinct_values(rows: DataFrame, column: str) -> list:
 def _laid_out(rows: DataFrame, division: Division | None) -> tuple[DataFrame, list[str]]:
     """Rows ready to write, and their partition columns.
 
-    Rebalancing gathers each division into few files, yet spreads a large one over many tasks.
+    Each division is gathered into a few slices, so it gets neither a file from every task nor a
+    single writer. Rebalancing then cuts any slice that is still too large.
     """
     if division is None:
         return rows, []
-    return division.add_to(rows).hint("rebalance", division.column), [division.column]
+    slices = 1 if is_small(rows) else _SLICES
+    sliced = division.add_to(rows).withColumn("_slice", F.spark_partition_id() % slices)
+    return sliced.hint("rebalance", division.column, "_slice").drop("_slice"), [division.column]
 
 
 def _found_in(folder: SharedPath, ddl: str, division: Division | None) -> StoredTable:

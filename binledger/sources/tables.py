@@ -41,6 +41,7 @@ class Tables(Mapping[str, DataFrame]):
         self.unsaved = dict(frames or {})
         self.stored = dict(stored or {})
         self._scans: dict[str, DataFrame] = {}
+        self._highest_ids: dict[str, int] = {}
 
     def __iter__(self) -> Iterator[str]:
         return iter({**self.stored, **self.unsaved})
@@ -101,6 +102,12 @@ class Tables(Mapping[str, DataFrame]):
             raise KeyError(f"{name} is not a table of its own in this dataset's layout")
         return self.definition(name)
 
+    def highest_id(self, name: str) -> int:
+        """The largest serial id in a table, or 0; read once for this state."""
+        if name not in self._highest_ids:
+            self._highest_ids[name] = self[name].agg(F.max(TABLES[name].serial)).first()[0] or 0
+        return self._highest_ids[name]
+
     def children(self, parent: str) -> list[tuple[str, Field]]:
         """Every held table that refers to ``parent``, with the field by which it does."""
         return [

@@ -5,7 +5,8 @@ release operator state. The jobs keep their state in stored tables instead, whic
 storage and of which a micro-batch rewrites only the divisions it touches.
 
 A release notes the number of the micro-batch that made it. When Spark repeats that micro-batch
-after a stop it is skipped, so every row takes effect exactly once.
+after a stop it is skipped, so every row takes effect exactly once. The source's other tables are
+taken to stay as they are for as long as the store is in use.
 """
 
 from __future__ import annotations

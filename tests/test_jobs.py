@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from binledger import read_tables
+from binledger.catalog import all_jobs
 from binledger.plans import build, deletes, month_end, onboarding, pickups, registers, renumbering
 from binledger.quality import constraints
 from binledger.schema import BILLING_DAY, JOURNALS, NORMALISED
@@ -13,7 +14,7 @@ from binledger.sources.files import SharedPath
 from binledger.sources.store import Store
 from binledger.sources.tables import side_by_side
 from binledger.streaming.balances import stream_monthly_bills
-from tests.sites import bag, expected_by_sql, rows_of
+from tests.sites import EXPORTED, bag, expected_by_sql, rows_of
 
 
 def folders(spark, out, name):
@@ -66,6 +67,18 @@ def test_the_built_dataset_breaks_no_rule_and_keeps_what_it_refused(spark, awkwa
         assert built[row.table_name].count() + refused == raw[row.table_name].count()
 
 
+def test_a_full_run_reports_on_the_loaded_rows_only(spark, awkward, out, tmp_path):
+    summary = build.rebuild_and_report(spark, awkward, out).collect()
+    built, export = read_tables(spark, out), tmp_path / "export"
+    frames = {name: built[name] for name in EXPORTED} | {"companies": built.nested_companies}
+    for name, rows in frames.items():
+        rows.write.parquet(str(export / f"{name}.parquet"))
+    assert len(summary) == 11
+    for report, row_count, _ in summary:
+        expected = expected_by_sql(all_jobs()[report], export)
+        assert bag(built[report]) == expected and row_count == expected.total()
+
+
 def test_both_layouts_give_the_same_reports(spark, awkward, out):
     build.copy_dataset(spark, awkward, out)
     normalised = read_tables(spark, out)

@@ -1,6 +1,8 @@
 """Streams give the batch result however they are cut, shuffled, stopped and resumed."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -37,7 +39,9 @@ class Inbox:
 
     def deliver(self, rows):
         number = len(list(self._inbox.iterdir()))
-        write_rows(self._inbox / f"part-{number}.parquet", self._streamed, rows)
+        unfinished = self._inbox / "_unfinished"
+        write_rows(unfinished, self._streamed, rows)
+        unfinished.rename(self._inbox / f"part-{number}.parquet")
 
 
 def stopping(after_publishing: bool):
@@ -86,6 +90,21 @@ def test_shuffled_parts_and_stops_change_nothing(
         assert bag(current_pickups(spark, inbox.site, out)) == merged
 
 
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path, out):
+    inbox = Inbox(tmp_path, "pickup_feed", trash_cans=[(1,)])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_ingest_pickups, spark, inbox.site, out, Pace(every="1 second"))
+        for seq in (1, 2):
+            inbox.deliver([{"seq": seq, "op": "insert", "trash_can_id": 1}])
+            deadline = time.monotonic() + 120
+            while Store(spark, out).latest().number < seq and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert sorted(rows_of(running.result(), "seq")) == [(1,), (2,)]
+
+
 def test_a_stream_without_files_is_empty(spark, tmp_path, out):
     assert stream_workshop_volumes(spark, Inbox(tmp_path, "pickup_feed").site, out).isEmpty()
 

@@ -77,6 +77,7 @@ def test_an_insert_by_position_keeps_supplied_ids(tables, values, out):
         ("coming_out", "trash_can_id, is_paid", ["1, 1", "1, 2"], "is_paid:bad_bit"),
         ("coming_out", "trash_can_id, dump_date", ["1, '209-01-02'"], "dump_date:bad_date"),
         ("trash_cans", "category_id, workshop_id, value", ["1, 1, 1000.00"], "value:bad_amount"),
+        ("companies", "tax_id", ["8"], "unknown columns"),
         ("companies", "inn", ["-1"], "inn:negative"),
         ("companies", "inn", ["8", "NULL", "8"], "duplicate"),
         ("companies", "short_name", ["repeat('x', 129)"], "short_name:too_long"),
@@ -91,6 +92,12 @@ def test_one_bad_row_rejects_the_insert(tables, values, name, columns, rows, rea
         insert_rows(tables, name, values(f"seq, {columns}", *numbered), NOW)
 
 
+@pytest.mark.parametrize("rows", [["(1)", "(1)"], ["(0)"], ["(1)", "(NULL)"]])
+def test_rows_that_could_get_a_taken_id_are_rejected(tables, values, rows):
+    with pytest.raises(RuleViolation):
+        insert_rows(tables, "price_list", values("seq", *rows), NOW)
+
+
 def test_a_company_is_added_with_its_leader_and_lease_or_not_at_all(tables, values):
     rows = ["(1, 1, '')", "(2, 7, repeat('x', 256))", "(3, 7, '')", "(4, 7, '')", "(5, NULL, '')"]
     grown, statuses = add_companies(tables, values("seq, inn, num", *rows), NOW)
@@ -146,6 +153,7 @@ def test_a_link_is_updated_by_both_of_its_ids(tables, values):
 @pytest.mark.parametrize(
     ("name", "columns", "rows", "reason"),
     [
+        ("companies", "company_id, tax_id", ["(1, 7)"], "unknown columns"),
         ("companies", "company_id, inn", ["(1, 2)"], "duplicate"),
         ("companies", "company_id, inn", ["(1, 7)", "(1, 8)"], "duplicate"),
         ("trash_cans", "trash_can_id, workshop_id", ["(1, 9)"], "workshop_id:unknown"),
