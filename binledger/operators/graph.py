@@ -16,15 +16,17 @@ def connected_members(memberships: DataFrame) -> DataFrame:
     Takes distinct ``(member, group)`` rows, and returns ``(member, component)`` for every member
     that shares a group. ``component`` is one of the component's members.
 
-    A group becomes a star around its smallest member, never a clique. Each step then merges every
-    node into its neighbour of lowest hash, which shrinks even a long path by a constant factor.
+    A group becomes a star around its smallest member, never a clique. In each step every node then
+    chooses its neighbour of lowest hash and merges into that neighbour's choice, which shrinks even
+    a long path by a constant factor.
     """
     hubs = memberships.groupBy("group").agg(F.min("member").alias("hub"))
     stars = skew_join(memberships, hubs, "group")
     edges = stage(_simple_edges(stars, "member", "hub"))
     merges = []
     while not edges.isEmpty():
-        merge = stage(_merge_into_neighbours(edges, seed=len(merges)))
+        chosen = stage_if_large(_lowest_neighbours(edges, seed=len(merges)))
+        merge = stage(_relabel(chosen, "component", chosen))
         merges.append(merge)
         edges = stage(_simple_edges(_relabel(_relabel(edges, "a", merge), "b", merge), "a", "b"))
     labels = merges.pop() if merges else edges.toDF("member", "component")
@@ -73,7 +75,7 @@ def _simple_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 

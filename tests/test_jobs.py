@@ -14,6 +14,7 @@ from binledger.sources.files import SharedPath
 from binledger.sources.store import Store
 from binledger.sources.tables import side_by_side
 from binledger.streaming.balances import stream_monthly_bills
+from tests.ahead import run_ahead
 from tests.sites import EXPORTED, bag, expected_by_sql, rows_of
 
 
@@ -28,6 +29,22 @@ def written(spark, out):
     return {name: bag(tables[name].toArrow().to_pylist()) for name in own}
 
 
+@pytest.fixture(scope="module")
+def reruns(request, spark, awkward, tmp_path_factory):
+    """What a job has stored after one run, and after more from its input and from its output."""
+    stores = tmp_path_factory.mktemp("reruns")
+
+    def run(job):
+        out = str(stores / job.__name__)
+        job(spark, awkward, out)
+        once = written(spark, out)
+        job(spark, awkward, out)
+        job(spark, out, out)
+        return once, written(spark, out)
+
+    yield from run_ahead(request, test_running_again_changes_nothing, run)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -45,12 +62,9 @@ def written(spark, out):
         month_end.restate_bills,
     ],
 )
-def test_running_again_from_the_input_or_the_output_changes_nothing(spark, awkward, out, job):
-    job(spark, awkward, out)
-    once = written(spark, out)
-    job(spark, awkward, out)
-    job(spark, out, out)
-    assert once and written(spark, out) == once
+def test_running_again_changes_nothing(reruns, job):
+    once, thrice = reruns(job=job)
+    assert once and thrice == once
 
 
 def test_the_built_dataset_breaks_no_rule_and_keeps_what_it_refused(spark, awkward, out):

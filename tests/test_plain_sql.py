@@ -1,6 +1,5 @@
 """Every query that has a plain-SQL statement returns what that statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 import binledger
 from binledger.catalog import all_jobs
 from binledger.plain_sql import plain_sql
+from tests.ahead import run_ahead
 from tests.sites import bag, database, write_site
 
 QUERIES = {name: job for name, job in all_jobs().items() if plain_sql(job)}
@@ -39,10 +39,7 @@ def sites(data_dir, awkward, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, sites):
-    """The selected queries, started side by side: on data this small each one mostly waits.
-
-    The awkward site runs without broadcasts, so it takes the plans meant for large tables.
-    """
+    """The awkward site runs without broadcasts, so it takes the plans meant for large tables."""
 
     def run(name, site_name):
         session = spark.newSession()
@@ -50,11 +47,7 @@ def results(request, spark, sites):
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         return QUERIES[name](session, sites[site_name]).toArrow()
 
-    tests = [item for item in request.session.items if item.function is test_query_matches_its_sql]
-    cases = [(test.callspec.params["name"], test.callspec.params["site_name"]) for test in tests]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, test_query_matches_its_sql, run)
 
 
 def columns_of(table):
@@ -64,7 +57,7 @@ def columns_of(table):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("site_name", ["sample", "awkward", "empty"])
 def test_query_matches_its_sql(results, sites, name, site_name):
-    actual = results[name, site_name].result()
+    actual = results(name=name, site_name=site_name)
     expected = database(sites[site_name]).sql(plain_sql(QUERIES[name])).to_arrow_table()
     assert columns_of(actual) == columns_of(expected)
     assert bag(actual.to_pylist()) == bag(expected.to_pylist())

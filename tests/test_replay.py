@@ -1,17 +1,19 @@
 """The replay gives what applying one message at a time gives."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from binledger import read_tables
 from binledger.plans.build import build_site_dataset
-from binledger.replay import job
 from binledger.replay.job import replay_all_writes
 from binledger.schema import JOURNALS, NORMALISED
 from binledger.sources.store import Store
+from tests.ahead import run_ahead
+from tests.awkward import awkward_rows
 from tests.serial_replay import SerialReplay
-from tests.sites import bag, read_rows, rows_of
+from tests.sites import bag, read_rows, rows_of, write_site
 
 
 def in_sequence(*messages):
@@ -41,34 +43,11 @@ def assert_matches_serial_replay(spark, folder, built, out):
         assert bag(replayed[name].toArrow().to_pylist()) == bag(rows), name
 
 
-def test_sample_feeds_from_the_raw_export(spark, data_dir, tmp_path, out):
-    folder, built = data_dir / "sf0.001", str(tmp_path / "built")
-    build_site_dataset(spark, folder, built)
-    counts = replay_all_writes(spark, folder, out)
-    assert_matches_serial_replay(spark, folder, built, out)
-    sent = {(feed, row["seq"]) for feed in JOURNALS for row in read_rows(folder, feed)}
-    assert sum(row.messages for row in counts.collect()) == len(sent)
-
-
-def test_awkward_feeds_with_a_stop(spark_at_scale, awkward, tmp_path, out, monkeypatch):
-    def stop(draft, tables):
-        raise KeyboardInterrupt
-
-    spark, built = spark_at_scale, str(tmp_path / "built")
-    build_site_dataset(spark, awkward, built)
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(job, "replay_pickups", stop)
-        replay_all_writes(spark, built, out)
-    assert Store(spark, out).latest().number == 0
-
-    monkeypatch.setattr(job, "replay_registers", stop)
-    replay_all_writes(spark, built, out)
-    assert_matches_serial_replay(spark, awkward, built, out)
-
-
-def test_outcomes_that_depend_on_each_other(spark, site, tmp_path, out):
+def knotted_site(folder):
+    """Outcomes that hang on each other: a delete dooms an insert, and so a long chain of rekeys."""
     workshop_delete = {"target": "workshops", "op": "delete"}
-    folder = site(
+    return write_site(
+        folder,
         price_list=[(1, "Mixed", "10.00")],
         workshops=[(1,), (2,), (3,)],
         trash_cans=[(1, 1, "1.00", 1), (2, 1, "2.00", 2), (3, 1, "3.00", 1)],
@@ -87,11 +66,52 @@ def test_outcomes_that_depend_on_each_other(spark, site, tmp_path, out):
             container("delete", 1),
         ),
     )
-    built = str(tmp_path / "built")
-    build_site_dataset(spark, folder, built)
-    replay_all_writes(spark, built, out)
+
+
+def replay_with_a_stop(spark, folder, built, out):
+    """Fail in the last phase, on a pickup feed that is garbled for the test, and then resume."""
+    feed = Path(folder, "pickup_feed.parquet")
+    intact = feed.read_bytes()
+    feed.write_bytes(b"not a Parquet file")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        replay_all_writes(spark, built, out)
+    assert Store(spark, out).latest().number == 0
+    registers = Store(spark, f"{out}/replay-1").latest().tables["trash_cans"]
+    feed.write_bytes(intact)
+    counts = replay_all_writes(spark, built, out)
+    assert Store(spark, out).latest().tables["trash_cans"] == registers
+    return counts
+
+
+@pytest.fixture(scope="module")
+def replays(request, spark, spark_at_scale, data_dir, tmp_path_factory):
+    stores = tmp_path_factory.mktemp("replays")
+    folders = {
+        "sample": data_dir / "sf0.001",
+        "awkward": write_site(tmp_path_factory.mktemp("stopped"), **awkward_rows()),
+        "knotted": knotted_site(tmp_path_factory.mktemp("knotted")),
+    }
+
+    def run(case):
+        folder, built, out = folders[case], str(stores / f"{case}-built"), str(stores / case)
+        build_site_dataset(spark, folder, built)
+        if case == "awkward":
+            counts = replay_with_a_stop(spark_at_scale, folder, built, out)
+        else:
+            counts = replay_all_writes(spark, folder if case == "sample" else built, out)
+        return folder, built, out, counts
+
+    yield from run_ahead(request, test_replay_equals_one_message_at_a_time, run)
+
+
+@pytest.mark.parametrize("case", ["knotted", "sample", "awkward"])
+def test_replay_equals_one_message_at_a_time(spark, replays, case):
+    folder, built, out, counts = replays(case=case)
     assert_matches_serial_replay(spark, folder, built, out)
-    replayed = read_tables(spark, out)
-    assert rows_of(replayed["workshops"], "workshop_id") == [(1,)]
-    pickups = rows_of(replayed["coming_out"], "coming_out_id", "trash_can_id")
-    assert sorted(pickups) == [(1, 3), (2, 2)]
+    sent = {(feed, row["seq"]) for feed in JOURNALS for row in read_rows(folder, feed)}
+    assert sum(row.messages for row in counts.collect()) == len(sent)
+    if case == "knotted":
+        replayed = read_tables(spark, out)
+        assert rows_of(replayed["workshops"], "workshop_id") == [(1,)]
+        pickups = rows_of(replayed["coming_out"], "coming_out_id", "trash_can_id")
+        assert sorted(pickups) == [(1, 3), (2, 2)]
