@@ -1 +1 @@
-"""Column expressions for dates, money and names; all run inside the JVM."""
+"""Column expressions for dates, money, names and arrays; all run inside the JVM."""

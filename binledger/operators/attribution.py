@@ -85,7 +85,8 @@ def roll_up(totals: DataFrame, *by: str | Column) -> DataFrame:
 
 def per_link(tables: Tables, per_container: DataFrame) -> DataFrame:
     """Repeat each container's rows for every ``company_id`` linked to it, stored or not."""
-    return skew_join(links(tables, "trash_cans_companies"), per_container, "trash_can_id")
+    name = "trash_cans_companies"
+    return skew_join(links(tables, name), per_container, "trash_can_id", sampled=tables[name])
 
 
 def of_tenants(tables: Tables, per_company: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from binledger.sources.scratch import stage_if_large
 from binledger.sources.sizes import is_small, planning_sample, shuffle_partitions
 
 _FEWEST_HOT_SAMPLES = 20
@@ -20,19 +21,24 @@ _SLICES_PER_PARTITION = 4
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for ``rows`` in which a key may be very frequent.
 
     ``lookup`` has few rows per key and is no larger than the tables it is computed from.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Where ``rows`` are costly to
+    compute, ``sampled`` names cheaper ones in which the same keys are hot.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if is_small(rows):
         return rows.join(lookup, keys, how)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    slices = _slices_of_hot_keys(rows, keys)
+    slices = _slices_of_hot_keys(rows if sampled is None else sampled, keys)
     if slices is None:
         return rows.join(lookup, keys, how)
     rows, lookup = _salt(rows, lookup, slices, "_slice")
@@ -41,6 +47,7 @@ def skew_join(
 
 def bridge_join(rows: DataFrame, links: DataFrame, key: str) -> DataFrame:
     """An inner join in which a key may be very frequent on either side, or on both."""
+    links = links if is_small(rows) else stage_if_large(links)
     if is_small(rows) or is_small(links):
         return skew_join(rows, links, key)
     row_slices = _slices_of_hot_keys(rows, [key])
@@ -62,6 +69,7 @@ def _slices_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     many hot keys as partitions.
     """
     partitions = shuffle_partitions(rows)
+    # The cast makes the other side hash alike where it holds the key in a narrower type.
     digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     counts = planning_sample(rows.select(digest.alias("digest"))).rollup("digest").count()
     largest = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))

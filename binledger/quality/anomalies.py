@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from binledger.functions.arrays import median_of
 from binledger.functions.money import or_zero, total, total_or_zero
 from binledger.operators.attribution import (
     container_totals,
@@ -20,6 +21,9 @@ from binledger.operators.skew import skew_join
 from binledger.sources.scratch import stage
 from binledger.sources.tables import Source, Tables, read_tables
 
+# Wide enough for a median of distances from a median.
+_QUARTER_CENTS = "decimal(24,4)"
+
 
 def incomplete_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """The tenants that ``company_profiles`` leaves out, and what each of them lacks."""
@@ -194,15 +198,8 @@ def unusual_bills(
         .groupBy("id")
         .agg(F.collect_list(bill).alias("bills"))
         .where(F.size("bills") >= fewest_bills)
-        .withColumn("typical", _median(F.col("bills.bill")))
-        .withColumn("spread", _median(F.transform("bills.bill", distance)))
+        .withColumn("typical", median_of(F.col("bills.bill")).cast(_QUARTER_CENTS))
+        .withColumn("spread", median_of(F.transform("bills.bill", distance)).cast(_QUARTER_CENTS))
         .select("id", F.inline("bills"), "typical", "spread")
         .where(F.when(F.col("spread") > 0, distance(F.col("bill")) > spreads * F.col("spread")))
     )
-
-
-def _median(values: Column) -> Column:
-    """The exact median of a non-empty array of decimals; the built-in one goes through doubles."""
-    ascending, count = F.sort_array(values), F.size(values)
-    middle_two = ascending[F.shiftright(count - 1, 1)] + ascending[F.shiftright(count, 1)]
-    return (middle_two / 2).cast("decimal(24,4)")

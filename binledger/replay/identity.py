@@ -1,8 +1,8 @@
 """Which row holds which id at each moment.
 
-A *move* takes a row ``from_id`` ``to_id``: a rekey has both, a delete only the first, and an insert
-with a supplied id only the second. It succeeds if, at its turn, the first is held and the second is
-free.
+A *move* takes a row away from ``from_id`` and puts it at ``to_id``. A rekey has both ids, a delete
+only the first, and an insert with a supplied id only the second. A move succeeds if, at its turn,
+the first id is held and the second is free.
 """
 
 from __future__ import annotations

@@ -31,6 +31,9 @@ from binledger.sources.tables import Tables, side_by_side, union_all
 
 _ID, _CONTAINER = "coming_out_id", "trash_can_id"
 
+# The tables that the replay of the registers leaves for this phase alone.
+_HISTORY = ("container_tenures", "container_versions", "container_fates", "price_versions")
+
 
 def replay_pickups(draft: Draft, tables: Tables) -> None:
     """Write the final log and its journal, from a state that ``replay_registers`` has left."""
@@ -55,6 +58,8 @@ def replay_pickups(draft: Draft, tables: Tables) -> None:
     side_by_side(
         [partial(draft.replace, "coming_out", log), partial(record, draft, "pickup_feed", journal)]
     )
+    for name in _HISTORY:
+        del draft.tables[name]
 
 
 def _on_rows(judged: DataFrame) -> DataFrame:
@@ -92,5 +97,6 @@ def _price_at_turn(tables: Tables, pickups: DataFrame) -> DataFrame:
 def _follow_containers(tables: Tables, log: DataFrame) -> DataFrame:
     """Drop the pickups of deleted containers and give the others the final id, in one join."""
     fates = tables["container_fates"].withColumnRenamed("row", _CONTAINER)
-    kept = skew_join(log, fates, _CONTAINER, "left").where(F.isnull("deleted_at"))
+    followed = skew_join(log, fates, _CONTAINER, "left", sampled=tables["coming_out"])
+    kept = followed.where(F.isnull("deleted_at"))
     return kept.withColumn(_CONTAINER, F.coalesce("final_id", _CONTAINER)).select(PICKUPS.columns)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binledger.functions.arrays import median_of
 from binledger.functions.dates import AsOf, as_day
 from binledger.functions.money import charge
 from binledger.operators.ordered import OrderedScan, as_of_join, latest_of, total_of
@@ -21,22 +22,23 @@ def container_service_gaps(
 ) -> DataFrame:
     """How regularly each container was emptied up to ``as_of``, and how long it has stood idle.
 
-    Pickups are reduced to distinct days first, so even the busiest container's window is short.
+    Each scan task reduces a container to its set of days, which the calendar keeps short.
     """
     tables = read_tables(spark, source)
     past = tables["coming_out"].where(F.col("dump_date") <= as_day(as_of))
-    day_before = F.lag("dump_date").over(Window.partitionBy("trash_can_id").orderBy("dump_date"))
+    intervals = F.size("days") - 1
+    later, earlier = F.slice("days", 2, intervals), F.slice("days", 1, intervals)
     service = (
-        past.select("trash_can_id", "dump_date")
-        .distinct()
-        .withColumn("gap", F.datediff("dump_date", day_before))
-        .groupBy("trash_can_id")
-        .agg(
-            F.count("*").alias("service_days"),
-            F.max("dump_date").alias("last_date"),
-            F.datediff(as_day(as_of), F.max("dump_date")).alias("idle_days"),
-            F.median("gap").alias("median_gap"),
-            F.max("gap").alias("longest_gap"),
+        past.groupBy("trash_can_id")
+        .agg(F.sort_array(F.collect_set("dump_date")).alias("days"))
+        .withColumn("gaps", F.zip_with(later, earlier, lambda end, start: F.datediff(end, start)))
+        .select(
+            "trash_can_id",
+            F.size("days").cast("bigint").alias("service_days"),
+            F.array_max("days").alias("last_date"),
+            F.datediff(as_day(as_of), F.array_max("days")).alias("idle_days"),
+            median_of(F.col("gaps")).alias("median_gap"),
+            F.array_max("gaps").alias("longest_gap"),
         )
     )
     every_container = tables["trash_cans"].select("trash_can_id")

@@ -211,8 +211,33 @@ def test_shared_usage_follows_own_containers_then_peers_then_the_site(spark, sit
     ]
 
 
-def test_shares_of_every_shared_container_add_up_to_one(spark, awkward):
-    sizes = Counter(container for _, container in linked(awkward, "trash_can"))
-    expected = [(container, users, 1.0) for container, users in sizes.items() if users > 1]
-    shares = estimate_shared_usage(spark, awkward).where("share >= 0")
-    assert bag(shares.groupBy("trash_can_id", "users").sum("share")) == bag(expected)
+def usage_levels(folder, users):
+    """Each tenant's expected yearly volume per container, one tenant at a time."""
+    yearly = Counter()
+    for pickup in emptied(folder):
+        if pickup["dump_date"] and date(2024, 5, 1) <= pickup["dump_date"] <= date(2025, 4, 30):
+            yearly[pickup["trash_can_id"]] += float(pickup["value"] or 0)
+    own = grouped((ids[0], max(yearly[c], 0)) for c, ids in users.items() if len(ids) == 1)
+    site_average = np.mean([volume for volumes in own.values() for volume in volumes])
+    links = [row for row in read_rows(folder, "company_links") if row["link_type"] == "waste"]
+    declared = {(r["company_id"], r["waste_id"]) for r in links if r["waste_id"] is not None}
+    per_type = grouped((waste_id, np.mean(own[id_])) for id_, waste_id in declared if id_ in own)
+    peers = grouped((id_, np.mean(per_type[w])) for id_, w in declared if w in per_type)
+    return {
+        id_: np.mean([*own.get(id_, []), np.mean(peers.get(id_, site_average))])
+        for id_ in ids_of(folder, "companies")
+    }
+
+
+def test_shared_usage_matches_brute_force(spark_at_scale, awkward):
+    users = grouped((container, id_) for id_, container in linked(awkward, "trash_can"))
+    levels = usage_levels(awkward, users)
+    expected = {
+        (container, id_): levels[id_] / sum(levels[other] for other in ids)
+        for container, ids in users.items()
+        for id_ in ids
+        if len(ids) > 1
+    }
+    shares = estimate_shared_usage(spark_at_scale, awkward).collect()
+    assert len(shares) == len(expected)
+    assert {(row.trash_can_id, row.id): row.share for row in shares} == pytest.approx(expected)

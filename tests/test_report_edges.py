@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from binledger import read_tables
 from binledger.plans.views import register_views
 from binledger.reports import billing, debt, volumes
-from tests.sites import rows_of
+from tests.sites import bag, rows_of
 
 
 @pytest.fixture
@@ -118,6 +118,14 @@ def test_a_shared_container_is_billed_in_full_or_split_to_the_cent(spark, site):
     ]
 
 
+def test_the_debt_and_bill_reports_agree_with_each_other(spark, awkward):
+    listed = debt.unpaid_bills(spark, awkward).groupBy("id", "short_name").sum("bill")
+    assert bag(listed) == bag(debt.company_debt(spark, awkward))
+    april = billing.billing_reconciliation(spark, awkward).where("month = '2025-04-01'").first()
+    split = billing.split_shared_bills(spark, awkward).groupBy().sum("full_bill", "split_bill")
+    assert tuple(split.first()) == (april.billed, april.logged - april.unbilled)
+
+
 def test_views_can_follow_the_clock_and_be_replaced(spark, billed):
     today = spark.sql("SELECT current_date()").first()[0]
     tables = read_tables(spark, billed(("Now", today, "1.00"), ("Then", "2001-01-01", "1.00")))
