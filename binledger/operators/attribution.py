@@ -13,11 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from binledger.functions.money import TOTAL, total
+from binledger.functions.money import TOTAL
 from binledger.operators.skew import skew_join
 from binledger.schema import RECYCLABLE_CATEGORIES, TABLES
 from binledger.sources.tables import Tables
 
+_PICKUP_MEASURES = (
+    "count(*) AS pickups",
+    "count_if(total_amount IS NULL) AS unpriced",
+    "count_if(NOT is_paid) AS unpaid_pickups",
+    "sum(total_amount) AS amount",
+    "sum(total_amount) FILTER (WHERE NOT is_paid) AS debt",
+    "min(dump_date) AS first_date",
+    "max(dump_date) AS last_date",
+)
+_COMBINED_MEASURES = (
+    *(f"sum({name}) AS {name}" for name in ("pickups", "unpriced", "unpaid_pickups")),
+    *(f"cast(sum({name}) AS {TOTAL}) AS {name}" for name in ("amount", "debt", "volume")),
+    "min(first_date) AS first_date",
+    "max(last_date) AS last_date",
+)
+
 
 def is_unpaid() -> Column:
     """Filter for pickups known to be unpaid; an unknown flag does not pass."""
@@ -53,15 +69,7 @@ def container_users(tables: Tables) -> DataFrame:
 
 def pickup_totals(pickups: DataFrame, *by: str) -> DataFrame:
     """Counts, amounts and date range of ``pickups`` per container id and ``by``."""
-    return pickups.groupBy("trash_can_id", *by).agg(
-        F.count("*").alias("pickups"),
-        F.count_if(F.isnull("total_amount")).alias("unpriced"),
-        F.count_if(is_unpaid()).alias("unpaid_pickups"),
-        total("total_amount").alias("amount"),
-        total("total_amount", is_unpaid()).alias("debt"),
-        F.min("dump_date").alias("first_date"),
-        F.max("dump_date").alias("last_date"),
-    )
+    return pickups.groupBy("trash_can_id", *by).agg(*map(F.expr, _PICKUP_MEASURES))
 
 
 def container_totals(tables: Tables, pickups: DataFrame, *by: str) -> DataFrame:
@@ -75,12 +83,7 @@ def container_totals(tables: Tables, pickups: DataFrame, *by: str) -> DataFrame:
 
 def roll_up(totals: DataFrame, *by: str | Column) -> DataFrame:
     """Combine container totals into coarser groups."""
-    return totals.groupBy(*by).agg(
-        *(F.sum(name).alias(name) for name in ("pickups", "unpriced", "unpaid_pickups")),
-        *(total(name).alias(name) for name in ("amount", "debt", "volume")),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-    )
+    return totals.groupBy(*by).agg(*map(F.expr, _COMBINED_MEASURES))
 
 
 def per_link(tables: Tables, per_container: DataFrame) -> DataFrame:

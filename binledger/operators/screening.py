@@ -73,6 +73,11 @@ def row_key(table: Table) -> Column:
     return F.col(table.key[0]) if len(table.key) == 1 else F.struct(*table.key)
 
 
+def row_identity(table: Table) -> list[Column]:
+    """``table_name`` and ``row_id``, by which a finding points to its row."""
+    return [F.lit(table.name).alias("table_name"), F.col(table.columns[0]).alias("row_id")]
+
+
 def comparable(field: Field) -> Column:
     """The value by which a unique field collides: text ignores case and accents."""
     return folded(field.name) if field.type == "string" else F.col(field.name)

@@ -100,10 +100,7 @@ def standard_reports(tables: Tables, as_of: date) -> dict[str, DataFrame]:
 
 
 def copy_dataset(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
-    """Publish the thirteen tables as they are, unjudged, and return their sizes.
-
-    Run on a store itself, this compacts the many folders that appends leave behind.
-    """
+    """Publish the thirteen tables as they are, unjudged, and return their sizes."""
     tables = read_tables(spark, source)
     with next_state(tables, out_dir) as draft:
         side_by_side(

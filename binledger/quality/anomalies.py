@@ -9,6 +9,8 @@ from binledger.functions.arrays import median_of
 from binledger.functions.money import or_zero, total, total_or_zero
 from binledger.operators.attribution import (
     container_totals,
+    container_users,
+    containers,
     is_unpaid,
     links,
     monthly_tenant_totals,
@@ -17,9 +19,15 @@ from binledger.operators.attribution import (
     pickup_totals,
 )
 from binledger.operators.ordered import largest_of, preceding
+from binledger.operators.screening import Fault, list_faults, row_identity
 from binledger.operators.skew import skew_join
-from binledger.sources.scratch import stage
-from binledger.sources.tables import Source, Tables, read_tables
+from binledger.schema import TABLES
+from binledger.sources.scratch import stage, stage_if_large
+from binledger.sources.tables import Source, Tables, read_tables, union_all
+
+# The form of a code in the waste catalogue, and the hazard classes from worst to mildest.
+_WASTE_CODE = r"\A[0-9] [0-9]{2} [0-9]{3} [0-9]{2} [0-9]{2} [0-9]\z"
+_HAZARD_CLASSES = (1, 5)
 
 # Wide enough for a median of distances from a median.
 _QUARTER_CENTS = "decimal(24,4)"
@@ -42,6 +50,58 @@ def incomplete_profiles(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def implausible_values(spark: SparkSession, source: Source) -> DataFrame:
+    """One row for each register value that fits its declared type, but cannot be right.
+
+    That is an update dated before the row was created, a container without a positive volume, a
+    malformed waste code, and a hazard class that is out of range or not the code's last digit.
+    """
+    tables = read_tables(spark, source)
+    well_formed = F.col("fkko_num").rlike(_WASTE_CODE)
+    coded_class = F.when(well_formed, F.substring("fkko_num", -1, 1).try_cast("int"))
+    stale = Fault("updated_at", "before_creation", F.col("updated_at") < F.col("created_at"))
+    faults = {
+        "companies": [stale],
+        "leaders_of_companies": [stale],
+        "lease_contract": [stale],
+        "trash_cans": [stale, Fault("value", "not_positive", F.col("value") <= 0)],
+        "type_of_waste": [
+            Fault("fkko_num", "malformed", ~well_formed),
+            Fault("hazard_class", "out_of_range", ~F.col("hazard_class").between(*_HAZARD_CLASSES)),
+            Fault("hazard_class", "contradicts_code", F.col("hazard_class") != coded_class),
+        ],
+    }
+    return union_all(
+        list_faults(tables[name], found, *row_identity(TABLES[name]))
+        for name, found in faults.items()
+    )
+
+
+def unbilled_containers(spark: SparkSession, source: Source) -> DataFrame:
+    """The containers that are emptied but serve no existing tenant, so that nobody pays for them.
+
+    ``likely_tenant`` is the one that uses the most containers at the same workshop, if any does;
+    a tie goes to the smallest id.
+    """
+    tables = read_tables(spark, source)
+    users = stage_if_large(container_users(tables))
+    likeliest = F.min(F.struct(-F.col("count"), "company_id"))["company_id"]
+    neighbours = (
+        skew_join(users, containers(tables), "trash_can_id")
+        .groupBy("workshop_id", "company_id")
+        .count()
+        .groupBy("workshop_id")
+        .agg(likeliest.alias("likely_tenant"))
+    )
+    served = users.select("trash_can_id").distinct()
+    unbilled = container_totals(tables, tables.pickups).join(served, "trash_can_id", "left_anti")
+    unbilled = unbilled.select(
+        "trash_can_id", "workshop_id", "pickups", or_zero("amount").alias("amount"), "last_date"
+    )
+    named = skew_join(stage_if_large(unbilled), neighbours, "workshop_id", "left")
+    return named.select(*unbilled.columns, "likely_tenant")
+
+
 def double_entered_pickups(spark: SparkSession, source: Source) -> DataFrame:
     """Containers charged more than once on one day, with the money in all but the first entry."""
     log = read_tables(spark, source)["coming_out"]

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binledger.operators.pickup_feed import is_op, message_faults
-from binledger.operators.screening import comparable, list_faults, parent_id, value_faults
+from binledger.operators.screening import (
+    comparable,
+    list_faults,
+    parent_id,
+    row_identity,
+    value_faults,
+)
 from binledger.operators.skew import skew_join
 from binledger.schema import COMPANY_LINKS, COMPANY_REQUESTS, NORMALISED, Table
 from binledger.sources.feeds import pending
@@ -20,7 +26,7 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     for table in _held(tables):
         rows = tables[table.name]
         missing = [fault for fault in value_faults(table, rows) if fault.rule == "missing"]
-        findings.append(list_faults(rows, missing, *_identity(table), _linked_id(table)))
+        findings.append(list_faults(rows, missing, *row_identity(table), _linked_id(table)))
     return union_all(findings).select("table_name", "column_name", "row_id", "linked_id")
 
 
@@ -35,7 +41,7 @@ def check_domains(spark: SparkSession, source: Source) -> DataFrame:
         rows = tables[table.name]
         skipped = "too_long" if table is COMPANY_REQUESTS else "missing"
         if faults := [fault for fault in value_faults(table, rows) if fault.rule != skipped]:
-            findings.append(list_faults(rows, faults, *_identity(table)))
+            findings.append(list_faults(rows, faults, *row_identity(table)))
     return union_all(findings)
 
 
@@ -66,7 +72,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     for table in _held(tables):
         for field in table.foreign_keys:
             named = tables[table.name].select(
-                *_identity(table), _linked_id(table), parent_id(field).alias("missing_id")
+                *row_identity(table), _linked_id(table), parent_id(field).alias("missing_id")
             ).dropna(subset="missing_id")
             stored = tables[field.parent].select(F.col(field.name).alias("missing_id"))
             orphans = skew_join(named, stored, "missing_id", "left_anti")
@@ -100,10 +106,6 @@ def _held(tables: Tables, *extra: Table) -> list[Table]:
     return [tables.definition(table.name) for table in checked if table.name in tables]
 
 
-def _identity(table: Table) -> list[Column]:
-    return [F.lit(table.name).alias("table_name"), F.col(table.columns[0]).alias("row_id")]
-
-
 def _linked_id(table: Table) -> Column:
     """For a link, the id at the end opposite its company."""
     far_ends = [] if table.serial else map(parent_id, table.foreign_keys[1:])

@@ -93,21 +93,25 @@ def bill_change(
     """The month's bill minus the previous month's, per tenant name; a missing side is 0.
 
     The previous side covers that calendar month of *every* year, unless ``strict_year`` is set.
-    Unnamed tenants cannot be matched across months, so they get one row for each side.
+    Unnamed tenants cannot be matched across months, so they get a row for each distinct side.
     """
     tables = read_tables(spark, source)
     either_month = in_month(as_of) | in_month(as_of, months_back=1, any_year=not strict_year)
     pickups = tables.pickups.where(either_month).withColumn("is_current", in_month(as_of))
     current = F.col("is_current")
-    difference = total_or_zero("amount", current) - total_or_zero("amount", ~current)
-    return (
+    names = (
         tenant_totals(tables, pickups, "is_current")
-        .groupBy(folded("short_name"), F.when(F.isnull("short_name"), current))
-        .agg(F.min("short_name").alias("name"), difference.alias("difference"))
-        .select("name", "difference")
-        .distinct()
-        .orderBy(F.desc("difference"), "name")
+        .groupBy(folded("short_name"))
+        .agg(
+            F.min("short_name").alias("name"),
+            total(or_zero("amount"), current).alias("added"),
+            total(-or_zero("amount"), ~current).alias("deducted"),
+        )
     )
+    netted = F.array(or_zero("added") + or_zero("deducted"))
+    apart = F.array_distinct(F.array_compact(F.array("added", "deducted")))
+    difference = F.explode(F.when(F.isnull("name"), apart).otherwise(netted)).alias("difference")
+    return names.select("name", difference).orderBy(F.desc("difference"), "name")
 
 
 def bill_change_strict(spark: SparkSession, source: Source, as_of: AsOf = BILLING_DAY) -> DataFrame:

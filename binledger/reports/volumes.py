@@ -13,6 +13,8 @@ from binledger.operators.attribution import (
     containers,
     is_recyclable,
     links,
+    of_tenants,
+    per_link,
     roll_up,
     tenant_totals,
 )
@@ -123,6 +125,24 @@ def volume_change(spark: SparkSession, source: Source, as_of: AsOf = BILLING_DAY
     )
 
 
+def tenant_recycling_rates(
+    spark: SparkSession, source: Source, categories: tuple[int, int] = RECYCLABLE_CATEGORIES
+) -> DataFrame:
+    """How much of each tenant's waste was recyclable, month by month; no volume, no rate."""
+    tables = read_tables(spark, source)
+    emptied = container_totals(tables, tables.pickups.where(F.isnotnull("dump_date")), "month")
+    volumes = (
+        per_link(tables, emptied)
+        .groupBy("company_id", "month")
+        .agg(
+            total_or_zero("volume").alias("volume"),
+            total_or_zero("volume", is_recyclable(categories)).alias("recyclable_volume"),
+        )
+    )
+    rate = ratio(F.col("recyclable_volume"), F.col("volume"))
+    return of_tenants(tables, volumes).drop("short_name").withColumn("recycling_rate", rate)
+
+
 def volume_cost_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Volume and cost by month, category and workshop, with subtotals and a grand total.
 

@@ -41,6 +41,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def last_match(self, pattern: str) -> SharedPath | None:
+        """The entry of this folder whose name sorts last among those that match a glob pattern."""
+        matches = self._fs.globStatus(self._hadoop_path(self._path, pattern))
+        return self / matches[-1].getPath().getName() if matches else None
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[SharedPath]:
         """Make a folder with a fresh name inside this one, and remove that folder afterwards."""

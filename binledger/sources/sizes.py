@@ -22,7 +22,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.numShufflePartitions()
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def planning_sample(rows: DataFrame) -> DataFrame:

@@ -61,6 +61,11 @@ class StoredTable(NamedTuple):
     folders: Sequence[str]
     division: Division | None = None
 
+    @property
+    def is_scattered(self) -> bool:
+        """Whether the table, or any one of its divisions, lies in more than one folder."""
+        return len(set(map(_last_name, self.folders))) < len(self.folders)
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.folders and self.division is None:
             return spark.read.schema(self.ddl).parquet(*self.folders)
@@ -206,10 +211,10 @@ class Store:
 
     def latest(self) -> Release:
         """The release in force; an empty one numbered 0 if nothing has been published."""
-        published = [name for name in (self.root / RELEASES).names() if name.endswith(".json")]
-        if not published:
+        newest = (self.root / RELEASES).last_match("*.json")
+        if newest is None:
             return Release(self, 0, {}, {})
-        listing = json.loads((self.root / f"{RELEASES}/{published[-1]}").read_text())
+        listing = json.loads(newest.read_text())
         tables = {name: self._from_entry(entry) for name, entry in listing["tables"].items()}
         return Release(self, listing["number"], tables, listing["notes"])
 

@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
-from binledger import read_tables
+from binledger import Tables, read_tables
 from binledger.catalog import all_jobs
 from binledger.plans import build, deletes, month_end, onboarding, pickups, registers, renumbering
 from binledger.quality import constraints
-from binledger.schema import BILLING_DAY, JOURNALS, NORMALISED
+from binledger.schema import BILLING_DAY, JOURNALS, NORMALISED, TABLES
 from binledger.sources.feeds import refused_messages
 from binledger.sources.files import SharedPath
 from binledger.sources.store import Store
@@ -104,6 +104,15 @@ def test_both_layouts_give_the_same_reports(spark, awkward, out):
     )
 
 
+def test_a_job_takes_tables_that_the_caller_has_put_together(spark, awkward, out):
+    exported = read_tables(spark, awkward)
+    needed = ("coming_out", "pickup_feed", "trash_cans", "price_list")
+    frames = {n: spark.createDataFrame(exported[n].toArrow(), TABLES[n].ddl) for n in needed}
+    merged = pickups.merge_pickup_feed(spark, Tables(spark, frames), out)
+    assert bag(merged) == expected_by_sql(pickups.merge_pickup_feed, awkward)
+    assert set(needed) < set(read_tables(spark, out))
+
+
 def test_a_merge_keeps_each_skipped_message_with_its_reason(spark, site, out):
     folder = site(
         trash_cans=[(1,)],

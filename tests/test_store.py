@@ -51,6 +51,13 @@ def test_a_reader_keeps_the_release_that_it_opened(store, bills):
     assert opened.count() == 3 and stored(store) == []
 
 
+def test_the_newest_of_many_releases_is_in_force(store):
+    for step in range(12):
+        with store.publish() as draft:
+            draft.notes["step"] = step
+    assert (store.latest().number, store.latest().notes) == (13, {"step": 11})
+
+
 def test_the_second_of_two_writers_is_refused(store, bills):
     with pytest.raises(FileExistsError), store.publish() as slow:
         slow.replace("bills", bills((8, APRIL, 80)))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from binledger import read_tables
+from binledger.plans.maintenance import compact_store
 from binledger.plans.pickups import merge_pickup_feed
 from binledger.sources.feeds import refused_messages
 from binledger.sources.files import SharedPath
@@ -105,6 +106,19 @@ def test_a_running_stream_takes_up_files_as_they_arrive(spark, tmp_path, out):
         assert sorted(rows_of(running.result(), "seq")) == [(1,), (2,)]
 
 
+def test_a_stream_goes_on_after_its_store_is_compacted(spark, tmp_path, out):
+    inbox = Inbox(tmp_path, "pickup_feed", trash_cans=[(1,)])
+    messages = [{"seq": seq, "op": "insert", "trash_can_id": 1} for seq in (1, 2, 3)]
+    inbox.deliver(messages[:1])
+    inbox.deliver(messages[1:2])
+    stream_ingest_pickups(spark, inbox.site, out, ONE_FILE)
+    compact_store(spark, out)
+    assert all(len(table.folders) == 1 for table in Store(spark, out).latest().tables.values())
+    inbox.deliver(messages)
+    ingested = stream_ingest_pickups(spark, inbox.site, out)
+    assert sorted(rows_of(ingested, "seq")) == [(1,), (2,), (3,)]
+
+
 def test_a_stream_without_files_is_empty(spark, tmp_path, out):
     assert stream_workshop_volumes(spark, Inbox(tmp_path, "pickup_feed").site, out).isEmpty()
 
