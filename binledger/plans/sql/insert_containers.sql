@@ -27,7 +27,7 @@ numbered AS (
     SELECT * REPLACE (coalesce(
         trash_can_id,
         (SELECT coalesce(max(trash_can_id), 0) FROM taken)
-            + count(*) FILTER (trash_can_id IS NULL) OVER (ORDER BY seq)
+            + count(if(trash_can_id IS NULL, 1, NULL)) OVER (ORDER BY seq)
     ) AS trash_can_id)
     FROM kept
 )

@@ -6,7 +6,7 @@ WITH compared AS (
     WHERE trash_can_id IS NOT NULL AND dump_date IS NOT NULL AND total_amount IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (starts)
+    SELECT *, count(nullif(starts, false))
                   OVER (PARTITION BY trash_can_id ORDER BY dump_date, coming_out_id) AS period_no
     FROM compared
 )

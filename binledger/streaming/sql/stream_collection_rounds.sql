@@ -8,7 +8,8 @@ WITH reported AS (
 ),
 visits AS (
     SELECT *,
-           count(*) FILTER (after_pause) OVER (PARTITION BY workshop_id ORDER BY sent_at) AS visit
+           count(nullif(after_pause, false))
+               OVER (PARTITION BY workshop_id ORDER BY sent_at) AS visit
     FROM reported
 )
 SELECT workshop_id, min(sent_at) AS first_at, max(sent_at) AS last_at, count(*) AS pickups,
