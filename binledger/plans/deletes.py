@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from binledger.operators import cascades
 from binledger.operators.screening import accepted, refuse_not_found, refuse_taken
-from binledger.schema import NORMALISED, TABLES
+from binledger.schema import DELETE_BLOCKERS, NORMALISED, TABLES
 from binledger.sources.feeds import named_id, record, register_changes
 from binledger.sources.scratch import stage
 from binledger.sources.tables import (
@@ -48,7 +48,7 @@ def delete_blockers(spark: SparkSession, source: Source, out_dir: str | None = N
     """Delete the workshops, waste types and categories that nothing refers to.
 
     Returns each requested row as ``deleted``, ``blocked`` or ``not_found``. The rows that block a
-    delete are published as ``delete_blockers``.
+    delete are added to the table ``delete_blockers``.
     """
     tables = read_tables(spark, source)
     judged = stage(_judge_deletes(tables, RESTRICTED).withColumn("row_id", named_id(RESTRICTED)))
@@ -58,7 +58,7 @@ def delete_blockers(spark: SparkSession, source: Source, out_dir: str | None = N
     )
     row = ["target", "row_id"]
     with next_state(tables, out_dir) as draft:
-        blockers = draft.replace("delete_blockers", blockers)
+        blockers = draft.append(DELETE_BLOCKERS, blockers)
         in_use = blockers.select(row).distinct().select(F.struct(row))
         judged = refuse_taken(judged, F.struct(row), in_use, "blocked")
         journal = record(draft, "master_changes", judged)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from binledger.operators.cascades import judge_rekeys, with_new_ids
 from binledger.operators.screening import accepted, parent_id
 from binledger.operators.skew import skew_join
-from binledger.schema import TABLES
+from binledger.schema import MERGED_COMPANIES, TABLES
 from binledger.sources.feeds import record, register_changes
 from binledger.sources.store import Draft
 from binledger.sources.tables import (
@@ -95,7 +95,7 @@ def merge_duplicate_companies(
     members = skew_join(holders, tax_ids.where("holders > 1").drop("holders"), "inn")
     with next_state(tables, out_dir) as draft:
         folded_in = members.where(F.col("company_id") != F.col("survivor"))
-        folded_in = draft.replace("merged_companies", folded_in)
+        folded_in = draft.append(MERGED_COMPANIES, folded_in)
         flat = tables.unnested()
         merged = {name: _fold(flat, name, folded_in) for name, _ in flat.children("companies")}
         merged["companies"] = flat["companies"].join(folded_in, "company_id", "left_anti")
@@ -126,7 +126,7 @@ def _fold(tables: Tables, name: str, folded_in: DataFrame) -> DataFrame:
 
 
 def _describe_survivors(merged: Tables, folded_in: DataFrame) -> DataFrame:
-    survivors = folded_in.groupBy("inn", F.col("survivor").alias("id")).agg(
+    survivors = folded_in.groupBy("inn", "survivor").agg(
         F.sort_array(F.collect_list("company_id")).alias("merged_ids")
     )
     all_links = union_all(
@@ -142,7 +142,7 @@ def _describe_survivors(merged: Tables, folded_in: DataFrame) -> DataFrame:
         F.col("lease.num").alias("contract"),
     )
     return (
-        survivors.withColumnRenamed("id", "company_id")
+        survivors.withColumnRenamed("survivor", "company_id")
         .join(people, "company_id")
         .join(counts, "company_id", "left")
         .select("inn", "company_id", "merged_ids", "leader", "contract", *_LINK_COUNTS)

@@ -272,6 +272,10 @@ JOURNALS = {
 # Where a build keeps the rows that it refuses.
 REFUSED = {table.name: f"refused_{table.name}" for table in NORMALISED}
 
+# Records that jobs add to over time: where merged company ids went, and what blocked a delete.
+MERGED_COMPANIES = "merged_companies"
+DELETE_BLOCKERS = "delete_blockers"
+
 # Where the export layout keeps five of the normalised tables.
 NESTED_AS = {LEADERS.name: "leader", LEASES.name: "lease"}
 LINK_TYPES = {
@@ -281,3 +285,6 @@ LINK_TYPES = {
 }
 
 TABLES = {table.name: table for table in (*NORMALISED, COMPANY_LINKS, *FEEDS, *JOURNALS.values())}
+
+# Everything that belongs to a state of the dataset, as opposed to results computed from one.
+STATE = {*TABLES, *REFUSED.values(), MERGED_COMPANIES, DELETE_BLOCKERS}

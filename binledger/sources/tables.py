@@ -174,8 +174,7 @@ def next_state(tables: Tables, out_dir: str | None) -> Iterator[Draft]:
     Results that earlier jobs left in ``out_dir``, such as statements, stay part of it.
     """
     with Store(tables.spark, out_dir).publish() as draft:
-        dataset = {*TABLES, *schema.REFUSED.values()}
-        results = {name: table for name, table in draft.tables.items() if name not in dataset}
+        results = {name: table for name, table in draft.tables.items() if name not in schema.STATE}
         draft.tables = {**tables.stored, **results}
         save(draft, tables.unsaved)
         yield draft
