@@ -16,13 +16,19 @@ def connected_members(memberships: DataFrame) -> DataFrame:
     Takes distinct ``(member, group)`` rows, and returns ``(member, component)`` for every member
     that shares a group. ``component`` is one of the component's members.
 
-    A group becomes a star around its smallest member, never a clique. In each step every node then
-    chooses its neighbour of lowest hash and merges into that neighbour's choice, which shrinks even
-    a long path by a constant factor.
+    A group becomes a star around its smallest member, never a clique.
     """
     hubs = memberships.groupBy("group").agg(F.min("member").alias("hub"))
-    stars = skew_join(memberships, hubs, "group")
-    edges = stage(_simple_edges(stars, "member", "hub"))
+    return connected_nodes(skew_join(memberships, hubs, "group").select("member", "hub"))
+
+
+def connected_nodes(links: DataFrame) -> DataFrame:
+    """``(member, component)`` for every node that a row of two nodes links to another.
+
+    In each step every node chooses its neighbour of lowest hash and merges into that neighbour's
+    choice, which shrinks even a long path by a constant factor.
+    """
+    edges = stage(_simple_edges(links, *links.columns))
     merges = []
     while not edges.isEmpty():
         chosen = stage_if_large(_lowest_neighbours(edges, seed=len(merges)))

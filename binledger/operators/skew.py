@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,28 +22,39 @@ _FEWEST_HOT_SAMPLES = 20
 _SLICES_PER_PARTITION = 4
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """Equal for the same keys of the same table, which is then searched for hot ones only once."""
+
+    semantics: int
+    partitions: int
+    digests: DataFrame = field(compare=False)
+
+
 def skew_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: str | Sequence[str],
     how: str = "inner",
     sampled: DataFrame | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for ``rows`` in which a key may be very frequent.
 
     ``lookup`` has few rows per key and is no larger than the tables it is computed from.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Where ``rows`` are costly to
-    compute, ``sampled`` names cheaper ones in which the same keys are hot.
+    compute, ``sampled`` names cheaper ones in which the same keys are hot. Name a unique column as
+    ``row_id``, and filters on the result reach the scan of ``rows`` even through a salted join.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if is_small(rows):
-        return rows.join(lookup, keys, how)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if is_small(rows):
+        return rows.join(lookup, keys, how)
     slices = _slices_of_hot_keys(rows if sampled is None else sampled, keys)
     if slices is None:
         return rows.join(lookup, keys, how)
-    rows, lookup = _salt(rows, lookup, slices, "_slice")
+    rows, lookup = _salt(rows, lookup, slices, "_slice", row_id)
     return rows.join(lookup, [*keys, "_slice"], how).drop("_slice")
 
 
@@ -68,32 +81,39 @@ def _slices_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     A key is hot if it would fill half a shuffle partition alone, so there are at most twice as
     many hot keys as partitions.
     """
-    partitions = shuffle_partitions(rows)
     # The cast makes the other side hash alike where it holds the key in a narrower type.
-    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    counts = planning_sample(rows.select(digest.alias("digest"))).rollup("digest").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
-    sampled = largest.pop(None, 0)
-    hot = {
-        value: math.ceil(_SLICES_PER_PARTITION * partitions * count / sampled)
-        for value, count in largest.items()
-        if count >= max(sampled / (2 * partitions), _FEWEST_HOT_SAMPLES)
-    }
+    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
+    digests = rows.select(digest.alias("digest"))
+    hot = _hot_digests(_Plan(digests.semanticHash(), shuffle_partitions(rows), digests))
     if not hot:
         return None
     slices = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
     return F.when(digest.isin(list(hot)), slices[digest]).otherwise(1)
 
 
+@lru_cache(maxsize=256)
+def _hot_digests(plan: _Plan) -> dict[int, int]:
+    """The slices of each hot key. They only spread the work, so a stale answer does no harm."""
+    counts = planning_sample(plan.digests).rollup("digest").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(2 * plan.partitions + 1))
+    sampled = largest.pop(None, 0)
+    return {
+        value: math.ceil(_SLICES_PER_PARTITION * plan.partitions * count / sampled)
+        for value, count in largest.items()
+        if count >= max(sampled / (2 * plan.partitions), _FEWEST_HOT_SAMPLES)
+    }
+
+
 def _salt(
-    spread: DataFrame, copied: DataFrame, slices: Column, salt: str
+    spread: DataFrame, copied: DataFrame, slices: Column, salt: str, row_id: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Deal one side's hot rows out to slices, and copy the other side's rows to every slice.
 
-    The slice follows from the input partition. That parts even identical rows, and unlike a random
-    number it comes out the same when a lost task runs again.
+    Without an id, the slice follows from the input partition. That parts even identical rows, and
+    unlike a random number it comes out the same when a lost task runs again.
     """
+    origin = F.xxhash64(row_id) if row_id else F.spark_partition_id()
     return (
-        spread.withColumn(salt, F.pmod(F.spark_partition_id(), slices)),
+        spread.withColumn(salt, F.pmod(origin, slices).cast("int")),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
