@@ -26,7 +26,7 @@ from binledger.sources.scratch import stage
 _BUCKETS = 1024
 _DIMENSIONS = 4
 _GRID_BITS = 15
-_TOKENIZE_BYTES = 18 << 20
+_TOKENIZE_BYTES = 12 << 20
 
 _CURVE_ORDER = ["lap", "curve_key", "doc_id", "row"]
 _TOKENIZED = "doc_id bigint, lap bigint, curve_key bigint, doc_tokens bigint, ids binary"

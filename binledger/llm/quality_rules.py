@@ -6,8 +6,8 @@ removed, and a document is rejected if that costs it too much of its text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ _SYMBOL = r"[#*$%&|<>]"
 _MENU_SEPARATOR = r"\s[|>»›·•/]\s"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？।؟]"""
 _RUN_OF_MARKS = r"[!?#*$%&@^~=+<>|]{2,}"
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -88,17 +89,18 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     rows = _once(rows, words=F.regexp_extract_all(text, F.lit(WORD), 0), lines=F.split(text, "\n"))
     rows = _once(
         rows,
-        windows=_sorted_windows(words),
+        windows=_hashed_windows(words),
         worded_lines=F.filter(lines, lambda line: line.rlike(WORD)),
         faults=F.transform(lines, lambda line: _fault(line, rules)),
     )
+    rows = _once(rows, suspects=_suspected_repeats(words, F.col("windows")))
     failed = F.filter(lines, lambda _, at: F.isnotnull(faults[at]))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
         "n_dup_lines": F.size("worded_lines") - F.size(F.array_distinct("worded_lines")),
-        "n_repeat_words": _words_in_repeats(F.col("windows")),
+        "n_repeat_words": _words_in_repeats(F.col("suspects")),
         **{f"n_{name}_lines": _occurrences(faults, name) for name in LINE_FAULTS},
     }
     rows = _once(
@@ -162,23 +164,37 @@ def _occurrences(values: Column, wanted: str) -> Column:
     return F.size(F.filter(values, lambda value: value == wanted))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Every three-word window with its place, sorted so that equal ones are neighbours."""
+def _hashed_windows(words: Column) -> Column:
+    """Every three-word window as one number, its hash above its place, in sorted order."""
 
-    def window(first: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", first, words[at + 1], words[at + 2])
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+    def hashed(first: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, words[at + 1], words[at + 2]), _PLACE_BITS) + at
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.sort_array(F.transform(firsts, window))
+    return F.sort_array(F.transform(firsts, hashed))
+
 
+def _suspected_repeats(words: Column, windows: Column) -> Column:
+    """The few windows that share their hash, spelt out and sorted, so that their words decide."""
+
+    def spelt_out(window: Column) -> Column:
+        at = window.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
+        return F.struct(phrase.alias("phrase"), at.alias("at"))
 
-def _words_in_repeats(windows: Column) -> Column:
-    neighbour = partial(F.get, windows)
+    suspects = _like_a_neighbour(windows, lambda window: F.shiftright(window, _PLACE_BITS))
+    return F.sort_array(F.transform(suspects, spelt_out))
 
-    def is_repeated(window: Column, rank: Column) -> Column:
-        return window["phrase"].isin(neighbour(rank - 1)["phrase"], neighbour(rank + 1)["phrase"])
 
-    starts = F.filter(windows, is_repeated)["at"]
+def _words_in_repeats(suspects: Column) -> Column:
+    starts = _like_a_neighbour(suspects, lambda suspect: suspect["phrase"])["at"]
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.size(F.array_distinct(covered))
+
+
+def _like_a_neighbour(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def is_alike(element: Column, rank: Column) -> Column:
+        before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+        return (key(element) == before) | (key(element) == after)
+
+    return F.filter(ordered, is_alike)

@@ -56,7 +56,8 @@ def test_dropping_keeps_prose_and_all_columns_and_runs_in_one_native_pass(spark)
     assert kept.columns == docs.columns
     assert [(row.doc_id, row.text, row.kept) for row in kept.collect()] == [(7, prose(7), "theirs")]
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "Python" not in plan and plan.count("sort_array") == 1
+    assert "Exchange" not in plan and "Python" not in plan
+    assert (plan.count("xxhash64"), plan.count("sort_array")) == (1, 2)
 
 
 def test_an_empty_table(spark):
