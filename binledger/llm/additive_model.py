@@ -80,7 +80,11 @@ def _edges(values: np.ndarray, quantiles: np.ndarray) -> np.ndarray:
 
 
 def _add_terms(
-    model: AdditiveModel, terms: list[Term], bins: np.ndarray, labels: np.ndarray, boosting: Boosting
+    model: AdditiveModel,
+    terms: list[Term],
+    bins: np.ndarray,
+    labels: np.ndarray,
+    boosting: Boosting,
 ) -> None:
     cells = {term: _cells(term, bins, boosting) for term in terms}
     aside = np.arange(len(labels)) % _VALIDATION_EVERY == 0

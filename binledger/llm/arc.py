@@ -52,17 +52,20 @@ RECORD = pa.schema(
 )
 
 
-def read_arc_records(archives: DataFrame, columns: Sequence[str] = tuple(RECORD.names)) -> DataFrame:
+def read_arc_records(
+    archives: DataFrame, columns: Sequence[str] = tuple(RECORD.names)
+) -> DataFrame:
     """The records of each ``(path, content)`` file, already in the terms of WARC.
 
-    ``record_type`` is ``warcinfo`` for a file's own record, ``response`` for an HTTP response, whose
-    ``http_headers`` are split from its ``payload``, and ``resource`` for anything else. ``record_id``
-    follows from the path and the ``offset`` in the inflated file, so every run gives the same.
+    ``record_type`` is ``warcinfo`` for a file's own record, ``response`` for an HTTP response,
+    whose ``http_headers`` are split from its ``payload``, and ``resource`` for anything else.
+    ``record_id`` follows from the path and the ``offset`` in the inflated file, so every run gives
+    the same.
 
     Damage loses no byte that can be inflated, and is named in ``problem``. Bytes that are no record
     become ``metadata`` marked ``unreadable``, and reading goes on at the next header line. A record
-    that the file's end cuts short is ``truncated``; one with a ``bad_date`` is dated 1970. A null or
-    empty file has no records, and a null path is the empty one.
+    that the file's end cuts short is ``truncated``; one with a ``bad_date`` is dated 1970. A null
+    or empty file has no records, and a null path is the empty one.
     """
     schema = pa.schema([RECORD.field(name) for name in columns])
     files = archives.select("path", "content")

@@ -18,7 +18,7 @@ _ROW_BYTES = 512
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``path`` and ``content`` of each file in a folder or glob. A task holds one file at a time."""
+    """``path`` and ``content`` of each file in a folder or glob. A file must fit in memory."""
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 

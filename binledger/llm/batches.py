@@ -30,7 +30,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array, separator: str | None = None) -> Words:
-    """Split at ASCII white space or ``separator``, so that work on a word is done once per batch."""
+    """Split at ASCII white space or ``separator``, and list each distinct word once."""
     split = pc.split_pattern(texts, separator) if separator else pc.ascii_split_whitespace(texts)
     words = split.flatten()
     filled = pc.greater(pc.binary_length(words), 0)

@@ -46,7 +46,9 @@ def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
     """One ``(doc_id, label)`` for each document whose labels of 0 or 1 do not contradict."""
     usable = labels.select(doc_id(), F.col(column).try_cast("int").alias("label"))
     usable = usable.where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
-    extremes = usable.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
+    extremes = usable.groupBy("doc_id").agg(
+        F.min("label").alias("label"), F.max("label").alias("top")
+    )
     return extremes.where(F.col("label") == F.col("top")).drop("top")
 
 

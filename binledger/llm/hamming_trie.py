@@ -79,7 +79,8 @@ def _close_node_pairs(nodes: DataFrame, deepest: int, max_bits: int) -> DataFram
 def _forests(max_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pair in zip(batch["left"], batch["right"]):
-            sides = [np.sort(side.values.to_numpy().view(np.uint64)) for side in pair if side.is_valid]
+            nodes = (side.values.to_numpy() for side in pair if side.is_valid)
+            sides = [np.sort(members.view(np.uint64)) for members in nodes]
             leaves = np.concatenate(sides)
             roots = np.arange(len(leaves))
             for one, other in _close_leaves(leaves, len(sides[0]), len(sides[-1]), max_bits):

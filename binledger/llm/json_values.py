@@ -73,12 +73,14 @@ def violations(value: Any, schema: dict | bool, path: str = "$") -> Iterator[str
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path}: not allowed"]
         return
-    yield from (f"{path}: {rule}" for rule in sorted(schema) if not _holds(value, rule, schema[rule]))
+    broken = (rule for rule in sorted(schema) if not _holds(value, rule, schema[rule]))
+    yield from (f"{path}: {rule}" for rule in broken)
     if isinstance(value, list):
         for place, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{place}]")
     elif isinstance(value, dict):
-        yield from (f"{path}.{key}: required" for key in schema.get("required", []) if key not in value)
+        missing = (key for key in schema.get("required", []) if key not in value)
+        yield from (f"{path}.{key}: required" for key in missing)
         for key in sorted(value):
             own = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
             yield from violations(value[key], own, f"{path}.{key}")

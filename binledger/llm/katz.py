@@ -188,8 +188,8 @@ class _Census:
         return F.col("count") >= threshold
 
     def left_of(self, count: Column) -> Column:
-        small = F.get(F.lit(self.discounted), F.least(count, F.lit(len(self.discounted))).cast("int"))
-        return F.coalesce(small, count)
+        is_small = count < len(self.discounted)
+        return F.when(is_small, F.lit(self.discounted)[count]).otherwise(count)
 
 
 def _ids(first: int, last: int) -> list[str]:

@@ -2,9 +2,9 @@
 
 One extra component lifts all vectors onto the unit sphere, where a higher inner product with a
 query is a shorter distance. Each vector is keyed by its nearest pivot and its distance from that
-pivot, which sorts the index into annuli. By the triangle inequality, nothing in an annulus is nearer
-to a query than the annulus itself. A query therefore expands annuli from the nearest outwards, and
-stops at the first that cannot reach its k-th score.
+pivot, which sorts the index into annuli. By the triangle inequality, nothing in an annulus is
+nearer to a query than the annulus itself. A query therefore expands annuli from the nearest
+outwards, and stops at the first that cannot reach its k-th score.
 
 Consecutive annuli make up shards of bounded size. A query first searches its nearest shard, and
 then goes only to the shards that the k-th score found there does not rule out.
@@ -133,7 +133,8 @@ def search(index: PivotIndex, queries: DataFrame, k: int, block_rows: int = 2048
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("id").cast("bigint"), F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda x: F.abs(x) < np.inf)
-    return typed.where(F.isnotnull("id") & finite).groupBy("id").agg(F.min("vector").alias("vector"))
+    usable = typed.where(F.isnotnull("id") & finite)
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _visit(index: PivotIndex, routed: DataFrame, k: int, block_rows: int) -> DataFrame:

@@ -45,9 +45,10 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the ids of every row, followed by ``end_id``, into the pieces of full sequences.
 
-    A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, its
-    ``sequence_id`` and ``offset`` there, and ``ids`` as little-endian unsigned 32-bit numbers. A null
-    or empty text is just ``end_id``, and a long one runs on through as many sequences as it needs.
+    A piece has its ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``,
+    its ``sequence_id`` and ``offset`` there, and ``ids`` as little-endian unsigned 32-bit numbers.
+    A null or empty text is just ``end_id``, and a long one runs on through as many sequences as it
+    needs.
 
     Documents on the same spot of the curve go by id, so the layout does not depend on partitioning.
     A repeated row is packed each time. The curve is walked once for each value of ``lap``, which
@@ -65,7 +66,9 @@ def pack_documents(
     return placed.select("doc_id", "position", "ids").mapInArrow(cut, _PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per ``sequence_id``: its ``ids`` as in a piece, and its ``doc_ids`` and ``lengths``.
 
     A sequence is filled up with ``pad_id``, unless its length is a power of two.
@@ -130,7 +133,8 @@ def _pieces(
         owners = np.repeat(np.arange(len(batch)), counts)
         sequences = (first - starts_of(counts))[owners] + np.arange(len(owners))
         begins = np.maximum(sequences * sequence_tokens, positions[owners])
-        lengths = np.minimum((sequences + 1) * sequence_tokens, (positions + sizes)[owners]) - begins
+        ends = np.minimum((sequences + 1) * sequence_tokens, (positions + sizes)[owners])
+        lengths = ends - begins
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners),

@@ -60,8 +60,8 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn ``(doc_id, label)`` from a sample of at most ``max_rows`` labelled rows.
 
-    Labels that are null, not 0 or 1, or contradict each other are ignored, and a repeated row counts
-    once. With no labels at all, every score is one half.
+    Labels that are null, not 0 or 1, or contradict each other are ignored, and a repeated row
+    counts once. With no labels at all, every score is one half.
     """
     labelled = skew_join(features, corpus.agreed_labels(labels, "label"), "doc_id").distinct()
     sample = corpus.bounded_sample(labelled, max_rows).toArrow()

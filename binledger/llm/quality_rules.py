@@ -28,10 +28,10 @@ _PLACE_BITS = 31
 class Rules:
     """The limits of :func:`clean_documents`. Phrases are matched in lower case.
 
-    A line is *navigation* if over ``max_separator_share`` of its words are menu separators, or if it
-    is nothing but one of ``navigation``. It is *boilerplate* if it has at most ``notice_chars``
-    characters and holds one of ``boilerplate``. It fails on *punctuation* if no sentence ends in it,
-    or if over ``max_marked_share`` of its words carry a run of marks such as ``!!`` or ``$$$``.
+    A line is *navigation* if over ``max_separator_share`` of its words are menu separators, or if
+    it is nothing but one of ``navigation``. It is *boilerplate* if it has at most ``notice_chars``
+    characters and holds one of ``boilerplate``. It fails on *punctuation* if no sentence ends in
+    it, or if over ``max_marked_share`` of its words carry a run of marks such as ``!!`` or ``$$$``.
     """
 
     min_words: int = 50

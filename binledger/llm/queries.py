@@ -27,8 +27,9 @@ _LANGUAGE_MODEL_FOLDS = 10
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every 50th vector, the five others with the highest inner product, in steps of 1/256.
 
-    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``; ties go to the smaller id. A vector that
-    is null or has a null or non-finite component takes no part. A score too large to state is null.
+    Returns ``query_id``, ``rank``, ``vec_id`` and ``score``; ties go to the smaller id. A vector
+    that is null or has a null or non-finite component takes no part. A score too large to state is
+    null.
     """
     scaled = F.transform("embedding", lambda x: 256 * x.cast("double"))
     steps = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x))
@@ -40,7 +41,8 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash ``fingerprint`` in hex, and the smallest id among its near copies."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_bits=2)
+    docs = read_table(spark, folder, "documents")
+    groups = near_duplicate_groups(docs, shingle_words=3, max_bits=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -30,7 +30,8 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(each.as_py() or b"", shingle_words) for each in texts], pa.int64())
+        prints = [_simhash(each.as_py() or b"", shingle_words) for each in texts]
+        return pa.array(prints, pa.int64())
 
     return simhash(text.cast("binary"))
 

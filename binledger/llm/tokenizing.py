@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from binledger.llm.batches import cut_bytes, joined_bytes
 
 # The pattern by which the ByteLevel pre-tokenizer splits a text.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The first bytes, in UTF-8, of the white space beyond ASCII.
 _WIDE_SPACE_BYTES = b"\xc2\xe1\xe2\xe3"
@@ -122,4 +122,6 @@ def _as_tiktoken(settings: dict) -> tiktoken.Encoding:
         for token, rank in settings["model"]["vocab"].items()
         if rank < 256 + len(settings["model"]["merges"])
     }
-    return tiktoken.Encoding("", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+    )

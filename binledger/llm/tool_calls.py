@@ -46,10 +46,10 @@ _PARSED = pa.schema(
 def link_tool_calls(log: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     """Every distinct row of the log as a canonical JSON ``message``, with its ``position`` from 0.
 
-    Also returns ``conv_id``, ``turn``, ``role``, ``call_id``, ``tool`` and ``problems``. The order is
-    that of the turns, except that a call waits for the calls it depends on, and that a result comes
-    right after its call. Null turns come last, and equal turns go by a hash of the message. Rows
-    without a ``conv_id`` are one conversation. A null role or text is null in the message.
+    Also returns ``conv_id``, ``turn``, ``role``, ``call_id``, ``tool`` and ``problems``. The order
+    is that of the turns, except that a call waits for the calls it depends on, and that a result
+    comes right after its call. Null turns come last, and equal turns go by a hash of the message.
+    Rows without a ``conv_id`` are one conversation. A null role or text is null in the message.
 
     Nothing faulty is dropped. It stays where its turn puts it, and ``problems`` names the faults:
     ``malformed``, ``unknown_tool``, each violation of the tool's JSON schema in ``schemas``,
@@ -188,12 +188,14 @@ def _call(sent: dict, schemas: dict) -> dict:
     _require(sent, id=text, name=text, depends_on={"type": ["array", "null"], "items": text})
     name, arguments = sent["name"], sent.get("arguments", {})
     arguments = parse(arguments) if isinstance(arguments, str) else arguments
-    call = {"id": sent["id"], "type": "function", "function": {"name": name, "arguments": arguments}}
+    function = {"name": name, "arguments": arguments}
+    call = {"id": sent["id"], "type": "function", "function": function}
+    problems = violations(arguments, schemas[name]) if name in schemas else ["unknown_tool"]
     return {
         "call_id": sent["id"],
         "tool": name,
         "needs": sorted(set(sent.get("depends_on") or [])),
-        "problems": [*violations(arguments, schemas[name])] if name in schemas else ["unknown_tool"],
+        "problems": list(problems),
         "message": canonical({"role": "assistant", "tool_calls": [call]}),
     }
 

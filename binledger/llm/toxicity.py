@@ -74,8 +74,9 @@ def fit_toxicity_model(
     """Learn ``(doc_id, label)``, 1 for toxic, from the whole texts of ``max_rows`` labels at most.
 
     At most ``max_forms`` words and stems get a symbol of their own, which bounds the model. Labels
-    that are null, not 0 or 1, or contradict each other are ignored, and copies of a text count once.
-    If a class has no example, no word is marked and every score is the smoothed share of toxic ones.
+    that are null, not 0 or 1, or contradict each other are ignored, and copies of a text count
+    once. If a class has no example, no word is marked and every score is the smoothed share of
+    toxic ones.
     """
     chosen = corpus.bounded_sample(corpus.agreed_labels(labels, "label"), max_rows)
     labelled = docs.select(corpus.doc_id(), corpus.text()).join(F.broadcast(chosen), "doc_id")

@@ -68,7 +68,9 @@ def convert_arc_to_warc(
     captures = stage(read_arc_records(archives, [n for n in arc.RECORD.names if n != "payload"]))
     rank = [F.isnull(precedence).alias("last"), precedence.alias("precedence"), "archive", "offset"]
     first = F.min(F.struct(*rank, "record_id", "url", "date")).alias("original")
-    payloads = captures.where(can_revisit).groupBy("payload_digest").agg(first, F.count("*").alias("n"))
+    payloads = captures.where(can_revisit).groupBy("payload_digest").agg(
+        first, F.count("*").alias("n")
+    )
     originals = stage(payloads.where("n > 1").drop("n"))
 
     records = read_arc_records(archives)
@@ -82,7 +84,9 @@ def convert_arc_to_warc(
     write_members(members, folder, records_per_file)
 
 
-def read_warc_records(archives: DataFrame, columns: Iterable[str] = tuple(RECORD.names)) -> DataFrame:
+def read_warc_records(
+    archives: DataFrame, columns: Iterable[str] = tuple(RECORD.names)
+) -> DataFrame:
     """The records of each ``(path, content)`` WARC file, plain or gzipped; none for a null file.
 
     ``fields`` has all header fields by their names in lower case. ``payload_digest`` is the bare

@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the documents that the one before it kept, and the folder with the ``documents`` and
-``labels`` tables. Every stage's result is written to shared storage and read again, so a lost
-executor costs part of one stage at most. All stages but the last return the columns they were given,
-whatever those are, and each gives an empty result for an empty input.
+Each stage takes the documents that the one before it kept, and the folder with the ``documents``
+and ``labels`` tables. Every stage's result is written to shared storage and read again, so a lost
+executor costs part of one stage at most. All stages but the last return the columns they were
+given, whatever those are, and each gives an empty result for an empty input.
 """
 
 from __future__ import annotations

@@ -88,7 +88,8 @@ def test_damage_is_named_and_reading_goes_on(spark):
     members = [gzip_member(record) for record in VERSION_1]
     bad_member = b"".join([members[0], members[1][:10] + b"\xff" * 40, *members[2:]])
     files = [("a", damaged), ("b", bad_member), ("c", None), (None, b"")]
-    records = read_arc_records(spark.createDataFrame(files, FILES)).sort("archive", "offset").collect()
+    archives = spark.createDataFrame(files, FILES)
+    records = read_arc_records(archives).sort("archive", "offset").collect()
     assert [(record.record_type, record.problem) for record in records] == [
         ("warcinfo", None),
         ("metadata", "unreadable"),

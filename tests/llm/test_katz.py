@@ -90,7 +90,9 @@ def test_scores_match_the_textbook_recursion(spark_at_scale, order):
 def test_every_context_of_the_textbook_recursion_sums_to_one():
     plain = PlainKatz([text for _, text, _ in training_rows()], 3)
     vocabulary = [*plain.followers[()], "unknown"]
-    for context in [(), (END,), ("ka",), ("always",), ("always", "the"), ("lo", "ka"), ("no", "no")]:
+    for context in [
+        (), (END,), ("ka",), ("always",), ("always", "the"), ("lo", "ka"), ("no", "no")
+    ]:
         assert sum(plain.probability(context, token) for token in vocabulary) == pytest.approx(1)
 
 

@@ -32,7 +32,9 @@ def ids_of(text, name=BYTE_BPE):
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1, max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1, max_size=5)
+)
 def test_batches_get_the_ids_of_the_plain_tokenizer(name, texts):
     encoded = both_encoders(name)[0].encode(pa.array(texts))
     assert [ids.tolist() for ids in encoded] == [ids_of(text, name) for text in texts]
@@ -81,7 +83,9 @@ def test_the_sequences_hold_every_row_whole_in_the_order_of_the_curve(spark):
 def test_laps_keep_the_copies_of_a_document_apart(spark):
     docs = frame(spark, [(n, prose(n, 20), str(lap)) for n in range(30) for lap in range(2)])
     pieces = pack_documents(docs, tokenizer_file(BYTE_BPE), lap=F.col("source"))
-    order = [row.doc_id for row in pieces.where("start = 0").sort("sequence_id", "offset").collect()]
+    order = [
+        row.doc_id for row in pieces.where("start = 0").sort("sequence_id", "offset").collect()
+    ]
     assert order[:30] == order[30:] and sorted(order[:30]) == list(range(30))
 
 

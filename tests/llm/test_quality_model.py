@@ -23,7 +23,9 @@ def test_a_pair_table_learns_what_no_single_feature_shows():
 
 def test_features_of_a_text_worked_by_hand(spark):
     rows = [(1, "BUY BUY BUY BUY 4$\nBUY BUY BUY BUY 4$\n\nThe end.", "a"), (2, None, "a")]
-    full, empty = (row.features for row in text_features(frame(spark, rows)).sort("doc_id").collect())
+    full, empty = (
+        row.features for row in text_features(frame(spark, rows)).sort("doc_id").collect()
+    )
     expected = {
         "words": 12,
         "distinct_words": 4 / 12,
@@ -45,7 +47,9 @@ def test_held_out_accuracy_with_a_bounded_sample_noisy_labels_and_odd_rows(spark
     labels = [(n, int((n % 3 > 0) != (n % 31 == 0))) for n in range(450)]
     labels += [(None, 1), (1, None), (2, 7), (4, 0), (5, 1)]
     features = text_features(frame(spark_at_scale, rows + odd_rows(), clashing=True))
-    model = fit_quality_model(features, spark_at_scale.createDataFrame(labels, LABELS), max_rows=300)
+    model = fit_quality_model(
+        features, spark_at_scale.createDataFrame(labels, LABELS), max_rows=300
+    )
     scores = score_quality(features, model).collect()
     assert len(scores) == 600 + len(odd_rows()) and all(0 <= row.score <= 1 for row in scores)
     right = [(score > 0.5) == (n % 3 > 0) for n, score in scores if n in range(450, 600)]

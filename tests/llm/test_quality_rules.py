@@ -12,7 +12,9 @@ def measures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -26,7 +28,9 @@ def judged(spark, texts, rules=Rules()):
 def test_the_measures_match_brute_force(spark):
     rng = random.Random(3)
     scraps = ["".join(rng.choices("ab#é \n\t\r", k=rng.randrange(400))) for _ in range(150)]
-    rows = [*odd_rows(), *((n, text, "a") for n, text in enumerate([*scraps, *map(junk, range(4))]))]
+    rows = [
+        *odd_rows(), *((n, text, "a") for n, text in enumerate([*scraps, *map(junk, range(4))]))
+    ]
     found = clean_documents(frame(spark, rows, clashing=True)).select("doc_id", *MEASURES).collect()
     assert Counter(map(tuple, found)) == Counter((n, *measures(text)) for n, text, _ in rows)
 
@@ -50,7 +54,8 @@ def test_values_right_at_a_limit_pass(spark):
 
 
 def test_dropping_keeps_prose_and_all_columns_and_runs_in_one_native_pass(spark):
-    rows = [(n, junk(n), "a") for n in range(4)] + [(7, prose(7) + "\nSign in", "a"), (8, None, "a")]
+    rows = [(n, junk(n), "a") for n in range(4)]
+    rows += [(7, prose(7) + "\nSign in", "a"), (8, None, "a")]
     docs = frame(spark, rows, clashing=True)
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns

@@ -30,7 +30,9 @@ def test_nearest_neighbours_match_their_plain_sql(spark, folder):
 @pytest.mark.parametrize(
     ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
-def test_classifiers_are_accurate_on_labels_that_they_never_see(spark, folder, tmp_path, query, label):
+def test_classifiers_are_accurate_on_labels_that_they_never_see(
+    spark, folder, tmp_path, query, label
+):
     labels = pd.read_parquet(f"{folder}/labels.parquet")
     misleading = labels.assign(**{label: labels[label] ^ pd.Series(held_out(labels.doc_id, 5))})
     misleading.astype({label: int}).to_parquet(tmp_path / "labels.parquet")
@@ -62,7 +64,8 @@ def test_the_mix_takes_about_each_target(spark, folder):
 def test_the_rules_keep_good_documents_and_reject_junk(spark, folder):
     report = queries.quality_rule_report(spark, folder).toPandas()
     judged = report[~report.base_failed].merge(pd.read_parquet(f"{folder}/labels.parquet"))
-    assert (judged.kept == judged.quality).mean() > 0.98 and not report[report.base_failed].kept.any()
+    assert (judged.kept == judged.quality).mean() > 0.98
+    assert not report[report.base_failed].kept.any()
 
 
 def test_packed_sequences_are_full_but_for_the_last(spark, folder):

@@ -41,7 +41,9 @@ def test_the_trie_links_exactly_the_groups_of_all_close_pairs(spark_at_scale):
     rng = random.Random(5)
     values = [0, ALL_BITS, 1 << 63, *(rng.getrandbits(64) for _ in range(150))]
     for _ in range(500):
-        values.append(rng.choice(values) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))))
+        values.append(
+            rng.choice(values) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4)))
+        )
     values += [0xAB << 56 | rng.getrandbits(56) for _ in range(200)]
     signed = [value - (value >> 63 << 64) for value in set(values)]
     fingerprints = spark_at_scale.createDataFrame(zip(signed), "fingerprint bigint")
@@ -60,7 +62,9 @@ def test_groups_match_brute_force_and_one_row_of_each_stays(spark):
         return min((n for n, v in prints if v in groups[value] and n is not None), default=None)
 
     docs = frame(spark, rows, clashing=True)
-    found = [(n, value & ALL_BITS, first) for n, value, first in near_duplicate_groups(docs).collect()]
+    found = [
+        (n, value & ALL_BITS, first) for n, value, first in near_duplicate_groups(docs).collect()
+    ]
     assert Counter(found) == Counter((n, value, smallest_id(value)) for n, value in prints)
 
     kept = drop_near_duplicates(docs)

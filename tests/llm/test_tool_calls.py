@@ -37,7 +37,9 @@ def test_equal_values_have_one_canonical_form():
     assert {canonical(parse(text)) for text in spellings} == {'{"a":"é\\n","b":[1,2.5]}'}
 
 
-@pytest.mark.parametrize("text", ["", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 99 + "]" * 99])
+@pytest.mark.parametrize(
+    "text", ["", "NaN", "1e999", '{"a":1,"a":2}', '"\\ud800"', "[" * 99 + "]" * 99]
+)
 def test_what_has_no_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         parse(text)
@@ -45,8 +47,8 @@ def test_what_has_no_canonical_form_is_refused(text):
 
 def test_violations_name_their_place_and_rule():
     found = violations({"terms": [1, -1, True, 0.5], "more": 1}, ADD)
-    expected = ["$.more: not allowed", "$.terms[1]: minimum", "$.terms[2]: type", "$.terms[3]: type"]
-    assert list(found) == expected
+    of_terms = ["$.terms[1]: minimum", "$.terms[2]: type", "$.terms[3]: type"]
+    assert list(found) == ["$.more: not allowed", *of_terms]
     either = {"anyOf": [{"enum": [1]}, {"type": "string", "pattern": "^a", "maxLength": 2}]}
     assert [not any(violations(v, either)) for v in (1, "ab", True, "abc", "b")] == [1, 1, 0, 0, 0]
     with pytest.raises(ValueError, match="oneOf"):
@@ -98,7 +100,9 @@ def test_random_dependencies_are_respected_even_in_one_huge_conversation(spark_a
         for n in range(size):
             earlier = [str(rng.randrange(n % 3 - 1, size, 3)), "0"] if n % 3 else []
             needs[conv_id, str(n)] = earlier
-            rows += [(conv_id, rng.randrange(20), *m) for m in (call(str(n), *earlier), result(str(n)))]
+            rows += [
+                (conv_id, rng.randrange(20), *m) for m in (call(str(n), *earlier), result(str(n)))
+            ]
     places, positions = {}, defaultdict(list)
     for row in linked(spark_at_scale, rows).collect():
         assert row.problems == [] and row.tool == "add"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 COLUMNS = "doc_id bigint, text string, source string"
 
-VOCABULARY = ["".join(parts) for n in (1, 2, 3) for parts in product("ka lo mi nu pé ro".split(), repeat=n)]
+SYLLABLES = ["ka", "lo", "mi", "nu", "pé", "ro"]
+VOCABULARY = ["".join(parts) for n in (1, 2, 3) for parts in product(SYLLABLES, repeat=n)]
 
 # Invented words that stand in for insults.
 INSULTS = ["zorblat", "quixnog", "vexgrub", "snarfle"]
