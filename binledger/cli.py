@@ -19,6 +19,7 @@ from binledger.streaming.runner import CATCH_UP, Pace
 _OPTIONS = {
     "AsOf": {"type": date.fromisoformat},
     "date": {"type": date.fromisoformat},
+    "date | None": {"type": date.fromisoformat},
     "Collection[date]": {"type": date.fromisoformat, "nargs": "+"},
     "tuple[int, int]": {"type": int, "nargs": 2},
     "bool": {"action": argparse.BooleanOptionalAction},
@@ -71,7 +72,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=required,
-            default=parameter.default,
+            default=date.today() if parameter.name == "as_of" else parameter.default,
             help=None if required else "default: %(default)s",
             **_OPTIONS[parameter.annotation],
         )

@@ -16,9 +16,12 @@ _ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 # Unicode builds these from another letter and a mark, but their alphabet counts them as letters.
 _LETTERS_OF_THEIR_OWN = {"й"}
 
+# Letters with a stroke, which Unicode does not take apart, and the letters under the stroke.
+_STROKED = {"đ": "d", "ħ": "h", "ł": "l", "ø": "o"}
+
 
 def _plain_letter(letter: str) -> str:
-    lower = letter.lower()
+    lower = _STROKED.get(letter.lower(), letter.lower())
     return lower if lower in _LETTERS_OF_THEIR_OWN else unicodedata.normalize("NFD", lower)[0]
 
 

@@ -1,7 +1,7 @@
 """Next month's waste volume at each workshop.
 
 The site's pickup count carries the seasons. A workshop's volume per site pickup is smoothed
-exponentially over the last year and scaled to the expected count. How fast the past fades is
+exponentially over all its months and scaled to the expected count. How fast the past fades is
 chosen by forecasting the last known month from the ones before it.
 """
 
@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from binledger.functions.dates import AsOf, month_index, month_start
@@ -26,8 +27,9 @@ log = logging.getLogger(__name__)
 # The weights tried for a month relative to the one after it; 0 repeats the latest month.
 _FADINGS = (0.0, 0.3, 0.5, 0.65, 0.8, 0.9)
 _YEAR = 12
-_MONTHS_KEPT = _YEAR + 2
-_FEWEST_SEASON_PICKUPS = 100
+
+# With this many pickups in each of two months, half of the seasonal step between them is believed.
+_SEASON_PRIOR = 100
 
 
 def forecast_workshop_volumes(
@@ -39,28 +41,23 @@ def forecast_workshop_volumes(
     repeating the previous month.
     """
     tables = read_tables(spark, source)
-    months_ago = month_index(month_start(as_of)) - month_index("month")
-    age = F.least(months_ago, F.lit(_MONTHS_KEPT + 1))
+    age = month_index(month_start(as_of)) - month_index("month")
     pickups = tables.pickups.where(F.col("month") <= month_start(as_of)).withColumn("age", age)
     monthly = stage(
         roll_up(container_totals(tables, pickups, "age"), "workshop_id", "age")
         .join(tables["workshops"], "workshop_id", "left_semi")
         .select("workshop_id", "age", "pickups", "volume")
     )
-    # One count for each of the few months kept.
+    # One count for each calendar month.
     site_pickups = dict(monthly.where("age > 0").groupBy("age").sum("pickups").collect())
-    volumes = [total_or_zero("volume", F.col("age") == n) for n in range(_MONTHS_KEPT + 1)]
-    workshops = stage(
-        monthly.groupBy("workshop_id")
-        .agg(F.array(*volumes).alias("volumes"), F.max("age").alias("oldest"))
-        .where("oldest > 0")
-    )
-    forecasts = workshops.select(
-        "workshop_id",
-        F.col("volumes")[1].alias("previous_volume"),
-        F.col("volumes")[0].alias("actual_volume"),
+    workshops = monthly.groupBy("workshop_id")
+    forecasts = workshops.agg(
+        _volume(1).alias("previous_volume"),
+        _volume(0).alias("actual_volume"),
         _forecast(0, _best_fading(workshops, site_pickups), site_pickups).alias("forecast"),
+        F.max("age").alias("oldest"),
     )
+    forecasts = forecasts.where("oldest > 0").drop("oldest")
     with Store(spark, out_dir).publish() as draft:
         forecasts = draft.replace("volume_forecasts", forecasts)
         errors = forecasts.agg(
@@ -71,28 +68,32 @@ def forecast_workshop_volumes(
     return forecasts
 
 
-def _best_fading(workshops: DataFrame, site_pickups: Mapping[int, int]) -> float:
-    trials = [_error(_forecast(1, f, site_pickups), F.col("volumes")[1]) for f in _FADINGS]
-    return min(zip(workshops.agg(F.array(*trials)).first()[0], _FADINGS))[1]
+def _best_fading(workshops: GroupedData, site_pickups: Mapping[int, int]) -> float:
+    guesses = F.array(*(_forecast(1, fading, site_pickups) for fading in _FADINGS))
+    trials = workshops.agg(guesses.alias("guesses"), _volume(1).alias("actual"))
+    errors = [_error(F.col("guesses")[n], F.col("actual")) for n in range(len(_FADINGS))]
+    return min(zip(trials.agg(F.array(*errors)).first()[0], _FADINGS))[1]
 
 
-def _forecast(age: int, fading: float, site_pickups: Mapping[int, int]) -> Column:
-    """The volume expected in the month that lies ``age`` months back, from older months alone."""
-    counts = [site_pickups.get(age + back, 0) for back in range(1, _YEAR + 2)]
-    expected = float(next((count for count in counts if count), 0))
-    year_ago, month_before_that = counts[-2:]
-    if min(year_ago, month_before_that) >= _FEWEST_SEASON_PICKUPS:
-        expected *= year_ago / month_before_that
-    weights = F.lit([fading**back for back in range(_YEAR)])
-
-    def smoothed(months: Column) -> Column:
-        weighted = F.zip_with(months, weights, lambda value, weight: value * weight)
-        return F.aggregate(F.array_compact(weighted), F.lit(0.0), lambda so_far, x: so_far + x)
+def _volume(age: int) -> Column:
+    return total_or_zero("volume", F.col("age") == age)
 
+
+def _forecast(age: int, fading: float, site_pickups: Mapping[int, int]) -> Column:
+    """An aggregate: a workshop's volume ``age`` months back, as all older months predict it."""
+    older = sorted(month for month in site_pickups if month > age)
+    if not older:
+        return F.lit(0.0)
+    year_ago, before_that = (site_pickups.get(age + back, 0) for back in (_YEAR, _YEAR + 1))
+    evidence = min(year_ago, before_that)
+    season = ((year_ago + 1) / (before_that + 1)) ** (evidence / (evidence + _SEASON_PRIOR))
+    faded = F.col("volume") * F.pow(F.lit(fading), F.col("age") - age - 1)
     # Months before a workshop's first pickup must not count as empty ones.
-    exposure = smoothed(F.slice(F.lit(counts), 1, F.col("oldest") - age))
-    level = F.try_divide(smoothed(F.slice("volumes", age + 2, _YEAR)), exposure)
-    return F.greatest(level * expected, F.lit(0.0))
+    faded_pickups = (site_pickups[month] * fading ** (month - age - 1) for month in older)
+    exposures = list(accumulate(faded_pickups))
+    exposure = F.try_element_at(F.map_from_arrays(F.lit(older), F.lit(exposures)), F.max("age"))
+    level = F.try_divide(F.sum(F.when(F.col("age") > age, faded)), exposure)
+    return F.greatest(level * site_pickups[older[0]] * season, F.lit(0.0))
 
 
 def _error(predicted: Column, actual: Column) -> Column:

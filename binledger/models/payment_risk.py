@@ -25,22 +25,26 @@ from binledger.sources.tables import Source, read_tables
 log = logging.getLogger(__name__)
 
 FIRST_SCORED_DAY = date(2025, 1, 1)
+OUTCOME_MONTHS = 6
 
 _FEATURES = ("container_habit", "worst_tenant_habit", "mean_tenant_habit")
-_OUTCOME_MONTHS = 6
 _PRIOR_PICKUPS = 10
 _AUC_DIGITS = 4
 
 
 def predict_unpaid_pickups(
-    spark: SparkSession, source: Source, out_dir: str | None = None, since: date = FIRST_SCORED_DAY
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    since: date = FIRST_SCORED_DAY,
+    outcome_months: int = OUTCOME_MONTHS,
 ) -> DataFrame:
     """Learn from the pickups dated before ``since``, and give all later ones an ``unpaid_risk``.
 
     Publishes the model, the scores, and their quality per month as ``unpaid_risk_quality``.
     """
     tables, store = read_tables(spark, source), Store(spark, out_dir)
-    train_payment_risk(spark, tables, str(store.root), since)
+    train_payment_risk(spark, tables, str(store.root), since, outcome_months)
     with store.publish() as draft:
         later = tables.pickups.where(F.col("dump_date") >= as_day(since))
         scored = draft.replace("unpaid_risk", score_pickups(spark, str(store.root), later))
@@ -49,15 +53,21 @@ def predict_unpaid_pickups(
     return scored.select("coming_out_id", "unpaid_risk")
 
 
-def train_payment_risk(spark: SparkSession, source: Source, model_dir: str, before: date) -> None:
+def train_payment_risk(
+    spark: SparkSession,
+    source: Source,
+    model_dir: str,
+    before: date,
+    outcome_months: int = OUTCOME_MONTHS,
+) -> None:
     """Fit the model on pickups dated before ``before``, and publish it in ``model_dir``.
 
-    Habits seen up to half a year earlier must explain the outcomes of that last half year, just as
-    the saved habits will have to explain the future.
+    The last ``outcome_months`` give the labels, and all earlier pickups the habits that must
+    explain them, just as the saved habits will have to explain the future.
     """
     tables = read_tables(spark, source)
     known = tables.pickups.where((F.col("dump_date") < as_day(before)) & F.isnotnull("is_paid"))
-    is_recent = F.col("dump_date") >= F.add_months(as_day(before), -_OUTCOME_MONTHS)
+    is_recent = F.col("dump_date") >= F.add_months(as_day(before), -outcome_months)
     history = pickup_totals(known.withColumn("is_recent", is_recent), "is_recent")
     history = stage(history.select("trash_can_id", "is_recent", "pickups", "unpaid_pickups"))
     users = stage(container_users(tables))

@@ -1,28 +1,30 @@
 """How much of a shared container each of its tenants really fills.
 
-Nobody measures that. The estimate assumes that a tenant fills shared containers in proportion to
-how much it puts into a container of its own. A tenant with few own containers leans on what other
-producers of its waste types put out, and one with no such peers on the average of the site.
+Pickups do not record that. The estimate assumes that a tenant fills shared containers in proportion
+to how much it puts into a container of its own. A tenant with few own containers leans on what
+other producers of its waste types put out, and one with no such peers on the average of the site.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binledger.functions.dates import AsOf, in_month, month_start
+from binledger.functions.dates import AsOf, month_start
 from binledger.functions.money import TOTAL, or_zero, total
 from binledger.operators.attribution import container_totals, container_users, links
+from binledger.operators.ordered import preceding, total_of
 from binledger.operators.skew import skew_join
 from binledger.schema import BILLING_DAY
 from binledger.sources.scratch import stage
 from binledger.sources.tables import Source, Tables, read_tables
 
-_MONTHS_OBSERVED = 12
-
 # The peers' level weighs as much as this many containers of the tenant's own.
 _PEER_WEIGHT = 1
 
+# Levels are counted in whole units of this many per m³, so that their running sums are exact.
+_UNITS = 10**8
+
 
 def estimate_shared_usage(
     spark: SparkSession, source: Source, as_of: AsOf = BILLING_DAY
@@ -31,17 +33,26 @@ def estimate_shared_usage(
 
     ``basis`` names the best evidence for the tenant: ``own_containers``, ``waste_types`` or
     ``site_average``. ``estimated_volume`` and ``fair_amount`` apply the share to the month of
-    ``as_of``, beside the ``full_amount`` that each user is billed today.
+    ``as_of``, beside the ``full_amount`` that each user is billed today. The fair amounts add up to
+    that to the cent. Every pickup up to that month is evidence, however old.
     """
     tables = read_tables(spark, source)
     users = stage(container_users(tables))
     containers = stage(_container_usage(tables, users, as_of))
     levels = stage(_tenant_levels(tables, containers.where("users = 1")))
     shared = skew_join(users, containers.where("users > 1").drop("company_id"), "trash_can_id")
-    weighed = stage(skew_join(shared, levels, "company_id"))
-    sums = weighed.groupBy("trash_can_id").agg(F.sum("level").alias("all_levels"))
-    share = F.coalesce(F.try_divide("level", "all_levels"), 1 / F.col("users"))
-    return skew_join(weighed, sums, "trash_can_id").select(
+    units = (F.col("level") * _UNITS).cast("decimal(28,0)") + 1
+    weighed = stage(skew_join(shared, levels, "company_id").withColumn("units", units))
+    sums = weighed.groupBy("trash_can_id").agg(F.sum("units").cast("double").alias("all_units"))
+    weighed = preceding(weighed, ["trash_can_id"], ["company_id"], units_before=total_of("units"))
+    share = F.col("units") / F.col("all_units")
+
+    def amount_up_to(units: Column) -> Column:
+        return (units / F.col("all_units") * F.col("month_amount")).cast(TOTAL)
+
+    before = F.col("units_before")
+    fair_amount = amount_up_to(before + F.col("units")) - amount_up_to(before)
+    return skew_join(weighed, sums, "trash_can_id", sampled=users).select(
         "trash_can_id",
         F.col("company_id").alias("id"),
         "users",
@@ -49,34 +60,34 @@ def estimate_shared_usage(
         share.alias("share"),
         (share * F.col("month_volume")).alias("estimated_volume"),
         F.col("month_amount").alias("full_amount"),
-        (share * F.col("month_amount")).cast(TOTAL).alias("fair_amount"),
+        fair_amount.cast(TOTAL).alias("fair_amount"),
     )
 
 
 def _container_usage(tables: Tables, users: DataFrame, as_of: AsOf) -> DataFrame:
     """Each used container's number of users, its first user, and its volumes and amount."""
-    observed = F.col("month").between(month_start(as_of, _MONTHS_OBSERVED - 1), month_start(as_of))
-    pickups = tables.pickups.where(observed).withColumn("is_current", in_month(as_of))
+    pickups = tables.pickups.where(F.col("month") <= month_start(as_of))
+    is_current = F.col("month") == month_start(as_of)
     collected = (
-        container_totals(tables, pickups, "is_current")
+        container_totals(tables, pickups, "month")
         .groupBy("trash_can_id")
         .agg(
-            total("volume").alias("year_volume"),
-            total("volume", F.col("is_current")).alias("month_volume"),
-            total("amount", F.col("is_current")).alias("month_amount"),
+            (F.sum("volume").cast("double") / F.count("*")).alias("usual_volume"),
+            total("volume", is_current).alias("month_volume"),
+            total("amount", is_current).alias("month_amount"),
         )
     )
     return (
         users.groupBy("trash_can_id")
         .agg(F.count("*").alias("users"), F.min("company_id").alias("company_id"))
         .join(collected, "trash_can_id", "left")
-        .withColumns({name: or_zero(name) for name in collected.columns[1:]})
+        .withColumns({name: or_zero(name) for name in ("month_volume", "month_amount")})
     )
 
 
 def _tenant_levels(tables: Tables, own_containers: DataFrame) -> DataFrame:
-    """Every tenant's expected yearly volume per container, and the ``basis`` for it."""
-    volume = F.greatest(F.col("year_volume").cast("double"), F.lit(0.0))
+    """Every tenant's expected volume per container and month of use, and the ``basis`` for it."""
+    volume = F.greatest("usual_volume", F.lit(0.0))
     own = own_containers.groupBy("company_id").agg(
         F.count("*").alias("owned"), F.sum(volume).alias("own_volume")
     )

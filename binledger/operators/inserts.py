@@ -25,7 +25,7 @@ from binledger.operators.screening import (
 )
 from binledger.schema import AUDIT_COLUMNS, DEFAULT_HAZARD_CLASS, Table
 from binledger.sources.scratch import stage
-from binledger.sources.tables import Tables, union_all
+from binledger.sources.tables import Amendment, Tables, union_all
 
 
 def default_hazard_class(waste_types: DataFrame) -> DataFrame:
@@ -135,4 +135,4 @@ def insert_rows(
     judged = stage(judge_inserts(tables, name, refuse(rows, unordered), now))
     require_distinct(judged, F.col("seq"), action)
     new = complete_inserts(tables, name, require_accepted(judged, action))
-    return tables.replace({name: tables[name].unionByName(new.select(table.columns))})
+    return tables.amend(Amendment(name, new.select(table.columns)))

@@ -18,7 +18,7 @@ from binledger.sources.sizes import planning_sample, shuffle_partitions
 
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 16
-_BLOCK = "_block"
+BLOCK = "_block"
 
 
 class Measure(NamedTuple):
@@ -76,9 +76,9 @@ class OrderedScan:
 
     def preceding(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add each measure, taken over the rows of the same key that come before the row."""
-        if _BLOCK not in rows.columns:
-            rows = self._with_blocks(rows)
-        place = [*self._keys, _BLOCK]
+        if BLOCK not in rows.columns:
+            rows = self.with_blocks(rows)
+        place = [*self._keys, BLOCK]
         carried = self._carried_into_blocks(rows, measures)
         same_place = [F.col(name).eqNullSafe(F.col("_carried")[name]) for name in place]
         before = _rows_before(place, self._order)
@@ -92,34 +92,34 @@ class OrderedScan:
         joined = rows.join(F.broadcast(carried), same_place, "left")
         return joined.withColumns(values).drop("_carried")
 
-    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+    def with_blocks(self, rows: DataFrame) -> DataFrame:
         """Find each row's block by bisection; a key that spans no cut is in block 0.
 
         Each halving adds a binary digit in a projection of its own. Unlike a loop in a lambda,
         that stays inside generated code.
         """
-        rows = rows.withColumns({_BLOCK: F.lit(0), "_position": self._position})
-        with_next_digit = F.expr(f"2 * {_BLOCK} + if(get(_middles, {_BLOCK}) <= _position, 1, 0)")
+        rows = rows.withColumns({BLOCK: F.lit(0), "_position": self._position})
+        with_next_digit = F.expr(f"2 * {BLOCK} + if(get(_middles, {BLOCK}) <= _position, 1, 0)")
         for digit in reversed(range(len(self._cuts).bit_length())):
             middles = ",".join(self._cuts[2**digit - 1 :: 2 ** (digit + 1)])
             listed = F.from_json(F.lit(f"[{middles}]"), f"array<{self._cut_type}>")
-            rows = rows.withColumn("_middles", listed).withColumn(_BLOCK, with_next_digit)
+            rows = rows.withColumn("_middles", listed).withColumn(BLOCK, with_next_digit)
         return rows.drop("_position", "_middles")
 
     def _carried_into_blocks(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self._order)
         totals = [m.per_block(m.value, position).alias(name) for name, m in measures.items()]
-        blocks = rows.where(self._spans_blocks).groupBy(*self._keys, _BLOCK).agg(*totals)
-        before = _rows_before(self._keys, [_BLOCK])
+        blocks = rows.where(self._spans_blocks).groupBy(*self._keys, BLOCK).agg(*totals)
+        before = _rows_before(self._keys, [BLOCK])
         carried = [m.along(name).over(before).alias(name) for name, m in measures.items()]
-        return blocks.select(F.struct(*self._keys, _BLOCK, *carried).alias("_carried"))
+        return blocks.select(F.struct(*self._keys, BLOCK, *carried).alias("_carried"))
 
 
 def preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """A single pass of :class:`OrderedScan`."""
-    return OrderedScan(rows, keys, order).preceding(rows, **measures).drop(_BLOCK)
+    return OrderedScan(rows, keys, order).preceding(rows, **measures).drop(BLOCK)
 
 
 def as_of_join(

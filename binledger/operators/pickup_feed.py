@@ -13,6 +13,7 @@ from binledger.operators.inserts import apply_defaults
 from binledger.operators.pricing import price_pickups
 from binledger.operators.screening import (
     Fault,
+    accepted,
     first_fault,
     refuse,
     refuse_orphans,
@@ -23,8 +24,10 @@ from binledger.operators.screening import (
 from binledger.operators.skew import skew_join
 from binledger.operators.updates import net_updates, patched
 from binledger.schema import PICKUP_FEED, PICKUPS
-from binledger.sources.scratch import stage_if_large
-from binledger.sources.tables import Tables
+from binledger.sources.feeds import handled
+from binledger.sources.scratch import stage, stage_if_large
+from binledger.sources.sieve import join_few
+from binledger.sources.tables import Tables, union_all
 
 SENT_COLUMNS = ["dump_date", "trash_can_id", "is_paid"]
 
@@ -72,8 +75,18 @@ def new_pickups(messages: DataFrame) -> DataFrame:
 
 
 def with_pickup_ids(tables: Tables, pickups: DataFrame) -> DataFrame:
-    """Number new pickups as the log's largest id plus ``seq``, alike in any run or micro-batch."""
-    return pickups.withColumn("coming_out_id", F.col("seq") + tables.highest_id("coming_out"))
+    """Number new pickups as the original log's largest id plus ``seq``, alike in any run."""
+    return pickups.withColumn("coming_out_id", F.col("seq") + tables.feed_id_base)
+
+
+def with_applied_edits(tables: Tables, messages: DataFrame) -> DataFrame:
+    """Add, marked ``is_applied``, the journal's edits of the pickups that valid messages edit."""
+    is_edit = is_op("update", "delete")
+    if (earlier := handled(tables, "pickup_feed", is_edit)) is None:
+        return messages
+    named = stage_if_large(messages.where(is_edit).select(PICKUPS.key).distinct())
+    applied = stage(join_few(accepted(earlier), named, PICKUPS.key))
+    return union_all([messages, applied.withColumn("is_applied", F.lit(True))])
 
 
 def net_edits(messages: DataFrame) -> DataFrame:
@@ -83,20 +96,20 @@ def net_edits(messages: DataFrame) -> DataFrame:
     return net_updates(writes, PICKUPS.key, SENT_COLUMNS, first_delete)
 
 
-def pickup_changes(
-    tables: Tables, messages: DataFrame, edited: DataFrame | None = None
-) -> DataFrame:
+def pickup_changes(tables: Tables, messages: DataFrame) -> DataFrame:
     """The net effect of valid messages, in one row per pickup that they touch.
 
     ``before`` and ``after`` hold the whole pickup; the first is null for an inserted pickup and
     the second for a deleted one. ``updates`` counts its messages, and ``deleted_by`` is the
-    ``seq`` of its first delete. Updates and deletes reach only pickups that were stored before.
-
-    A caller that has already joined the log to the :func:`net_edits` passes that as ``edited``.
+    ``seq`` of its first delete. Senders cannot know the id that an insert gets, so updates and
+    deletes reach only the pickups of the original log.
     """
-    if edited is None:
-        edits = stage_if_large(net_edits(messages))
-        edited = stage_if_large(tables["coming_out"].join(edits, PICKUPS.key))
+    edits, pickup_id = stage_if_large(net_edits(messages)), F.col("coming_out_id")
+    # The bounds reach the Parquet reader, which then skips the files of older and newer pickups.
+    named = messages.where(is_op("update", "delete"))
+    lowest, highest = (named.agg(bound(pickup_id)).scalar() for bound in (F.min, F.max))
+    in_reach = pickup_id.between(lowest, highest) & (pickup_id <= tables.feed_id_base)
+    edited = stage_if_large(join_few(tables["coming_out"].where(in_reach), edits, PICKUPS.key))
     pickup = F.struct(*PICKUPS.columns)
     edited = (
         edited.withColumn("before", pickup)

@@ -20,5 +20,6 @@ def tariffs(tables: Tables) -> DataFrame:
 def price_pickups(tables: Tables, pickups: DataFrame) -> DataFrame:
     """Set ``total_amount`` at today's tariff, whatever it was; null if there is no tariff."""
     charges = tariffs(tables).select("trash_can_id", F.col("charge").alias("total_amount"))
-    priced = skew_join(pickups.drop("total_amount"), charges, "trash_can_id", "left")
+    row_id = next((name for name in ("seq", "coming_out_id") if name in pickups.columns), None)
+    priced = skew_join(pickups.drop("total_amount"), charges, "trash_can_id", "left", row_id=row_id)
     return priced.select(*dict.fromkeys([*pickups.columns, "total_amount"]))

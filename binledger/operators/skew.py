@@ -82,7 +82,7 @@ def _slices_of_hot_keys(rows: DataFrame, keys: list[str]) -> Column | None:
     many hot keys as partitions.
     """
     # The cast makes the other side hash alike where it holds the key in a narrower type.
-    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
+    digest = F.xxhash64(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
     digests = rows.select(digest.alias("digest"))
     hot = _hot_digests(_Plan(digests.semanticHash(), shuffle_partitions(rows), digests))
     if not hot:

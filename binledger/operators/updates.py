@@ -3,6 +3,10 @@
 An update has the row's key, a ``seq`` that orders it, a ``sent_at`` and a ``set_columns`` list. It
 sets just the listed columns, possibly to null. To tell "set to null" from "left alone", a sent
 value travels in a one-field struct that is itself null where nothing was sent.
+
+An update may arrive after others with a higher ``seq`` have been applied. Those are then passed in
+again, marked ``is_applied``: they set nothing a second time, but keep the late one from undoing
+them.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from binledger.functions.dates import Moment, as_moment
 from binledger.operators.inserts import apply_write_rules
 from binledger.operators.ordered import OrderedScan, latest_of
 from binledger.operators.screening import (
+    accepted,
     comparable,
     first_fault,
     refuse,
@@ -29,9 +34,11 @@ from binledger.operators.screening import (
     value_faults,
 )
 from binledger.operators.skew import skew_join
-from binledger.schema import Table
-from binledger.sources.scratch import stage
-from binledger.sources.tables import Tables
+from binledger.schema import ORIGINALS, Table
+from binledger.sources.feeds import handled, is_change
+from binledger.sources.scratch import stage, stage_if_large
+from binledger.sources.sieve import join_few
+from binledger.sources.tables import Amendment, Tables, union_all
 
 # Columns that an update can change but never erase: sending a null leaves them as they are.
 _NEVER_ERASED = {"hazard_class"}
@@ -123,12 +130,15 @@ def net_updates(
 
     This is a plain aggregate, so a row with very many updates is reduced before the shuffle.
     """
+    is_new = F.isnull("is_applied") if "is_applied" in updates.columns else F.lit(True)
     last_sent = []
     for name in columns:
         turn = F.when(sent_value(name).isNotNull(), F.col("seq"))
+        # A late update can change which of the applied ones was the last to change anything.
+        last_open_turn = F.max(turn if name == "updated_at" else F.when(is_new, turn))
         last_sent.append(F.max_by(name, turn).alias(f"_new_{name}"))
-        last_sent.append((F.count(turn) > 0).alias(f"_sets_{name}"))
-    return updates.groupBy(*key).agg(F.count("*").alias("updates"), *last_sent, *aggregates)
+        last_sent.append((last_open_turn == F.max(turn)).alias(f"_sets_{name}"))
+    return updates.groupBy(*key).agg(F.count_if(is_new).alias("updates"), *last_sent, *aggregates)
 
 
 def patched(columns: Sequence[str]) -> dict[str, Column]:
@@ -136,16 +146,64 @@ def patched(columns: Sequence[str]) -> dict[str, Column]:
     return {c: F.when(F.col(f"_sets_{c}"), F.col(f"_new_{c}")).otherwise(F.col(c)) for c in columns}
 
 
-def apply_updates(tables: Tables, name: str, updates: DataFrame) -> DataFrame:
-    """The whole table after the accepted ``updates``; rows without one stay exactly as stored."""
+def first_stored(tables: Tables, name: str, columns: Sequence[str]) -> DataFrame:
+    """The key and ``columns`` of each row of a register, as they were before any update."""
+    key = tables.definition(name).key
+    stored = tables[name].select(*key, *columns)
+    if ORIGINALS[name] not in tables:
+        return stored
+    originals = tables[ORIGINALS[name]].select(*key, F.struct(*columns).alias("_original"))
+    first = F.coalesce("_original", F.struct(*columns))
+    return stored.join(originals, key, "left").select(*key, *(first[c].alias(c) for c in columns))
+
+
+def past_updates(tables: Tables, name: str) -> list[DataFrame]:
+    """The journalled updates, refused or not, that followed the rows of :func:`first_stored`."""
+    if ORIGINALS[name] not in tables:
+        return []
+    updates = handled(tables, "master_changes", is_change("update", name))
+    return [skew_join(updates, tables[ORIGINALS[name]], tables.definition(name).key, "left_semi")]
+
+
+def with_overtaking(tables: Tables, name: str, updates: DataFrame) -> DataFrame:
+    """Add all applied updates of each register row for which one of ``updates`` comes late."""
+    key = tables.definition(name).key
+    for applied in map(accepted, past_updates(tables, name)):
+        newest = applied.groupBy(key).agg(F.max("seq").alias("newest"))
+        oldest = updates.groupBy(key).agg(F.min("seq").alias("oldest"))
+        late = stage(oldest.join(newest, key).where("oldest < newest").select(key))
+        again = skew_join(applied, late, key, "left_semi").withColumn("is_applied", F.lit(True))
+        updates = union_all([updates, stage(again)])
+    return updates
+
+
+def updated_rows(tables: Tables, name: str, updates: DataFrame) -> Amendment:
+    """The rows that the accepted ``updates`` name, as they become and as they were."""
     table, stored = tables.definition(name), tables[name]
     if "updated_at" in table.columns:
-        updates = stamp_real_changes(table, stored, updates)
+        updates = stamp_real_changes(table, _starting_rows(tables, name, updates), updates)
     columns = editable_columns(table, updates)
-    touched = stored.join(net_updates(updates, table.key, columns), table.key)
-    touched = touched.withColumns(patched(columns)).select(stored.columns)
+    edits = stage_if_large(net_updates(updates, table.key, columns))
+    touched = join_few(stored, edits, table.key).withColumn("_was", F.struct(*stored.columns))
+    touched = touched.withColumns(patched(columns)).select(*stored.columns, "_was")
     touched = stage(apply_write_rules(tables, name, touched))
-    return touched.unionByName(stored.join(touched.select(table.key), table.key, "left_anti"))
+    return Amendment(name, touched.drop("_was"), touched.select("_was.*"))
+
+
+def apply_updates(tables: Tables, name: str, updates: DataFrame) -> DataFrame:
+    """The whole table after the accepted ``updates``; rows without one stay exactly as stored."""
+    return tables.amend(updated_rows(tables, name, updates))[name]
+
+
+def _starting_rows(tables: Tables, name: str, updates: DataFrame) -> DataFrame:
+    """Each row as the first of its ``updates`` found it."""
+    if "is_applied" not in updates.columns:
+        return tables[name]
+    table = tables.definition(name)
+    retraced = updates.where("is_applied").select(table.key).distinct()
+    originals = tables[ORIGINALS[name]].join(retraced, table.key, "left_semi")
+    others = tables[name].select(originals.columns).join(retraced, table.key, "left_anti")
+    return originals.unionByName(others)
 
 
 def update_rows(tables: Tables, name: str, changes: DataFrame, now: Moment) -> Tables:
@@ -163,10 +221,11 @@ def update_rows(tables: Tables, name: str, changes: DataFrame, now: Moment) -> T
     )
     judged = stage(refuse_bad_values(tables, name, updates))
     updates = typed(table, require_accepted(judged, action))
-    updated = apply_updates(tables, name, updates)
+    amended = tables.amend(updated_rows(tables, name, updates))
+    updated = amended[name]
     for field in table.fields:
         if field.unique and field.name in columns:
             value = comparable(field).alias("value")
             holders = skew_join(updated.select(value), updates.select(value).distinct(), "value")
             require_distinct(holders, F.col("value"), action)
-    return tables.replace({name: updated})
+    return amended

@@ -28,6 +28,7 @@ from binledger.schema import BILLING_DAY, LOAD_ORDER, NORMALISED, PICKUPS, REFUS
 from binledger.sources.store import Division, Draft
 from binledger.sources.tables import (
     BY_PICKUP_MONTH,
+    FEED_ID_BASE,
     Source,
     Tables,
     next_state,
@@ -55,7 +56,7 @@ def build_site_dataset(
     in ``refused_<table>``. Pickups are priced anew and stored by month.
     """
     raw = read_tables(spark, source)
-    with next_state(raw, out_dir) as draft:
+    with next_state(raw, out_dir, "build", rebuild=True) as draft:
         load_dataset(draft, raw)
     return union_all(_account_for(draft, table) for table in NORMALISED)
 
@@ -68,7 +69,7 @@ def rebuild_and_report(
     Returns the number of rows and the total of each report.
     """
     raw = read_tables(spark, source)
-    with next_state(raw, out_dir) as draft:
+    with next_state(raw, out_dir, "build", rebuild=True) as draft:
         loaded = load_dataset(draft, raw)
         reports = standard_reports(loaded, as_of)
         save(draft, reports)
@@ -102,7 +103,7 @@ def standard_reports(tables: Tables, as_of: date) -> dict[str, DataFrame]:
 def copy_dataset(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Publish the thirteen tables as they are, unjudged, and return their sizes."""
     tables = read_tables(spark, source)
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, rebuild=True) as draft:
         side_by_side(
             partial(draft.replace, t.name, tables[t.name].select(t.columns), _division_of(t))
             for t in NORMALISED
@@ -117,6 +118,7 @@ def load_dataset(draft: Draft, raw: Tables) -> Tables:
         parents = tables_in(draft)
         side_by_side(partial(_load_table, draft, parents, t, raw[t.name]) for t in group)
     draft.tables.pop("company_links", None)
+    draft.notes.pop(FEED_ID_BASE, None)
     return tables_in(draft)
 
 

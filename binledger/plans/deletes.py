@@ -15,7 +15,6 @@ from binledger.sources.tables import (
     Tables,
     next_state,
     read_tables,
-    row_counts,
     save,
     tables_in,
     union_all,
@@ -33,15 +32,17 @@ def delete_cascade(spark: SparkSession, source: Source, out_dir: str | None = No
     links, but its containers and their pickups stay.
     """
     tables = read_tables(spark, source)
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "delete with dependants") as draft:
         journal = record(draft, "master_changes", _judge_deletes(tables, CASCADING))
         save(draft, _without_deleted(tables, journal, CASCADING).unsaved)
     affected = [table.name for table in NORMALISED if table.name not in RESTRICTED]
-    before = row_counts(tables, affected).toDF("table_name", "rows_before")
-    after = row_counts(tables_in(draft), affected).toDF("table_name", "rows_after")
-    deleted = (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted")
-    counts = before.join(after, "table_name")
-    return counts.select("table_name", "rows_before", deleted, "rows_after")
+    marks = [spark.range(1).select(F.explode(F.lit(affected)).alias("table_name"))]
+    for is_after, state in ((False, tables), (True, tables_in(draft))):
+        when = F.lit(is_after).alias("is_after")
+        marks += [state[name].select(F.lit(name).alias("table_name"), when) for name in affected]
+    before, after = F.count_if(~F.col("is_after")), F.count_if("is_after")
+    counts = union_all(marks).groupBy("table_name").agg(before, before - after, after)
+    return counts.toDF("table_name", "rows_before", "rows_deleted", "rows_after")
 
 
 def delete_blockers(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def delete_blockers(spark: SparkSession, source: Source, out_dir: str | None = N
         for name in RESTRICTED
     )
     row = ["target", "row_id"]
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "delete unless in use") as draft:
         blockers = draft.append(DELETE_BLOCKERS, blockers)
         in_use = blockers.select(row).distinct().select(F.struct(row))
         judged = refuse_taken(judged, F.struct(row), in_use, "blocked")

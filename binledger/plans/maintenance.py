@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from binledger.sources.store import Store
 from binledger.sources.tables import save
@@ -16,3 +16,17 @@ def compact_store(spark: SparkSession, source: str) -> None:
     with Store(spark, source).publish() as draft:
         scattered = [name for name, table in draft.tables.items() if table.is_scattered]
         save(draft, {name: draft.read(name) for name in scattered})
+
+
+def expired_folders(spark: SparkSession, source: str, keep_releases: int = 2) -> DataFrame:
+    """List each ``folder`` of a store that none of its newest releases uses; nothing is removed.
+
+    Run it while no job writes to the store, whose unpublished folders would be listed too.
+    """
+    store = Store(spark, source)
+    newest = store.latest().number
+    kept = map(store.release, range(newest, max(newest - max(keep_releases, 1), 0), -1))
+    tables = (table for release in kept for table in release.tables.values())
+    in_use = {path.partition("/table=")[0] for table in tables for path in table.folders}
+    writes = {f"{store.data}/{name}" for name in store.data.names() if name.startswith("write=")}
+    return spark.createDataFrame([(path,) for path in sorted(writes - in_use)], "folder string")

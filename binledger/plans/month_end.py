@@ -4,44 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binledger.functions.dates import as_day, in_month, month_start
-from binledger.functions.money import or_zero, total, total_or_zero
-from binledger.operators.attribution import (
-    container_totals,
-    is_recyclable,
-    is_unpaid,
-    monthly_tenant_totals,
-    of_tenants,
-    per_link,
-    roll_up,
-    tenant_totals,
-)
-from binledger.operators.pickup_feed import judge_messages, pickup_changes, side
+from binledger.functions.money import or_zero, total_or_zero
+from binledger.operators.attribution import is_unpaid, monthly_tenant_totals, tenant_totals
+from binledger.operators.monthly_reports import publish_lines, report_lines, stale_months, summarise
+from binledger.operators.pickup_feed import judge_messages, pickup_changes, side, with_applied_edits
 from binledger.operators.screening import accepted
 from binledger.plans.pickups import apply_messages
 from binledger.schema import BILLING_DAY
 from binledger.sources.feeds import pending
 from binledger.sources.scratch import stage
-from binledger.sources.store import BY_MONTH, Store, distinct_values
+from binledger.sources.store import BY_MONTH, Store
 from binledger.sources.tables import (
     BY_PICKUP_MONTH,
     Source,
     Tables,
     next_state,
     read_tables,
-    side_by_side,
     tables_in,
-    union_all,
 )
 
-# The reports that are published for every month, each with the column that it totals.
-MONTHLY_REPORTS = {"bills": "bill", "workshop_volumes": "volume", "recycling": "volume"}
+MONTHLY_REPORTS = ("bills", "workshop_volumes", "recycling")
 
 
 def close_month(
@@ -53,7 +41,7 @@ def close_month(
     Closing a month again replaces that month's ``statements`` only.
     """
     tables = read_tables(spark, source)
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "merge pickups") as draft:
         apply_messages(draft, tables, pending(tables, "pickup_feed"))
         statements = _statements(tables_in(draft), as_of).withColumn("month", month_start(as_of))
         issued = draft.replace_divisions("statements", statements, BY_MONTH, [as_of.replace(day=1)])
@@ -91,7 +79,7 @@ def restate_bills(spark: SparkSession, source: Source, out_dir: str | None = Non
         return monthly_tenant_totals(tables, pickups).select(*key, or_zero("amount").alias(name))
 
     valid = accepted(judge_messages(tables, pending(tables, "pickup_feed")))
-    changes = stage(pickup_changes(tables, stage(valid)))
+    changes = stage(pickup_changes(tables, with_applied_edits(tables, stage(valid))))
     taken_back = side(changes, "before").withColumn("total_amount", -F.col("total_amount"))
     movements = BY_PICKUP_MONTH.add_to(side(changes, "after").unionByName(taken_back))
     adjustments = bills(movements, "adjustment").where(F.col("adjustment") != 0)
@@ -119,44 +107,14 @@ def publish_monthly_reports(
 ) -> DataFrame:
     """Publish the bill, workshop and recycling reports of every month, and summarise them.
 
-    Each release notes the months done so far, so a restart takes up only the missing ones, and
-    the months of the days in ``republish``. The log is read once, however many releases follow.
+    A run takes up only the months that are missing or whose input has changed, and those of the
+    days in ``republish``. Their pickups are summed once, however many releases follow.
     """
     tables, store = read_tables(spark, source), Store(spark, out_dir)
-    again = {day.replace(day=1) for day in republish}
-    done = set(map(date.fromisoformat, store.latest().notes.get("published_months", [])))
-    due = tables.pickups.where(F.isnotnull("month") & ~F.col("month").isin(sorted(done - again)))
-    emptied = stage(container_totals(tables, due, "month"))
-    reports = _monthly_reports(tables, emptied)
-    lines = dict(zip(reports, side_by_side(partial(stage, rows) for rows in reports.values())))
-    missing = sorted(again.union(distinct_values(emptied, "month")))
-    for months in list(batched(missing, months_per_release)) or [()]:
-        done.update(months)
-        in_months = F.col("month").isin(*months)
+    again = dict.fromkeys(day.replace(day=1) for day in republish)
+    due = again | stale_months(tables, store.latest(), MONTHLY_REPORTS)
+    lines = report_lines(tables, due, MONTHLY_REPORTS)
+    for months in list(batched(sorted(due), months_per_release)) or [()]:
         with store.publish() as draft:
-            draft.notes["published_months"] = sorted(map(str, done))
-            side_by_side(
-                partial(draft.replace_divisions, name, rows.where(in_months), BY_MONTH, months)
-                for name, rows in lines.items()
-            )
-    published = union_all(
-        draft.read(f"{report}_by_month").select(
-            "month", F.lit(report).alias("report"), F.col(column).alias("value")
-        )
-        for report, column in MONTHLY_REPORTS.items()
-    )
-    return published.groupBy("month", "report").agg(
-        F.count("*").alias("line_count"), total("value").alias("total")
-    )
-
-
-def _monthly_reports(tables: Tables, emptied: DataFrame) -> dict[str, DataFrame]:
-    bills = of_tenants(tables, roll_up(per_link(tables, emptied), "company_id", "month"))
-    at_workshops = roll_up(emptied, "workshop_id", "month").join(tables["workshops"], "workshop_id")
-    recycled = roll_up(emptied.where(is_recyclable()), "category_id", "month")
-    recycled = recycled.join(tables["price_list"], "category_id")
-    return {
-        "bills_by_month": bills.select("month", "id", "short_name", F.col("amount").alias("bill")),
-        "workshop_volumes_by_month": at_workshops.select("month", "workshop_id", "name", "volume"),
-        "recycling_by_month": recycled.select("month", "category_id", "category_name", "volume"),
-    }
+            publish_lines(draft, lines, {month: due[month] for month in months})
+    return summarise(draft, MONTHLY_REPORTS)

@@ -24,7 +24,7 @@ def onboard_companies(spark: SparkSession, source: Source, out_dir: str | None =
     """
     tables = read_tables(spark, source)
     judged = settle_rivals(judge_alone(tables, pending(tables, "company_requests")))
-    with next_state(tables.unnested(), out_dir) as draft:
+    with next_state(tables.unnested(), out_dir, "onboard companies") as draft:
         numbered = with_company_ids(tables, record(draft, "company_requests", judged))
         side_by_side(partial(draft.append, name, rows) for name, rows in new_rows(numbered).items())
     return statuses(numbered)

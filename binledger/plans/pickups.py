@@ -13,24 +13,26 @@ from binledger.functions.money import total
 from binledger.operators.pickup_feed import (
     is_op,
     judge_messages,
-    net_edits,
     new_pickups,
     pickup_changes,
     refuse_spoiled_batches,
     refuse_unmatched,
     side,
+    with_applied_edits,
     with_pickup_ids,
 )
 from binledger.operators.pricing import price_pickups, tariffs
 from binledger.operators.screening import accepted
 from binledger.operators.skew import skew_join
-from binledger.schema import BILLING_DAY, PICKUPS
-from binledger.sources.feeds import pending, record
-from binledger.sources.scratch import stage, stage_if_large
-from binledger.sources.sizes import is_small
+from binledger.schema import BILLING_DAY, JOURNALS, PICKUPS
+from binledger.sources.feeds import handled, pending, record
+from binledger.sources.scratch import stage
+from binledger.sources.sieve import join_few
 from binledger.sources.store import Draft, Store
 from binledger.sources.tables import (
     BY_PICKUP_MONTH,
+    FEED_ID_BASE,
+    Amendment,
     Source,
     Tables,
     next_state,
@@ -47,64 +49,79 @@ def ingest_pickup_batches(
     """Append the feed's new pickups with defaults, ids and prices; one bad row rejects its batch.
 
     Returns every insert with its ``status``: ``inserted``, ``invalid``, or ``rolled_back`` because
-    another insert of its batch is invalid.
+    another insert of its batch is invalid. A batch may be spread over several runs: if its invalid
+    row comes last, the pickups that it had added are taken out again, and returned too.
     """
     tables = read_tables(spark, source)
-    inserts = pending(tables, "pickup_feed", is_op("insert"))
-    judged = refuse_spoiled_batches(stage(judge_messages(tables, inserts)))
-    with next_state(tables, out_dir) as draft:
+    inserts = stage(judge_messages(tables, pending(tables, "pickup_feed", is_op("insert"))))
+    judged = refuse_spoiled_batches(_with_batch_mates(tables, inserts))
+    with next_state(tables, out_dir, "insert pickups") as draft:
+        draft.notes[FEED_ID_BASE] = tables.feed_id_base
+        withdrawn = []
+        if "was_stored" in judged.columns:
+            spoiled = judged.where(F.col("was_stored") & F.isnotnull("reason"))
+            withdrawn.append(_withdraw(draft, tables, spoiled))
+            judged = judged.where(F.isnull("was_stored"))
         journal = record(draft, "pickup_feed", judged)
         pickups = with_pickup_ids(tables, price_pickups(tables, new_pickups(accepted(journal))))
         draft.append("coming_out", pickups.select(PICKUPS.columns))
+    refused = union_all([journal.where(F.isnotnull("reason")), *withdrawn])
     status = F.when(F.col("reason") == "rolled_back", "rolled_back").otherwise("invalid")
     return union_all(
         [
             pickups.select("seq", "batch_id", F.lit("inserted").alias("status"), *PICKUPS.columns),
-            journal.where(F.isnotnull("reason")).select("seq", "batch_id", status.alias("status")),
+            refused.select("seq", "batch_id", status.alias("status")),
         ]
     )
 
 
+def _with_batch_mates(tables: Tables, judged: DataFrame) -> DataFrame:
+    """Add the journal's inserts of the same batches, each with whether it ``was_stored``."""
+    if (earlier := handled(tables, "pickup_feed", is_op("insert"))) is None:
+        return judged
+    mates = stage(skew_join(earlier, judged.select("batch_id").distinct(), "batch_id", "left_semi"))
+    return union_all([judged, mates.withColumn("was_stored", F.isnull("reason"))])
+
+
+def _withdraw(draft: Draft, tables: Tables, rolled_back: DataFrame) -> DataFrame:
+    """Take the pickups of these inserts out of the log, and correct their journal entries."""
+    journal = JOURNALS["pickup_feed"]
+    messages = stage(rolled_back.select(journal.columns))
+    if not messages.isEmpty():
+        ids = with_pickup_ids(tables, messages).select(PICKUPS.key)
+        stored = stage(join_few(tables["coming_out"], ids, PICKUPS.key))
+        draft.upsert("coming_out", stored.limit(0), PICKUPS.key, removed=stored)
+        draft.upsert(journal.name, messages, ["seq"])
+    return messages
+
+
 def apply_messages(draft: Draft, tables: Tables, messages: DataFrame) -> DataFrame:
     """Write the log after ``messages`` and their journal entries, and return the changes.
 
-    Few edits are broadcast, and only their months are rewritten. Many edits make the log go
-    through a shuffle, so one join both finds the edited pickups and writes all the others.
+    A late message never undoes one with a higher ``seq``. Of a log stored by month, only the months
+    in which a pickup really changes are rewritten.
     """
-    log, judged = tables["coming_out"], stage(judge_messages(tables, messages))
-    valid = accepted(judged)
-    edits = stage_if_large(net_edits(valid))
-    if is_small(edits):
-        changes = stage(pickup_changes(tables, valid, log.join(F.broadcast(edits), PICKUPS.key)))
-        write = partial(draft.upsert, key=PICKUPS.key, removed=side(changes, "before"))
-    else:
-        changes = stage(pickup_changes(tables, valid, _set_edited_aside(draft, log, edits)))
-        write = draft.append
+    judged = stage(judge_messages(tables, messages))
+    changes = stage(pickup_changes(tables, with_applied_edits(tables, accepted(judged))))
+    draft.notes[FEED_ID_BASE] = tables.feed_id_base
+    real = changes.where(~F.col("before").eqNullSafe(F.col("after")))
+    amendment = Amendment("coming_out", side(real, "after"), side(real, "before"))
     side_by_side(
         [
-            partial(write, "coming_out", side(changes, "after")),
+            partial(amendment.write, draft),
             partial(record, draft, "pickup_feed", refuse_unmatched(judged, changes)),
         ]
     )
     return changes
 
 
-def _set_edited_aside(draft: Draft, log: DataFrame, edits: DataFrame) -> DataFrame:
-    """Write the log without its edited pickups, and return those joined to their edits."""
-    joined = log.join(edits, PICKUPS.key, "left")
-    destination = F.when(F.isnull("updates"), "coming_out").otherwise("edited")
-    columns = {"coming_out": log.columns, "edited": joined.columns}
-    draft.split(joined, destination, columns, draft.tables["coming_out"].division)
-    return draft.take("edited")
-
-
 def update_pickups(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Apply the feed's payments and corrections, and return the pickups they touched.
 
     Any update reprices its pickup at today's tariff, even one that only marks it paid.
     """
     tables = read_tables(spark, source)
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "update pickups") as draft:
         changes = apply_messages(draft, tables, pending(tables, "pickup_feed", is_op("update")))
     return changes.select("after.*", F.col("before.total_amount").alias("old_amount"), "updates")
 
@@ -112,7 +129,7 @@ def update_pickups(spark: SparkSession, source: Source, out_dir: str | None = No
 def merge_pickup_feed(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Merge the feed's inserts, updates and deletes, each judged alone, and return the new log."""
     tables = read_tables(spark, source)
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "merge pickups") as draft:
         apply_messages(draft, tables, pending(tables, "pickup_feed"))
     return tables_in(draft)["coming_out"]
 
@@ -134,7 +151,7 @@ def backfill_amounts(spark: SparkSession, source: Source, out_dir: str | None =
         .withColumn("total_amount", F.col("charge"))
         .select(*PICKUPS.columns, outcome.alias("outcome"))
     )
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "backfill amounts") as draft:
         draft.replace("coming_out", log.where(~unpriced).unionByName(filled.drop("outcome")))
     return filled.select("coming_out_id", "total_amount", "outcome")
 

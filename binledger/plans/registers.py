@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binledger.functions.money import total, total_or_zero
-from binledger.operators.attribution import containers, is_unpaid, of_tenants, per_link
+from binledger.operators.attribution import is_unpaid, of_tenants, per_link
 from binledger.operators.inserts import complete_inserts, judge_inserts
 from binledger.operators.ordered import OrderedScan, total_of
 from binledger.operators.pricing import tariffs
 from binledger.operators.screening import accepted
 from binledger.operators.skew import skew_join
-from binledger.operators.updates import apply_updates, judge_updates, trace_updates
-from binledger.schema import AUDIT_COLUMNS, CONTAINERS, TABLES
+from binledger.operators.updates import (
+    apply_updates,
+    editable_columns,
+    first_stored,
+    judge_updates,
+    past_updates,
+    trace_updates,
+    with_overtaking,
+)
+from binledger.schema import AUDIT_COLUMNS, CONTAINERS, ORIGINALS, TABLES
 from binledger.sources.feeds import record, register_changes
 from binledger.sources.scratch import stage
 from binledger.sources.tables import (
@@ -115,16 +123,18 @@ def tariff_change_impact(
 def container_history(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Publish every version of each container's category, size and place, with its period.
 
-    Version 1 is the stored row. Each pending update that changes a value, valid or not, starts
-    the next. The table is replaced as a whole, so running again doubles nothing.
+    Version 1 is the row as first stored. Each update that changes a value, valid or not and applied
+    or still pending, starts the next. The table is replaced whole, so a rerun doubles nothing.
     """
     tables = read_tables(spark, source)
     key, tracked = "trash_can_id", ["category_id", "value", "workshop_id"]
-    updates = register_changes(tables, "update", "trash_cans")
+    originals = first_stored(tables, "trash_cans", tracked)
+    pending = register_changes(tables, "update", "trash_cans")
+    updates = union_all([pending, *past_updates(tables, "trash_cans")])
     updates = stage(updates.select(key, "seq", "sent_at", "set_columns", *tracked))
     scan = OrderedScan(updates, [key], ["seq"])
     is_change = F.col("before") != F.col("after")
-    traced = trace_updates(scan, tables["trash_cans"], updates, key, tracked)
+    traced = trace_updates(scan, originals, updates, key, tracked)
     changes = scan.preceding(traced, earlier=total_of(is_change.cast("int"))).where(is_change)
 
     # A change ends one version and begins the next. Grouping by version puts the halves together.
@@ -138,7 +148,7 @@ def container_history(spark: SparkSession, source: Source, out_dir: str | None =
         F.when(~begins, F.col("sent_at")).alias("valid_to"),
     )
     history = (
-        union_all([halves, containers(tables).withColumn("version", F.lit(1))])
+        union_all([halves, originals.withColumn("version", F.lit(1))])
         .groupBy(key, "version")
         .agg(*(F.max(name).alias(name) for name in (*tracked, "valid_from", "valid_to")))
     )
@@ -154,7 +164,7 @@ def _insert(
     judged = stage(judge_inserts(tables, name, messages.drop(ignored), F.col("sent_at")))
     added = complete_inserts(tables, name, accepted(judged), gapless)
     added = stage(added.select("seq", *TABLES[name].columns))
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, f"insert {name}") as draft:
         side_by_side(
             [
                 partial(draft.append, name, added.drop("seq")),
@@ -165,8 +175,21 @@ def _insert(
 
 
 def _update(tables: Tables, out_dir: str | None, name: str) -> DataFrame:
-    """Publish a register with its pending updates, and return it."""
+    """Publish a register with its pending updates, and return it.
+
+    A row is set aside before the first update that names it. With the journal, that is its history.
+    """
+    table = tables.definition(name)
     judged = judge_updates(tables, name, register_changes(tables, "update", name))
-    with next_state(tables, out_dir) as draft:
-        applied = accepted(record(draft, "master_changes", judged))
-        return draft.replace(name, apply_updates(tables, name, applied))
+    with next_state(tables, out_dir, f"update {name}") as draft:
+        journal = record(draft, "master_changes", judged)
+        named = tables[name].join(journal.select(table.key).distinct(), table.key, "left_semi")
+        originals = named.select(*table.key, *editable_columns(table, journal))
+        if ORIGINALS[name] in tables:
+            originals = originals.join(tables[ORIGINALS[name]], table.key, "left_anti")
+
+        def write_register() -> DataFrame:
+            updates = with_overtaking(tables, name, accepted(journal))
+            return draft.replace(name, apply_updates(tables, name, updates))
+
+        return side_by_side([write_register, partial(draft.append, ORIGINALS[name], originals)])[0]

@@ -37,7 +37,7 @@ def rekey_companies(spark: SparkSession, source: Source, out_dir: str | None = N
     same old or new id, or else is ``applied``.
     """
     tables = read_tables(spark, source)
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "rekey companies") as draft:
         journal = _record_rekeys(draft, tables, "companies")
         save(draft, with_new_ids(tables, "companies", accepted(journal)).unsaved)
     counted = {"container_links": "trash_cans_companies", "other_links": "company_links"}
@@ -56,7 +56,7 @@ def rekey_companies(spark: SparkSession, source: Source, out_dir: str | None = N
 def rekey_containers(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Renumber containers across their links and the log, and return the pickups that moved."""
     tables = read_tables(spark, source)
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "rekey containers") as draft:
         applied = accepted(_record_rekeys(draft, tables, "trash_cans"))
         save(draft, with_new_ids(tables, "trash_cans", applied).unsaved)
     new_ids = applied.select("trash_can_id", "new_trash_can_id")
@@ -71,7 +71,7 @@ def rekey_containers(spark: SparkSession, source: Source, out_dir: str | None =
 def rekey_registers(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Renumber companies and containers in one release, and return the links between them."""
     tables = renumbered = read_tables(spark, source)
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "rekey registers") as draft:
         for name in ("companies", "trash_cans"):
             applied = accepted(_record_rekeys(draft, tables, name))
             renumbered = with_new_ids(renumbered, name, applied)
@@ -93,7 +93,7 @@ def merge_duplicate_companies(
         F.min("company_id").alias("survivor"), F.count("*").alias("holders")
     )
     members = skew_join(holders, tax_ids.where("holders > 1").drop("holders"), "inn")
-    with next_state(tables, out_dir) as draft:
+    with next_state(tables, out_dir, "merge companies") as draft:
         folded_in = members.where(F.col("company_id") != F.col("survivor"))
         folded_in = draft.append(MERGED_COMPANIES, folded_in)
         flat = tables.unnested()

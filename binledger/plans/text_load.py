@@ -1,14 +1,25 @@
-"""Bulk-loading a table from positional text rows."""
+"""Loading a table from positional text rows, or adding such rows to it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binledger.operators.screening import refuse_unreadable, require_accepted, typed
-from binledger.schema import TABLES
+from binledger.operators.inserts import complete_inserts, judge_inserts
+from binledger.operators.pickup_feed import refuse_spoiled_batches
+from binledger.operators.screening import (
+    accepted,
+    refuse,
+    refuse_repeats,
+    refuse_unreadable,
+    require_accepted,
+    typed,
+)
+from binledger.schema import LOAD_HEADER, LOAD_JOURNAL, TABLES
+from binledger.sources.scratch import stage
 from binledger.sources.store import Store
-from binledger.sources.text import read_text
+from binledger.sources.tables import Amendment, Tables, next_state, read_tables, union_all
+from binledger.sources.text import parse_lines, read_text
 
 
 def load_from_text(
@@ -26,3 +37,48 @@ def load_from_text(
         draft.split(rows, destination, {table: declared.columns, "malformed": rows.columns})
         require_accepted(draft.take("malformed"), f"load {table} from {source}")
         return draft.read(table)
+
+
+def append_from_text(spark: SparkSession, source: str, table: str, files: str) -> DataFrame:
+    """Append the records of text files to a table of a store, under all of its write rules.
+
+    A line holds ``seq``, ``batch_id``, ``sent_at`` and then the table's columns. Unsent values take
+    their defaults, rows without an id are numbered in order of ``seq``, and pickups are priced. A
+    faulty record is ``refused``, and those of this load that share its ``batch_id`` are
+    ``rolled_back``. Every line goes into ``load_journal``, and counts once however often it is
+    loaded.
+
+    Returns ``seq``, ``status``, ``reason`` and the stored ``row_id`` of each distinct line.
+    """
+    tables = read_tables(spark, source)
+    declared, of_table = tables.held_definition(table), F.col("table_name") == table
+    fresh = lines = spark.read.text(files).toDF("line").distinct()
+    if LOAD_JOURNAL in tables:
+        fresh = lines.join(tables[LOAD_JOURNAL].where(of_table), "line", "left_anti")
+    judged = stage(_judge_records(tables, table, fresh))
+    added = stage(complete_inserts(tables, table, accepted(judged), gapless=True))
+    row_id = F.col(declared.serial) if declared.serial else F.lit(None).cast("bigint")
+    entries = union_all(
+        [
+            added.select("seq", "line", row_id.alias("row_id")),
+            judged.where(F.isnotnull("reason")).select("seq", "line", "reason"),
+        ]
+    )
+    if not added.isEmpty():
+        tables = tables.amend(Amendment(table, added.select(declared.columns)))
+    with next_state(tables, source, f"append to {table}") as draft:
+        draft.append(LOAD_JOURNAL, entries.withColumn("table_name", F.lit(table)))
+    reason = F.col("reason")
+    status = F.when(reason.isNull(), "inserted").when(reason == "rolled_back", reason)
+    outcomes = draft.read(LOAD_JOURNAL).where(of_table).join(lines, "line", "left_semi")
+    return outcomes.select("seq", status.otherwise("refused").alias("status"), "reason", "row_id")
+
+
+def _judge_records(tables: Tables, table: str, lines: DataFrame) -> DataFrame:
+    records = parse_lines(lines, [*LOAD_HEADER.columns, *TABLES[table].columns])
+    # A sender's amount is never used, so a faulty one is harmless.
+    records = typed(LOAD_HEADER, refuse_unreadable(LOAD_HEADER, records)).drop("total_amount")
+    unordered = F.when(F.coalesce(F.col("seq") <= 0, F.lit(True)), "seq:not_positive")
+    records = stage(refuse(records, unordered))
+    records = refuse_repeats(records, [F.col("seq")], F.col("line"), "seq:duplicate")
+    return refuse_spoiled_batches(stage(judge_inserts(tables, table, records, F.col("sent_at"))))

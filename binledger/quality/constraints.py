@@ -16,6 +16,9 @@ from binledger.operators.screening import (
 from binledger.operators.skew import skew_join
 from binledger.schema import COMPANY_LINKS, COMPANY_REQUESTS, NORMALISED, Table
 from binledger.sources.feeds import pending
+from binledger.sources.scratch import stage
+from binledger.sources.sieve import join_few
+from binledger.sources.sizes import is_small
 from binledger.sources.tables import Source, Tables, read_tables, union_all
 
 
@@ -66,7 +69,10 @@ def check_unique(spark: SparkSession, source: Source, serial_ids: bool = False)
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """One row for each non-null id that names a parent row which does not exist."""
+    """One row for each non-null id that names a parent row which does not exist.
+
+    A large table is not shuffled: its distinct ids are checked, and then the few orphans fetched.
+    """
     tables = read_tables(spark, source)
     findings = []
     for table in _held(tables):
@@ -75,7 +81,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
                 *row_identity(table), _linked_id(table), parent_id(field).alias("missing_id")
             ).dropna(subset="missing_id")
             stored = tables[field.parent].select(F.col(field.name).alias("missing_id"))
-            orphans = skew_join(named, stored, "missing_id", "left_anti")
+            orphans = _orphans(named, stored)
             findings.append(orphans.withColumn("column_name", F.lit(field.name)))
     shown = ["table_name", "column_name", "row_id", "linked_id", "missing_id"]
     return union_all(findings).select(shown)
@@ -131,3 +137,12 @@ def _repeated(
         .where(F.col("copies") > 1)
         .drop(*parts)
     )
+
+
+def _orphans(named: DataFrame, stored: DataFrame) -> DataFrame:
+    (key,) = stored.columns
+    if is_small(stored) or is_small(named):
+        return skew_join(named, stored, key, "left_anti")
+    # An anti join would be pushed below the distinct, and so shuffle every row after all.
+    ids = named.select(key).distinct().join(stored.withColumn("known", F.lit(True)), key, "left")
+    return join_few(named, stage(ids.where(F.isnull("known")).select(key)), [key])

@@ -12,13 +12,14 @@ from binledger.schema import JOURNALS, REFUSED
 from binledger.sources.scratch import temporary_staging
 from binledger.sources.store import Draft, Release, Store
 from binledger.sources.tables import (
+    CHANGES,
     Source,
     Tables,
+    next_state,
     read_tables,
     save,
     tables_in,
     union_all,
-    write_tables,
 )
 
 # The table that the messages of a feed without a ``target`` column write to.
@@ -37,8 +38,9 @@ def replay_all_writes(spark: SparkSession, source: Source, out_dir: str | None =
     """
     store = Store(spark, out_dir)
     workspace = Store(spark, str(store.root / f"replay-{store.latest().number + 1}"))
-    finished = _run_phases(read_tables(spark, source), workspace)
-    published = write_tables(tables_in(finished), str(store.root))
+    finished = tables_in(_run_phases(read_tables(spark, source), workspace))
+    with next_state(finished, str(store.root), "replay feeds") as draft:
+        published = tables_in(draft)
     outcome = F.coalesce("reason", F.lit("applied")).alias("outcome")
     messages = union_all(
         published[journal.name].select(
@@ -57,6 +59,7 @@ def _run_phases(source: Tables, workspace: Store) -> Release:
     if source.unsaved or workspace.latest().notes.get("origin") != origin:
         with workspace.publish() as draft:
             draft.tables, draft.notes = dict(source.stored), {"origin": origin, "phases_done": 0}
+            draft.notes[CHANGES] = source.notes.get(CHANGES, {})
             save(draft, source.unsaved)
     phases = (_load_if_raw, replay_registers, replay_pickups)
     for phase in phases[workspace.latest().notes["phases_done"] :]:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binledger.functions.arrays import median_of
 from binledger.functions.dates import AsOf, as_day
 from binledger.functions.money import charge
-from binledger.operators.ordered import OrderedScan, as_of_join, latest_of, total_of
+from binledger.operators.ordered import BLOCK, OrderedScan, as_of_join, latest_of, total_of
 from binledger.operators.skew import skew_join
-from binledger.operators.updates import in_force, sent_value
+from binledger.operators.updates import first_stored, in_force, past_updates, sent_value
 from binledger.schema import BILLING_DAY, TABLES
 from binledger.sources.feeds import pending, register_changes
 from binledger.sources.scratch import stage
-from binledger.sources.tables import Source, Tables, read_tables
+from binledger.sources.tables import Source, Tables, read_tables, union_all
 
 
 def container_service_gaps(
@@ -46,17 +46,31 @@ def container_service_gaps(
 
 
 def container_charge_periods(spark: SparkSession, source: Source) -> DataFrame:
-    """Each container's runs of pickups at one amount: the history that the price list lacks."""
+    """Each container's runs of pickups at one amount: the history that the price list lacks.
+
+    The log is shuffled once, and shrinks to the runs within each block. Only those runs are joined
+    up across blocks and numbered.
+    """
     pickups = read_tables(spark, source)["coming_out"].drop("is_paid").dropna()
-    scan = OrderedScan(pickups, ["trash_can_id"], ["dump_date", "coming_out_id"])
+    key, order = "trash_can_id", ["dump_date", "coming_out_id"]
+    blocks = OrderedScan(pickups, [key], order).with_blocks(pickups)
+    in_block = Window.partitionBy(key, BLOCK).orderBy(order)
     starts_period = ~F.col("total_amount").eqNullSafe(F.col("amount_before"))
-    compared = scan.preceding(pickups, amount_before=latest_of("total_amount"))
+    runs = stage(
+        blocks.withColumn("amount_before", F.lag("total_amount").over(in_block))
+        .withColumn("run", F.count_if(starts_period).over(in_block))
+        .groupBy(key, BLOCK, "run", "total_amount")
+        .agg(F.min("dump_date"), F.max("dump_date"), F.count("*"))
+        .toDF(key, "block", "run", "total_amount", "first_date", "last_date", "pickups")
+    )
+    scan = OrderedScan(runs, [key], ["block", "run"])
+    compared = scan.preceding(runs, amount_before=latest_of("total_amount"))
     counted = scan.preceding(compared, periods_before=total_of(starts_period.cast("int")))
     period_no = F.col("periods_before") + starts_period.cast("int")
-    return counted.groupBy("trash_can_id", period_no.alias("period_no"), "total_amount").agg(
-        F.min("dump_date").alias("first_date"),
-        F.max("dump_date").alias("last_date"),
-        F.count("*").alias("pickups"),
+    return counted.groupBy(key, period_no.alias("period_no"), "total_amount").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("pickups").alias("pickups"),
         F.max(F.when(starts_period, F.col("amount_before"))).alias("previous_amount"),
     )
 
@@ -64,7 +78,8 @@ def container_charge_periods(spark: SparkSession, source: Source) -> DataFrame:
 def price_at_send_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each new pickup of the feed, priced by the tariff and size in force when it was sent.
 
-    Register updates count as sent, unchecked, from their own ``sent_at`` onwards.
+    Register updates count as sent, unchecked, from their own ``sent_at`` onwards, whether they have
+    been applied since or are still pending.
     """
     tables = read_tables(spark, source)
     inserts = pending(tables, "pickup_feed", F.col("op") == "insert")
@@ -79,9 +94,10 @@ def _with_values_in_force(
 ) -> DataFrame:
     """Add ``columns`` of the register row that each pickup names, as of its ``sent_at``."""
     key = TABLES[register].serial
-    stored = tables[register].select(key, F.struct(*columns).alias("stored"))
+    stored = first_stored(tables, register, columns).select(key, F.struct(*columns).alias("stored"))
     sent = {f"sent_{name}": sent_value(name) for name in columns}
-    updates = register_changes(tables, "update", register)
+    pending_updates = register_changes(tables, "update", register)
+    updates = union_all([pending_updates, *past_updates(tables, register)])
     updates = updates.withColumns({**sent, "is_pickup": F.lit(False)})
     timed = stage(skew_join(pickups, stored, key, how).withColumn("is_pickup", F.lit(True)))
     joined = as_of_join(timed, updates, key, ["sent_at", "is_pickup", "seq"], list(sent))

@@ -276,6 +276,13 @@ REFUSED = {table.name: f"refused_{table.name}" for table in NORMALISED}
 MERGED_COMPANIES = "merged_companies"
 DELETE_BLOCKERS = "delete_blockers"
 
+# What a text record of a new row begins with, and where every such record is kept once loaded.
+LOAD_HEADER = _table("load_header", _SEQ, Field("batch_id", "bigint"), _SENT_AT)
+LOAD_JOURNAL = "load_journal"
+
+# Where a register keeps its rows as they were before the first update that named them.
+ORIGINALS = {table.name: f"original_{table.name}" for table in NORMALISED}
+
 # Where the export layout keeps five of the normalised tables.
 NESTED_AS = {LEADERS.name: "leader", LEASES.name: "lease"}
 LINK_TYPES = {
@@ -287,4 +294,11 @@ LINK_TYPES = {
 TABLES = {table.name: table for table in (*NORMALISED, COMPANY_LINKS, *FEEDS, *JOURNALS.values())}
 
 # Everything that belongs to a state of the dataset, as opposed to results computed from one.
-STATE = {*TABLES, *REFUSED.values(), MERGED_COMPANIES, DELETE_BLOCKERS}
+STATE = {
+    *TABLES,
+    *REFUSED.values(),
+    *ORIGINALS.values(),
+    MERGED_COMPANIES,
+    DELETE_BLOCKERS,
+    LOAD_JOURNAL,
+}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binledger.schema import JOURNALS, TABLES
-from binledger.sources.store import Draft
+from binledger.sources.store import Division, Draft
 from binledger.sources.tables import Tables
 
 
@@ -34,10 +34,19 @@ def unhandled(feed: str, messages: DataFrame, *states: Tables) -> DataFrame:
     return fresh
 
 
+def handled(tables: Tables, feed: str, wanted: Column) -> DataFrame | None:
+    """The ``wanted`` messages in the feed's journal with their ``reason``, if it has one."""
+    journal = JOURNALS[feed].name
+    return tables[journal].where(wanted) if journal in tables else None
+
+
+def is_change(op: str, *registers: str) -> Column:
+    return (F.col("op") == op) & F.col("target").isin(*registers)
+
+
 def register_changes(tables: Tables, op: str, *registers: str) -> DataFrame:
     """The pending ``master_changes`` of one kind for the given tables."""
-    wanted = (F.col("op") == op) & F.col("target").isin(*registers)
-    return pending(tables, "master_changes", wanted)
+    return pending(tables, "master_changes", is_change(op, *registers))
 
 
 def named_id(registers: Iterable[str], prefix: str = "") -> Column:
@@ -48,10 +57,13 @@ def named_id(registers: Iterable[str], prefix: str = "") -> Column:
     return F.coalesce(*ids)
 
 
-def record(draft: Draft, feed: str, judged: DataFrame) -> DataFrame:
+def record(
+    draft: Draft, feed: str, judged: DataFrame, division: Division | None = None
+) -> DataFrame:
     """Add messages with their ``reason`` to the journal, and return them as stored."""
     journal = JOURNALS[feed]
-    return draft.append(journal.name, judged.select(journal.columns))
+    stored = draft.append(journal.name, judged.select(journal.columns), division)
+    return stored.select(journal.columns)
 
 
 def refused_messages(tables: Tables, feed: str) -> DataFrame:

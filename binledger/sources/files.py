@@ -41,6 +41,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def stamp(self) -> tuple[int, int]:
+        """The total size and the time of the last change, by which to notice another."""
+        size = self._fs.getContentSummary(self._path).getLength()
+        return size, self._fs.getFileStatus(self._path).getModificationTime()
+
     def last_match(self, pattern: str) -> SharedPath | None:
         """The entry of this folder whose name sorts last among those that match a glob pattern."""
         matches = self._fs.globStatus(self._hadoop_path(self._path, pattern))

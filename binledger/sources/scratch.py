@@ -11,6 +11,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +57,11 @@ def _application_folder(spark: SparkSession) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="binledger-"))
-        shared = context.getCheckpointDir()
+        shared = Path(_local_stand_in().name).as_uri()
     return f"{shared.rstrip('/')}/binledger-{context.applicationId}"
+
+
+@cache
+def _local_stand_in() -> tempfile.TemporaryDirectory:
+    """For a session on one machine that names no shared folder; it is removed when Python ends."""
+    return tempfile.TemporaryDirectory(prefix="binledger-", ignore_cleanup_errors=True)

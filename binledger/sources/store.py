@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from binledger.sources.files import SharedPath, fresh_name
 from binledger.sources.scratch import scratch_folder
+from binledger.sources.sieve import without_few
 from binledger.sources.sizes import is_small
 
 RELEASES = "_releases"
@@ -66,6 +67,19 @@ class StoredTable(NamedTuple):
         """Whether the table, or any one of its divisions, lies in more than one folder."""
         return len(set(map(_last_name, self.folders))) < len(self.folders)
 
+    def divisions(self) -> dict[str | None, list[str]]:
+        """The folders of each division, by the text of its value."""
+        found = defaultdict(list)
+        for folder in self.folders:
+            value = _last_name(folder).partition("=")[2]
+            found[None if value == _NULL_DIVISION else value].append(folder)
+        return found
+
+    def within(self, values: Collection[object]) -> StoredTable:
+        """The part of the table that lies in the divisions in ``values``."""
+        wanted = {self.division.folder_name(value) for value in values}
+        return self._replace(folders=[path for path in self.folders if _last_name(path) in wanted])
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.folders and self.division is None:
             return spark.read.schema(self.ddl).parquet(*self.folders)
@@ -116,13 +130,21 @@ class Draft(Release):
         return added.read(self.store.spark)
 
     def replace_divisions(
-        self, name: str, rows: DataFrame, division: Division, values: Collection[object]
+        self,
+        name: str,
+        rows: DataFrame,
+        division: Division,
+        values: Collection[object],
+        staying: DataFrame | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the content of the divisions in ``values``, and return them as stored."""
+        """Make ``rows`` the content of the divisions in ``values``, and return it as stored.
+
+        ``staying`` are further rows, read from those divisions and so in no need of a shuffle.
+        """
         if name in self.tables and self.tables[name].division != division:
             raise ValueError(f"{name} is not stored by {division.column}")
         replaced = {division.folder_name(value) for value in values}
-        added = self._write(name, rows, division)
+        added = self._write(name, rows, division, staying)
         if strays := {_last_name(folder) for folder in added.folders} - replaced:
             raise ValueError(f"rows for {name} fall outside the replaced divisions: {strays}")
         kept = [folder for folder in self._own_folders(name) if _last_name(folder) not in replaced]
@@ -149,18 +171,15 @@ class Draft(Release):
         outgoing = rows if removed is None else rows.unionByName(removed, allowMissingColumns=True)
         division = self.tables[name].division
         if division is None:
-            self.replace(name, rows.unionByName(self.read(name).join(outgoing, key, "left_anti")))
+            self.replace(name, rows.unionByName(without_few(self.read(name), outgoing, key)))
             return
         touched = distinct_values(division.add_to(outgoing), division.column)
-        kept = self.read_divisions(name, touched).join(outgoing, key, "left_anti")
-        self.replace_divisions(name, division.add_to(rows).unionByName(kept), division, touched)
+        staying = without_few(self.read_divisions(name, touched), outgoing, key)
+        self.replace_divisions(name, rows, division, touched, staying)
 
     def read_divisions(self, name: str, values: Collection[object]) -> DataFrame:
         """The rows of the table that lie in the divisions in ``values``."""
-        table = self.tables[name]
-        wanted = {table.division.folder_name(value) for value in values}
-        folders = [folder for folder in table.folders if _last_name(folder) in wanted]
-        return table._replace(folders=folders).read(self.store.spark)
+        return self.tables[name].within(values).read(self.store.spark)
 
     def split(
         self,
@@ -184,11 +203,18 @@ class Draft(Release):
         """Return a table's rows, and leave it out of the release."""
         return self.tables.pop(name).read(self.store.spark)
 
-    def _write(self, name: str, rows: DataFrame, division: Division | None) -> StoredTable:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        division: Division | None,
+        staying: DataFrame | None = None,
+    ) -> StoredTable:
         if division is None and name in self.tables:
             division = self.tables[name].division
         folder = self.store.data / f"write={fresh_name()}/table={name}"
         rows, levels = _laid_out(rows, division)
+        rows = rows if staying is None else rows.unionByName(staying)
         rows.write.partitionBy(*levels).parquet(str(folder))
         return _found_in(folder, _ddl(rows), division)
 
@@ -212,9 +238,16 @@ class Store:
     def latest(self) -> Release:
         """The release in force; an empty one numbered 0 if nothing has been published."""
         newest = (self.root / RELEASES).last_match("*.json")
-        if newest is None:
-            return Release(self, 0, {}, {})
-        listing = json.loads(newest.read_text())
+        return Release(self, 0, {}, {}) if newest is None else self._read(newest)
+
+    def release(self, number: int) -> Release:
+        return self._read(self._listing(number))
+
+    def _listing(self, number: int) -> SharedPath:
+        return self.root / f"{RELEASES}/{number:08d}.json"
+
+    def _read(self, path: SharedPath) -> Release:
+        listing = json.loads(path.read_text())
         tables = {name: self._from_entry(entry) for name, entry in listing["tables"].items()}
         return Release(self, listing["number"], tables, listing["notes"])
 
@@ -226,8 +259,7 @@ class Store:
         yield draft
         entries = {name: self._to_entry(table) for name, table in draft.tables.items()}
         listing = {"number": draft.number, "notes": draft.notes, "tables": entries}
-        target = self.root / f"{RELEASES}/{draft.number:08d}.json"
-        target.create_text(json.dumps(listing, indent=1))
+        self._listing(draft.number).create_text(json.dumps(listing, indent=1))
 
     def _to_entry(self, table: StoredTable) -> dict:
         """Folders inside the store are listed relative to it, so a copy of a store works too."""

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial, reduce
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,37 @@ from pyspark.sql import functions as F
 
 from binledger import schema
 from binledger.schema import TABLES, Field, Table
-from binledger.sources.files import SharedPath
+from binledger.sources.files import SharedPath, fresh_name
 from binledger.sources.store import RELEASES, Division, Draft, Release, Store, StoredTable
 
 T = TypeVar("T")
 
 BY_PICKUP_MONTH = Division("month", "trunc(dump_date, 'month')")
 
+# Notes that belong to a state of the dataset: the latest run of each kind of change that it holds,
+# and the id above which the feed's pickups are numbered.
+CHANGES = "changes"
+FEED_ID_BASE = "feed_id_base"
+_STATE_NOTES = (CHANGES, FEED_ID_BASE)
+
+
+class StaleSource(ValueError):
+    """Publishing would undo changes that the store holds and the source lacks."""
+
+
+class Amendment(NamedTuple):
+    """A change to a few rows of a stored table: ``added`` come in, and ``replaced`` go out."""
+
+    name: str
+    added: DataFrame
+    replaced: DataFrame | None = None
+
+    def write(self, draft: Draft) -> None:
+        if self.replaced is None:
+            draft.append(self.name, self.added)
+        else:
+            draft.upsert(self.name, self.added, TABLES[self.name].key, removed=self.replaced)
+
 
 class Tables(Mapping[str, DataFrame]):
     """One immutable state of the dataset.
@@ -36,10 +60,13 @@ class Tables(Mapping[str, DataFrame]):
         spark: SparkSession,
         frames: Mapping[str, DataFrame] | None = None,
         stored: Mapping[str, StoredTable] | None = None,
+        notes: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.unsaved = dict(frames or {})
         self.stored = dict(stored or {})
+        self.notes = {name: note for name, note in (notes or {}).items() if name in _STATE_NOTES}
+        self.amendments: list[Amendment] = []
         self._scans: dict[str, DataFrame] = {}
         self._highest_ids: dict[str, int] = {}
 
@@ -63,7 +90,22 @@ class Tables(Mapping[str, DataFrame]):
 
     def replace(self, frames: Mapping[str, DataFrame]) -> Tables:
         """A new state with these tables in place of the current ones."""
-        return Tables(self.spark, {**self.unsaved, **frames}, self.stored)
+        state = Tables(self.spark, {**self.unsaved, **frames}, self.stored, self.notes)
+        state.amendments = [change for change in self.amendments if change.name not in frames]
+        return state
+
+    def amend(self, change: Amendment) -> Tables:
+        """A new state with a few rows changed. Saving it writes only the divisions they lie in."""
+        name, added, replaced = change
+        rows = self[name]
+        kept = rows if replaced is None else rows.join(replaced, TABLES[name].key, "left_anti")
+        state = self.replace({name: kept.unionByName(added)})
+        if name not in self.unsaved or any(earlier.name == name for earlier in self.amendments):
+            state.amendments = [*self.amendments, change]
+        if name == "coming_out" and replaced is None:
+            # The new ids may lie where the feed would put its next ones.
+            state.notes.pop(FEED_ID_BASE, None)
+        return state
 
     def unnested(self) -> Tables:
         """The same data with leaders and leases in tables of their own."""
@@ -108,6 +150,12 @@ class Tables(Mapping[str, DataFrame]):
             self._highest_ids[name] = self[name].agg(F.max(TABLES[name].serial)).first()[0] or 0
         return self._highest_ids[name]
 
+    @property
+    def feed_id_base(self) -> int:
+        """The largest id that the log had when the feed was first merged into it."""
+        noted = self.notes.get(FEED_ID_BASE)
+        return self.highest_id("coming_out") if noted is None else noted
+
     def children(self, parent: str) -> list[tuple[str, Field]]:
         """Every held table that refers to ``parent``, with the field by which it does."""
         return [
@@ -153,7 +201,7 @@ def read_tables(spark: SparkSession, source: Source) -> Tables:
     folder = SharedPath(spark, source)
     names = folder.names()
     if RELEASES in names:
-        return Tables(spark, stored=Store(spark, str(folder)).latest().tables)
+        return tables_in(Store(spark, str(folder)).latest())
     declared = dict(TABLES)
     if f"{schema.LEADERS.name}.parquet" not in names:
         declared["companies"] = schema.NESTED_COMPANIES
@@ -168,27 +216,44 @@ def read_tables(spark: SparkSession, source: Source) -> Tables:
 
 
 @contextmanager
-def next_state(tables: Tables, out_dir: str | None) -> Iterator[Draft]:
+def next_state(
+    tables: Tables, out_dir: str | None, change: str | None = None, rebuild: bool = False
+) -> Iterator[Draft]:
     """Draft a release that starts as ``tables``, so that it is a whole dataset once published.
 
-    Results that earlier jobs left in ``out_dir``, such as statements, stay part of it.
+    Results that earlier jobs left in ``out_dir``, such as statements, stay part of it. ``change``
+    says what the job does to the dataset itself, if anything. A job may redo its own change, but
+    raises :class:`StaleSource` rather than undo another, unless it is a ``rebuild``.
     """
     with Store(tables.spark, out_dir).publish() as draft:
+        held = tables.notes.get(CHANGES, {})
+        lost = {name for name, run in draft.notes.get(CHANGES, {}).items() if held.get(name) != run}
+        if lost - {change} and not rebuild:
+            raise StaleSource(f"this would undo {sorted(lost)}; take {out_dir} as the source")
         results = {name: table for name, table in draft.tables.items() if name not in schema.STATE}
         draft.tables = {**tables.stored, **results}
-        save(draft, tables.unsaved)
+        progress = {name: note for name, note in draft.notes.items() if name not in _STATE_NOTES}
+        changes = held | {change: fresh_name()} if change else held
+        draft.notes = {**progress, **tables.notes, CHANGES: changes}
+        amended = {amendment.name for amendment in tables.amendments}
+        save(draft, {name: rows for name, rows in tables.unsaved.items() if name not in amended})
+        for amendment in tables.amendments:
+            amendment.write(draft)
         yield draft
 
 
-def write_tables(tables: Tables, out_dir: str | None) -> Tables:
-    """Publish ``tables`` as one release, writing those that changed, and return them as stored."""
-    with next_state(tables, out_dir) as draft:
+def write_tables(tables: Tables, out_dir: str | None, rebuild: bool = False) -> Tables:
+    """Publish ``tables`` as one release, writing what changed, and return them as stored.
+
+    Pass ``rebuild`` to replace a dataset that jobs have changed since ``tables`` were read.
+    """
+    with next_state(tables, out_dir, "write tables", rebuild) as draft:
         return tables_in(draft)
 
 
 def tables_in(release: Release) -> Tables:
     """The tables of a release, or those that a draft holds so far."""
-    return Tables(release.store.spark, stored=release.tables)
+    return Tables(release.store.spark, stored=release.tables, notes=release.notes)
 
 
 def save(draft: Draft, frames: Mapping[str, DataFrame]) -> None:

@@ -2,7 +2,8 @@
 
 Each row is one line of tab-separated values in declared column order. ``\\N`` is null, and a
 backslash, tab or line break inside a value is escaped. A row never spans lines, so unlike quoted
-multi-line CSV a large file is read by many tasks.
+multi-line CSV a large file is read by many tasks. In files of new rows, ``\\D`` marks a value that
+is not sent and so takes its default.
 """
 
 from __future__ import annotations
@@ -12,19 +13,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The separator, the marker for null, and how each special character is written.
+# The separator, the markers for null and for an unsent value, and the escape sequences.
 _SEPARATOR = "\t"
 _NULL = "\\N"
+_UNSENT = "\\D"
 _BACKSLASH = "\\"
 _ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
 
 
 def write_text(rows: DataFrame, folder: str) -> None:
-    """Write flat rows to a new folder of text files; booleans become 0 and 1."""
-    values = [
-        _escaped((F.col(name).cast("int") if kind == "boolean" else F.col(name)).cast("string"))
-        for name, kind in rows.dtypes
-    ]
+    """Write flat rows to a new folder of text files; booleans become 0 and 1.
+
+    If the rows carry a ``set_columns`` list, the columns that it does not name are marked unsent.
+    """
+    values = []
+    for name, kind in rows.drop("set_columns").dtypes:
+        text = _escaped(F.col(name).cast("int" if kind == "boolean" else kind).cast("string"))
+        if "set_columns" in rows.columns:
+            text = F.when(F.array_contains("set_columns", name), text).otherwise(_UNSENT)
+        values.append(text)
     rows.select(F.concat_ws(_SEPARATOR, *values)).write.text(folder)
 
 
@@ -33,10 +40,19 @@ def read_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
 
     A line with another number of values gets a ``reason``.
     """
-    lines = spark.read.text(path).select(F.split("value", _SEPARATOR).alias("values"))
-    return lines.select(
-        *(_unescaped(F.get("values", index)).alias(name) for index, name in enumerate(columns)),
+    return parse_lines(spark.read.text(path).toDF("line"), columns).drop("line", "set_columns")
+
+
+def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`read_text` for a ``line`` column, which stays; also gives ``set_columns``."""
+    split = lines.select("line", F.split("line", _SEPARATOR).alias("values"))
+    texts = {name: F.get("values", index) for index, name in enumerate(columns)}
+    sent = F.array(*(F.when(text != _UNSENT, name) for name, text in texts.items()))
+    return split.select(
+        *(F.when(text != _UNSENT, _unescaped(text)).alias(name) for name, text in texts.items()),
         F.when(F.size("values") != len(columns), "wrong number of values").alias("reason"),
+        F.array_compact(sent).alias("set_columns"),
+        "line",
     )
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from binledger.functions.money import total_or_zero
 from binledger.operators.attribution import is_unpaid, monthly_tenant_totals, tenant_totals
-from binledger.operators.pickup_feed import is_op, judge_messages, pickup_changes, side
+from binledger.operators.monthly_reports import publish_lines, stale_months
+from binledger.operators.pickup_feed import (
+    is_op,
+    judge_messages,
+    pickup_changes,
+    side,
+    with_applied_edits,
+)
 from binledger.operators.screening import accepted
 from binledger.operators.skew import skew_join
 from binledger.schema import JOURNALS, PICKUPS
@@ -22,28 +29,51 @@ from binledger.sources.tables import (
     Tables,
     read_tables,
     side_by_side,
-    tables_in,
     union_all,
 )
-from binledger.streaming.runner import CATCH_UP, Pace, add_to_totals, follow
+from binledger.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    add_to_totals,
+    follow,
+    follow_releases,
+    stored_near,
+)
 
-# A change stays under the month in which its pickup was first stored, wherever it is moved to.
-_BY_FIRST_MONTH = Division("month", "trunc(coalesce(before, after).dump_date, 'month')")
-_BY_TENANT_BUCKET = Division("bucket", "pmod(hash(id), 16)")
+_JOURNAL = JOURNALS["pickup_feed"].name
+_BUCKETS = 32
+_BY_TENANT_BUCKET = Division("bucket", f"pmod(hash(id), {_BUCKETS})")
+
+# Runs of consecutive ids share a bucket, as the writes of one moment mostly concern recent pickups.
+_BY_PICKUP_BUCKET = Division("bucket", f"int(pmod(shiftright(coming_out_id, 20), {_BUCKETS}))")
 
 
 def stream_monthly_bills(
     spark: SparkSession, source: Source, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep every tenant's monthly bills current as the log grows, back-dated pickups included."""
-    tables = read_tables(spark, source)
+    """Keep every tenant's monthly bills current as the log grows, back-dated pickups included.
+
+    New files of an export are added to the bills. A store also rewrites pickups, so there each
+    release has the bills of its changed months worked out anew.
+    """
+    tables, name = read_tables(spark, source), "live_bills"
+
+    def bills(state: Tables, pickups: DataFrame) -> DataFrame:
+        totals = monthly_tenant_totals(state, pickups)
+        return totals.select("id", "month", "pickups", F.col("amount").alias("bill"))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        totals = monthly_tenant_totals(tables, BY_PICKUP_MONTH.add_to(batch))
-        bills = totals.select("id", "month", "pickups", F.col("amount").alias("bill"))
-        add_to_totals(draft, "live_bills", bills, ["id", "month"], BY_MONTH)
+        added = bills(tables, BY_PICKUP_MONTH.add_to(batch))
+        add_to_totals(draft, name, added, ["id", "month"], BY_MONTH)
+
+    def catch_up(draft: Draft, state: Tables) -> None:
+        due = stale_months(state, draft, [name])
+        pickups = state.pickups.where(F.col("month").isin(*due))
+        publish_lines(draft, {name: bills(state, pickups)}, due)
 
-    return follow("bills", tables, "coming_out", out_dir, apply_batch, pace)["live_bills"]
+    if not isinstance(source, Tables) and (store := Store(spark, str(source))).latest().number:
+        return follow_releases("stored-bills", store, out_dir, catch_up, pace)[name]
+    return follow("bills", tables, "coming_out", out_dir, apply_batch, pace)[name]
 
 
 def stream_company_debt(
@@ -54,19 +84,23 @@ def stream_company_debt(
     The stored log is never rewritten. ``pickup_changes`` holds the latest state of each pickup
     that the feed has touched, and ``debts`` moves by the difference that a micro-batch makes.
     A touched pickup is worked out anew from all its messages, so arrival order cannot matter.
+    Messages and changes lie in buckets by pickup id, and a micro-batch opens only its own.
     """
     tables = read_tables(spark, source)
+    own_id = f"if(op = 'insert', seq + {tables.feed_id_base}, coming_out_id)"
+    by_pickup = Division("bucket", _BY_PICKUP_BUCKET.derived_as.replace("coming_out_id", own_id))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        so_far = tables_in(draft)
+        so_far = stored_near(draft, batch, by_pickup, _JOURNAL, "pickup_changes")
         judged = judge_messages(tables, unhandled("pickup_feed", batch, tables, so_far))
-        messages = _with_earlier_writes(so_far, accepted(record(draft, "pickup_feed", judged)))
+        valid = accepted(record(draft, "pickup_feed", judged, by_pickup))
+        messages = with_applied_edits(tables, _with_earlier_writes(so_far, valid))
         changes = stage(pickup_changes(tables, messages))
         difference = _debt_difference(tables, so_far, changes)
         side_by_side(
             [
                 partial(add_to_totals, draft, "debts", difference, ["id"], _BY_TENANT_BUCKET),
-                partial(draft.upsert, "pickup_changes", changes, PICKUPS.key, _BY_FIRST_MONTH),
+                partial(draft.upsert, "pickup_changes", changes, PICKUPS.key, _BY_PICKUP_BUCKET),
             ]
         )
 
@@ -83,11 +117,10 @@ def current_pickups(spark: SparkSession, source: Source, store_dir: str) -> Data
 
 def _with_earlier_writes(so_far: Tables, messages: DataFrame) -> DataFrame:
     """New valid messages, together with the earlier ones for the same pickups."""
-    journal = JOURNALS["pickup_feed"].name
-    if journal not in so_far:
+    if _JOURNAL not in so_far:
         return messages
     touched = messages.where(~is_op("insert")).select(PICKUPS.key).distinct()
-    earlier = accepted(so_far[journal]).where(~is_op("insert"))
+    earlier = accepted(so_far[_JOURNAL]).where(~is_op("insert"))
     return messages.unionByName(skew_join(earlier, touched, PICKUPS.key, "left_semi"))
 
 

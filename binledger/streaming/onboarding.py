@@ -13,11 +13,11 @@ from binledger.schema import JOURNALS
 from binledger.sources.feeds import unhandled
 from binledger.sources.scratch import stage
 from binledger.sources.store import Division, Draft
-from binledger.sources.tables import Source, read_tables, side_by_side, tables_in, union_all
-from binledger.streaming.runner import CATCH_UP, Pace, follow
+from binledger.sources.tables import Source, read_tables, side_by_side, union_all
+from binledger.streaming.runner import CATCH_UP, Pace, follow, stored_near
 
 _OUTCOMES = JOURNALS["company_requests"].name
-_BY_DAY_SENT = Division("day", "to_date(sent_at)")
+_BY_TAX_ID_BUCKET = Division("bucket", "pmod(hash(coalesce(inn, seq)), 32)")
 _BY_DAY_CREATED = Division("day", "to_date(created_at)")
 
 
@@ -27,12 +27,13 @@ def stream_onboard_companies(
     """Store each new company with its leader and lease, and return the requests that stand.
 
     The smallest ``seq`` holds a tax id even if it arrives last. The company that it displaces
-    leaves all three tables in the same release, and its outcome in the journal is corrected.
+    leaves all three tables in the same release, and its outcome in the journal is corrected. The
+    journal lies in buckets by tax id, and a micro-batch opens only its own.
     """
     tables = read_tables(spark, source)
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        so_far = tables_in(draft)
+        so_far = stored_near(draft, batch, _BY_TAX_ID_BUCKET, _OUTCOMES)
         fresh = stage(judge_alone(tables, unhandled("company_requests", batch, tables, so_far)))
         standing = accepted(so_far[_OUTCOMES] if _OUTCOMES in so_far else fresh.limit(0))
         holders = standing.join(accepted(fresh).select("inn").distinct(), "inn", "left_semi")
@@ -44,7 +45,8 @@ def stream_onboard_companies(
             partial(draft.upsert, name, rows, ["company_id"], _BY_DAY_CREATED, withdrawn[name])
             for name, rows in new_rows(outcomes).items()
         ]
-        side_by_side([*writes, partial(draft.upsert, _OUTCOMES, outcomes, ["seq"], _BY_DAY_SENT)])
+        writes.append(partial(draft.upsert, _OUTCOMES, outcomes, ["seq"], _BY_TAX_ID_BUCKET))
+        side_by_side(writes)
 
     onboarded = follow("onboarding", tables, "company_requests", out_dir, apply_batch, pace)
     requests = accepted(onboarded[_OUTCOMES]).select("seq", "company_id")

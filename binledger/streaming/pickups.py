@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from binledger.operators.screening import accepted, refuse_not_found
 from binledger.operators.skew import skew_join
 from binledger.sources.feeds import record, unhandled
 from binledger.sources.scratch import stage
-from binledger.sources.store import Division, Draft
+from binledger.sources.store import Division, Draft, distinct_values
 from binledger.sources.tables import Source, Tables, read_tables, tables_in
 from binledger.streaming.runner import CATCH_UP, Pace, add_to_totals, follow
 
@@ -72,7 +72,8 @@ def stream_collection_rounds(
 ) -> DataFrame:
     """Group the reported pickups into collection visits per workshop, by the time they were sent.
 
-    A late message may extend a stored visit, or bridge two of them into one.
+    A late message may extend a stored visit, or bridge two of them into one. A micro-batch opens
+    only the days around its own.
     """
     tables = read_tables(spark, source)
     name, key = "collection_rounds", ["workshop_id", "first_at"]
@@ -80,12 +81,15 @@ def stream_collection_rounds(
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         judged = refuse_not_found(tables, "trash_cans", _new_inserts(draft, tables, batch))
         spans = _slots(_at_workshops(tables, accepted(record(draft, "pickup_feed", judged))))
-        if name not in draft.tables:
-            draft.replace(name, _join_spans(spans), _BY_FIRST_DAY)
-            return
-        spans = stage(spans)
-        nearby = stage(_within_reach(tables_in(draft)[name], spans))
-        draft.upsert(name, stage(_join_spans(spans.unionByName(nearby))), key, removed=nearby)
+        nearby = None
+        if name in draft.tables:
+            spans = stage(spans)
+            days = _days_in_reach(spans, draft.notes["longest_visit_days"])
+            nearby = stage(_within_reach(draft.read_divisions(name, days), spans))
+        visits = stage(_join_spans(spans if nearby is None else spans.unionByName(nearby)))
+        draft.upsert(name, visits, key, _BY_FIRST_DAY, removed=nearby)
+        longest = visits.agg(F.max(F.datediff("last_at", "first_at"))).first()[0] or 0
+        draft.notes["longest_visit_days"] = max(longest, draft.notes.get("longest_visit_days", 0))
 
     return follow("visits", tables, "pickup_feed", out_dir, apply_batch, pace)[name]
 
@@ -118,6 +122,12 @@ def _slots(pickups: DataFrame) -> DataFrame:
     return spans.drop("slot")
 
 
+def _days_in_reach(spans: DataFrame, longest_visit_days: int) -> set[date]:
+    """The days on which a stored visit must have begun for one of the spans to touch it."""
+    days = distinct_values(_BY_FIRST_DAY.add_to(spans), _BY_FIRST_DAY.column)
+    return {day + timedelta(shift) for day in days for shift in range(-longest_visit_days - 1, 2)}
+
+
 def _within_reach(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored visits that the new spans of their workshop might touch."""
     reach = spans.groupBy("workshop_id").agg(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from binledger.sources.files import SharedPath
 from binledger.sources.scratch import stage, temporary_staging
-from binledger.sources.store import Division, Draft, Store, distinct_values
+from binledger.sources.store import RELEASES, Division, Draft, Store, distinct_values
 from binledger.sources.tables import Tables, tables_in
 
 
@@ -47,21 +47,54 @@ def follow(
     pace: Pace,
 ) -> Tables:
     """Pass each new part of the table ``name`` to ``apply_batch``; return what is then stored."""
-    store = Store(tables.spark, out_dir)
+    return _run(job, _read_stream(tables, name, pace), out_dir, apply_batch, pace)
+
+
+def follow_releases(
+    job: str,
+    source: Store,
+    out_dir: str | None,
+    catch_up: Callable[[Draft, Tables], None],
+    pace: Pace,
+) -> Tables:
+    """Pass a store's latest state to ``catch_up`` whenever it has published further releases."""
+    listings = source.spark.readStream.text(str(source.root / RELEASES), wholetext=True)
+
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
+        catch_up(draft, tables_in(source.latest()))
+
+    return _run(job, listings, out_dir, apply_batch, pace)
+
+
+def stored_near(draft: Draft, rows: DataFrame, division: Division, *names: str) -> Tables:
+    """Of the named tables, just the divisions that ``rows`` fall in; no other file is opened."""
+    held = [name for name in names if name in draft.tables]
+    touched = distinct_values(division.add_to(rows), division.column) if held else []
+    return Tables(draft.store.spark, stored={n: draft.tables[n].within(touched) for n in held})
+
+
+def _run(
+    job: str,
+    stream: DataFrame,
+    out_dir: str | None,
+    apply_batch: Callable[[Draft, DataFrame], None],
+    pace: Pace,
+) -> Tables:
+    spark = stream.sparkSession
+    store = Store(spark, out_dir)
     checkpoint = store.root / f"{job}-checkpoint"
     if store.latest().number and not checkpoint.is_folder():
         raise ValueError(f"{store.root} belongs to another job, or has lost {checkpoint}")
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         if number > store.latest().notes.get("micro_batch", -1):
-            with temporary_staging(tables.spark), store.publish() as draft:
+            with temporary_staging(spark), store.publish() as draft:
                 draft.notes["micro_batch"] = number
                 apply_batch(draft, batch)
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        _read_stream(tables, name, pace)
-        .writeStream.foreachBatch(publish_batch)
+        stream.writeStream.foreachBatch(publish_batch)
         .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()
@@ -72,7 +105,7 @@ def follow(
         query.stop()
     if not store.latest().number:
         with store.publish() as draft:
-            apply_batch(draft, tables[name].limit(0))
+            apply_batch(draft, spark.createDataFrame([], stream.schema))
     return tables_in(store.latest())
 
 

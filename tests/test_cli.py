@@ -1,5 +1,7 @@
 """Running reports and jobs from the command line."""
 
+from datetime import date
+
 import pytest
 
 from binledger.catalog import all_jobs
@@ -24,3 +26,12 @@ def test_a_stream_publishes_to_its_store_and_shows_its_result(spark, awkward, ou
     main(["stream_monthly_bills", awkward, "--out-dir", out, "--files-per-batch", "1"])
     assert "live_bills" in Store(spark, out).latest().tables
     assert "|bill" in capsys.readouterr().out
+
+
+def test_reports_follow_the_clock_unless_told_otherwise(spark, site, out):
+    log = [(1, date.today(), 1, "7.00"), (2, "2025-04-02", 1, "1.00")]
+    folder = site(
+        companies=[(1,)], trash_cans=[(1,)], trash_cans_companies=[(1, 1)], coming_out=log
+    )
+    main(["monthly_bills", folder, "--result-dir", out])
+    assert spark.read.parquet(out).first().bill == 7

@@ -8,7 +8,7 @@ from binledger import Tables, read_tables
 from binledger.catalog import all_jobs
 from binledger.plans import build, deletes, month_end, onboarding, pickups, registers, renumbering
 from binledger.quality import constraints
-from binledger.schema import BILLING_DAY, JOURNALS, NORMALISED, TABLES
+from binledger.schema import BILLING_DAY, JOURNALS, NORMALISED, ORIGINALS, TABLES
 from binledger.sources.feeds import refused_messages
 from binledger.sources.files import SharedPath
 from binledger.sources.store import Store
@@ -149,7 +149,9 @@ def test_a_log_stored_by_month_merges_to_the_same_rows(spark, awkward, out):
     assert bag(merged) == expected_by_sql(pickups.merge_pickup_feed, awkward)
 
 
-def test_changes_to_a_log_stored_by_month_leave_other_months_alone(spark, site, out):
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_changes_to_a_log_stored_by_month_leave_other_months_alone(request, session, site, out):
+    spark = request.getfixturevalue(session)
     folder = site(
         coming_out=[(1, "2025-02-10"), (2, "2025-03-10"), (3, "2025-04-10"), (4, None)],
         pickup_feed=[{"seq": 1, "op": "update", "coming_out_id": 4, "dump_date": "2025-03-11"}],
@@ -225,7 +227,9 @@ def test_merging_restores_unique_tax_ids_and_links(spark, awkward, out):
 def test_register_updates_leave_the_log_alone(spark, awkward, out):
     registers.tariff_change_impact(spark, awkward, out)
     registers.update_containers(spark, out, out)
-    assert set(written(spark, out)) == {"price_list", "trash_cans", JOURNALS["master_changes"].name}
+    updated = {"price_list", "trash_cans"}
+    kept = {JOURNALS["master_changes"].name, *map(ORIGINALS.get, updated)}
+    assert set(written(spark, out)) == updated | kept
 
 
 def test_closing_a_month_replaces_its_statements_only(spark, awkward, out):

@@ -212,12 +212,13 @@ def test_shared_usage_follows_own_containers_then_peers_then_the_site(spark, sit
 
 
 def usage_levels(folder, users):
-    """Each tenant's expected yearly volume per container, one tenant at a time."""
-    yearly = Counter()
+    """Each tenant's expected monthly volume per container, one tenant at a time."""
+    monthly = defaultdict(Counter)
     for pickup in emptied(folder):
-        if pickup["dump_date"] and date(2024, 5, 1) <= pickup["dump_date"] <= date(2025, 4, 30):
-            yearly[pickup["trash_can_id"]] += float(pickup["value"] or 0)
-    own = grouped((ids[0], max(yearly[c], 0)) for c, ids in users.items() if len(ids) == 1)
+        if (day := pickup["dump_date"]) and day <= date(2025, 4, 30):
+            monthly[pickup["trash_can_id"]][day.replace(day=1)] += float(pickup["value"] or 0)
+    usual = {container: volumes.total() / len(volumes) for container, volumes in monthly.items()}
+    own = grouped((ids[0], max(usual.get(c, 0), 0)) for c, ids in users.items() if len(ids) == 1)
     site_average = np.mean([volume for volumes in own.values() for volume in volumes])
     links = [row for row in read_rows(folder, "company_links") if row["link_type"] == "waste"]
     declared = {(r["company_id"], r["waste_id"]) for r in links if r["waste_id"] is not None}
@@ -241,3 +242,25 @@ def test_shared_usage_matches_brute_force(spark_at_scale, awkward):
     shares = estimate_shared_usage(spark_at_scale, awkward).collect()
     assert len(shares) == len(expected)
     assert {(row.trash_can_id, row.id): row.share for row in shares} == pytest.approx(expected)
+    fair = grouped(((row.trash_can_id, row.full_amount), row.fair_amount) for row in shares)
+    assert all(sum(parts) == whole for (_, whole), parts in fair.items())
+
+
+def test_a_pickup_eighteen_months_old_moves_both_models(spark, site):
+    def estimates(*old):
+        recent = [(1, "2025-04-02", 1, "100.00"), (2, "2025-01-02", 2), (3, "2025-03-02", 2)]
+        folder = site(
+            companies=[(1,), (2,), (3,)],
+            workshops=[(7,)],
+            trash_cans=[(1, 1, "1.00"), (2, 1, "6.00", 7), (3, 1, "2.00", 7)],
+            trash_cans_companies=[(1, 1), (2, 1), (3, 1), (1, 2), (2, 3)],
+            coming_out=[*recent, *old],
+        )
+        amounts = [
+            row.fair_amount for row in estimate_shared_usage(spark, folder).sort("id").collect()
+        ]
+        assert sum(amounts) == 100
+        return amounts[1], forecast_workshop_volumes(spark, folder).first().forecast
+
+    (amount, forecast), (new_amount, new_forecast) = estimates(), estimates((4, "2023-10-02", 3))
+    assert new_amount > amount and new_forecast != forecast

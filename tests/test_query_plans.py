@@ -5,10 +5,14 @@ import re
 import pytest
 
 from binledger import read_tables
+from binledger.operators import skew
+from binledger.operators.pricing import price_pickups
 from binledger.plans.build import standard_reports
 from binledger.plans.pickups import store_pickups_by_month
+from binledger.quality.constraints import check_foreign_keys
 from binledger.reports import billing, debt, extracts, volumes
 from binledger.schema import BILLING_DAY
+from binledger.sources import sieve
 
 
 @pytest.fixture
@@ -49,3 +53,33 @@ def test_a_log_stored_by_month_is_pruned_by_folder(spark, awkward, out, explain)
 def test_the_top_of_each_workshop_is_cut_before_the_shuffle(spark_at_scale, awkward, explain):
     plan = explain(volumes.top_tenants_per_workshop(spark_at_scale, awkward))
     assert "row_number(), 3, Partial" in plan
+
+
+def test_a_filter_reaches_the_scan_through_a_salted_join(spark_at_scale, awkward, explain):
+    tables = read_tables(spark_at_scale, awkward)
+    plan = explain(price_pickups(tables, tables["coming_out"]).where("dump_date = '2025-04-01'"))
+    assert "_slice" in plan and "EqualTo(dump_date,2025-04-01)" in plan
+
+
+def test_hot_keys_are_sought_once_per_table_and_key(spark_at_scale, awkward, monkeypatch):
+    def price_the_log():
+        tables = read_tables(spark_at_scale, awkward)
+        price_pickups(tables, tables["coming_out"])
+
+    price_the_log()
+    monkeypatch.setattr(skew, "planning_sample", lambda rows: pytest.fail("sampled again"))
+    price_the_log()
+
+
+def test_a_large_log_is_not_shuffled_to_find_its_orphans(spark, data_dir, explain):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    orphans = check_foreign_keys(session, data_dir / "sf0.01").where("table_name = 'coming_out'")
+    assert not orphans.isEmpty() and "hashpartitioning" not in explain(orphans)
+
+
+def test_the_sieve_is_exact_and_lets_few_other_rows_into_the_join(spark_at_scale):
+    rows, few = spark_at_scale.range(200_000), spark_at_scale.range(0, 200_000, 40)
+    assert sieve.join_few(rows, few, ["id"]).count() == 5000
+    assert sieve.without_few(rows, few, ["id"]).where("id % 40 != 0").count() == 195_000
+    assert sieve._sieved(rows, few, ["id"], "left_semi").count() < 5100

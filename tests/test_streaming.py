@@ -176,3 +176,47 @@ def test_a_micro_batch_rewrites_only_the_months_it_touches(spark, tmp_path, out)
     inbox.deliver([(3, "2025-03-06", 1, "4.00")])
     after = set(stream_monthly_bills(spark, inbox.site, out).inputFiles())
     assert before & after == {path for path in before if "month=2025-04-01" in path}
+
+
+@pytest.mark.parametrize(
+    ("stream", "streamed", "first", "second"),
+    [
+        (
+            stream_company_debt,
+            "pickup_feed",
+            {"seq": 1, "op": "update", "coming_out_id": 1, "is_paid": "1"},
+            {"seq": 2, "op": "update", "coming_out_id": 2**21, "is_paid": "1"},
+        ),
+        (
+            stream_collection_rounds,
+            "pickup_feed",
+            {"seq": 1, "op": "insert", "trash_can_id": 1, "sent_at": "2025-05-01"},
+            {"seq": 2, "op": "insert", "trash_can_id": 1, "sent_at": "2025-05-09"},
+        ),
+        (
+            stream_onboard_companies,
+            "company_requests",
+            {"seq": 1, "inn": 5, "sent_at": "2025-05-01"},
+            {"seq": 2, "inn": 6, "sent_at": "2025-05-09"},
+        ),
+    ],
+)
+def test_a_micro_batch_neither_reads_nor_rewrites_unrelated_divisions(
+    spark, tmp_path, out, stream, streamed, first, second
+):
+    def divisions():
+        tables = Store(spark, out).latest().tables.values()
+        return {folder for table in tables if table.division for folder in table.folders}
+
+    log = [(1, None, 1), (2**21, None, 1)]
+    inbox = Inbox(tmp_path, streamed, trash_cans=[(1, 1, "1.00", 7)], coming_out=log)
+    inbox.deliver([first])
+    stream(spark, inbox.site, out)
+    earlier = divisions()
+    # These files are spoilt on purpose, so that reading any of them would fail the micro-batch.
+    for folder in earlier:
+        for file in Path(folder.removeprefix("file:")).glob("*.parquet"):
+            file.write_text("not Parquet")
+    inbox.deliver([second])
+    stream(spark, inbox.site, out)
+    assert earlier and earlier < divisions()

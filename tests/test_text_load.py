@@ -4,13 +4,13 @@ from itertools import product
 
 import pytest
 
-from binledger import read_tables
+from binledger import read_tables, write_tables
 from binledger.operators.screening import RuleViolation
-from binledger.plans.text_load import load_from_text
+from binledger.plans.text_load import append_from_text, load_from_text
 from binledger.schema import TABLES
 from binledger.sources.store import Store
 from binledger.sources.text import write_text
-from tests.sites import bag
+from tests.sites import bag, rows_of
 
 
 def round_trip(spark, folder, name, tmp_path):
@@ -40,3 +40,35 @@ def test_a_malformed_line_rejects_the_load(spark, tmp_path, out, line):
     with pytest.raises(RuleViolation):
         load_from_text(spark, str(text), "workshops", out)
     assert Store(spark, out).latest().number == 0
+
+
+def test_appended_files_obey_the_write_rules_and_load_once(spark, site, out, tmp_path):
+    folder = site(price_list=[(1, None, "10.00")], trash_cans=[(1, 1, "2.00")], coming_out=[(40,)])
+    write_tables(read_tables(spark, folder), out)
+    lines = [
+        r"5 1 2025-05-01 \D 2025-05-01 1 about \D",
+        r"5 1 2025-05-01 \D 2025-05-01 1 about \D",
+        r"3 1 2025-05-01 \D \N 1 \D \N",
+        r"6 2 2025-05-01 \D 2025-02-30 1 \D 0",
+        r"7 2 2025-05-01 \D \D 1 \D 1",
+        r"8 3 2025-05-01 \D \D 9 \D 1",
+        r"9 4 2025-05-01 40 \D 1 \D 1",
+        r"10 \N",
+    ]
+    (tmp_path / "new.txt").write_text("\n".join(lines).replace(" ", "\t"))
+    for _ in range(2):
+        outcomes = append_from_text(spark, out, "coming_out", str(tmp_path / "new.txt"))
+        assert sorted(rows_of(outcomes)) == [
+            (3, "inserted", None, 41),
+            (5, "inserted", None, 42),
+            (6, "refused", "dump_date:bad_date", None),
+            (7, "rolled_back", "rolled_back", None),
+            (8, "refused", "trash_can_id:unknown", None),
+            (9, "refused", "duplicate", None),
+            (10, "refused", "wrong number of values", None),
+        ]
+        assert sorted(rows_of(read_tables(spark, out)["coming_out"])) == [
+            (40, None, None, None, None),
+            (41, None, 1, "20.00", None),
+            (42, "2025-05-01", 1, "20.00", False),
+        ]
