@@ -134,7 +134,7 @@ def fit_katz_model(
 def score_texts(
     docs: DataFrame, model: KatzModel, smoothing: float = 0.1, shard_tokens: int = 1 << 20
 ) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row of ``docs``.
+    """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
 
     ``score`` is the log10 probability of the whole text and its end, and always finite. As a
     yardstick, ``base_score`` is that under single-token counts raised by ``smoothing``. ``n_known``

@@ -90,31 +90,31 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     rows = _once(
         rows,
         windows=_hashed_windows(words),
-        worded_lines=F.filter(lines, lambda line: line.rlike(WORD)),
         faults=F.transform(lines, lambda line: _fault(line, rules)),
     )
     rows = _once(rows, suspects=_suspected_repeats(words, F.col("windows")))
     failed = F.filter(lines, lambda _, at: F.isnotnull(faults[at]))
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_dup_lines": F.size("worded_lines") - F.size(F.array_distinct("worded_lines")),
-        "n_repeat_words": _words_in_repeats(F.col("suspects")),
-        **{f"n_{name}_lines": _occurrences(faults, name) for name in LINE_FAULTS},
-    }
     rows = _once(
         rows,
-        **{name: count.cast("bigint") for name, count in counts.items()},
+        n_words=F.size(words).cast("bigint"),
+        word_chars=F.length(F.concat_ws("", words)),
+        n_repeat_words=_words_in_repeats(F.col("suspects")).cast("bigint"),
         lost_chars=F.length(F.regexp_replace(F.concat_ws("", failed), r"\s+", "")),
     )
+    worded_lines = F.filter(lines, lambda line: line.rlike(WORD))
+    counts = {
+        **{name: F.col(name) for name in ("n_words", "word_chars", "n_repeat_words")},
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": F.size(worded_lines) - F.size(F.array_distinct(worded_lines)),
+        **{f"n_{name}_lines": _occurrences(faults, name) for name in LINE_FAULTS},
+    }
     n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
     lost_share = F.col("lost_chars") / F.greatest("word_chars", F.lit(1))
     return corpus.release(
         rows,
-        **{name: F.col(name) for name in counts},
+        **{name: count.cast("bigint") for name, count in counts.items()},
         base_failed=base_failed,
         lost_share=lost_share,
         kept=~base_failed & (lost_share <= rules.max_lost_share),
