@@ -62,16 +62,16 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
 
 
 def carry(rows: DataFrame, *working: Column) -> DataFrame:
-    """Fold each row into the struct ``row``, where its columns cannot clash with working ones."""
-    return rows.select(F.struct("*").alias("row"), *working)
+    """Add working columns, and call the given ones ``_given_<n>`` so that no name can clash."""
+    both, given = rows.select("*", *working), len(rows.columns)
+    return both.toDF(*(f"_given_{n}" for n in range(given)), *both.columns[given:])
 
 
-def release(carried: DataFrame, **results: Column) -> DataFrame:
-    """Unfold what :func:`carry` folded, with ``results`` added or in place of their namesakes."""
-    row = F.col("row")
-    for name, value in results.items():
-        row = row.withField(name, value)
-    return carried.select(row.alias("row")).select("row.*")
+def release(carried: DataFrame, names: list[str], **results: Column) -> DataFrame:
+    """The given columns under their ``names`` again; ``results`` follow, or replace a namesake."""
+    given = [results.get(name.lower(), f"_given_{n}") for n, name in enumerate(names)]
+    added = [name for name in results if name not in map(str.lower, names)]
+    return carried.select(*given, *map(results.get, added)).toDF(*names, *added)
 
 
 def stage_bulk(rows: DataFrame) -> DataFrame:

@@ -67,9 +67,8 @@ def repetition_rates(weighted: DataFrame, scale: float = 1.0, max_rate: float =
 
 def with_source_columns(docs: DataFrame, sources: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` from the row of each document's source, however uneven the sources are."""
-    key = F.struct(F.col("source").cast("string").alias("name")).alias("key")
-    joined = skew_join(corpus.carry(docs, key), sources.select(key, *columns), "key", "left")
-    return corpus.release(joined, **{name: F.col(name) for name in columns})
+    joined = _beside_source(docs, sources, columns)
+    return corpus.release(joined, docs.columns, **{name: F.col(name) for name in columns})
 
 
 def document_identity() -> Column:
@@ -86,8 +85,17 @@ def repeat_documents(
     left out. No column is added.
     """
     draw = corpus.uniform(F.lit(seed), document_identity() if identity is None else identity)
-    drawn = docs.select(F.struct("*").alias("document"), "source", draw.alias("draw"))
+    drawn = _beside_source(docs, rates, ["rate"], draw.alias("draw"))
     whole = F.floor("rate")
     copies = whole + (F.col("draw") < F.col("rate") - whole).cast("int")
     turns = F.explode(F.array_repeat(F.lit(True), copies.cast("int")))
-    return with_source_columns(drawn, rates, "rate").select("document", turns).select("document.*")
+    return corpus.release(drawn.select("*", turns), docs.columns)
+
+
+def _beside_source(
+    docs: DataFrame, sources: DataFrame, columns: Sequence[str], *working: Column
+) -> DataFrame:
+    # Inside a struct, a null source equals itself.
+    key = F.struct(F.col("source").cast("string").alias("name")).alias("key")
+    carried = corpus.carry(docs, key, *working)
+    return skew_join(carried, sources.select(key, *columns), "key", "left")

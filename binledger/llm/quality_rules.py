@@ -84,6 +84,18 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     is true if that is within the limit and the base did not fail. A value right at a limit passes.
     A null or empty text has zero of everything, so it fails the base.
     """
+    rows, results = _judge(docs, rules)
+    return corpus.release(rows, docs.columns, **results)
+
+
+def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The rows that :func:`clean_documents` keeps, with ``text`` cleaned and no column added."""
+    rows, results = _judge(docs, rules)
+    return corpus.release(rows.where(results["kept"]), docs.columns, text=results["clean_text"])
+
+
+def _judge(docs: DataFrame, rules: Rules) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows with working columns, and each result as an expression on those."""
     rows = corpus.carry(docs, corpus.text())
     text, words, lines, faults = map(F.col, ("text", "words", "lines", "faults"))
     rows = _once(rows, words=F.regexp_extract_all(text, F.lit(WORD), 0), lines=F.split(text, "\n"))
@@ -112,21 +124,13 @@ def clean_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
     lost_share = F.col("lost_chars") / F.greatest("word_chars", F.lit(1))
-    return corpus.release(
-        rows,
+    return rows, {
         **{name: count.cast("bigint") for name, count in counts.items()},
-        base_failed=base_failed,
-        lost_share=lost_share,
-        kept=~base_failed & (lost_share <= rules.max_lost_share),
-        clean_text=F.concat_ws("\n", F.filter(lines, lambda _, at: F.isnull(faults[at]))),
-    )
-
-
-def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that :func:`clean_documents` keeps, with ``text`` cleaned and no column added."""
-    judged = clean_documents(docs.select(F.struct("*").alias("original"), "text"), rules)
-    kept = judged.where("kept").select(F.col("original").alias("row"), "clean_text")
-    return corpus.release(kept, text=F.col("clean_text"))
+        "base_failed": base_failed,
+        "lost_share": lost_share,
+        "kept": ~base_failed & (lost_share <= rules.max_lost_share),
+        "clean_text": F.concat_ws("\n", F.filter(lines, lambda _, at: F.isnull(faults[at]))),
+    }
 
 
 def _once(rows: DataFrame, **values: Column) -> DataFrame:

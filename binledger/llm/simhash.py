@@ -62,10 +62,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     leaders = _leaders(prints, F.col("identity"), max_bits)
     followers = skew_join(prints, leaders, "fingerprint").where("identity != leader")
 
-    same_document = Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string")))
-    numbered = corpus.carry(docs, identity).withColumn("copy", F.row_number().over(same_document))
-    single = numbered.where("copy = 1")
-    return corpus.release(single.join(followers.select("identity").distinct(), "identity", "anti"))
+    rows = corpus.carry(docs, identity, F.xxhash64(F.struct("*").cast("string")).alias("values"))
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy("values"))
+    single = rows.withColumn("copy", copy).where("copy = 1")
+    kept = single.join(followers.select("identity").distinct(), "identity", "anti")
+    return corpus.release(kept, docs.columns)
 
 
 def _fingerprint_column(shingle_words: int) -> Column:

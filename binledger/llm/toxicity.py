@@ -115,7 +115,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     the share of toxic texts in training.
     """
     measured = corpus.carry(docs, _margin(model).alias("margin"))
-    return corpus.release(measured, margin=F.col("margin"), score=_score(model, F.col("margin")))
+    margin = F.col("margin")
+    return corpus.release(measured, docs.columns, margin=margin, score=_score(model, margin))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -17,7 +17,7 @@ INSULTS = ["zorblat", "quixnog", "vexgrub", "snarfle"]
 # Names that the operators use for working columns and results, and some that are awkward to quote.
 CLASHING = (
     "row key rate draw identity copy document words lines faults kept clean_text original score "
-    "margin fingerprint leader count size label ids lap position _slice _block a.b"
+    "margin fingerprint leader count size label ids lap position _slice _block _given_0 a.b"
 ).split()
 
 
