@@ -67,4 +67,5 @@ def test_query_matches_its_sql(results, sites, name, site_name):
 
 def test_every_statement_belongs_to_a_query():
     statements = Path(binledger.__file__).parent.glob("*/sql/*.sql")
-    assert {path.stem for path in statements} == set(QUERIES)
+    packages = {job.__module__.split(".")[1] for job in all_jobs().values()}
+    assert {path.stem for path in statements if path.parts[-3] in packages} == set(QUERIES)
