@@ -27,6 +27,7 @@ from binledger.schema import PICKUP_FEED, PICKUPS
 from binledger.sources.feeds import handled
 from binledger.sources.scratch import stage, stage_if_large
 from binledger.sources.sieve import join_few
+from binledger.sources.sizes import is_small
 from binledger.sources.tables import Tables, union_all
 
 SENT_COLUMNS = ["dump_date", "trash_can_id", "is_paid"]
@@ -105,11 +106,13 @@ def pickup_changes(tables: Tables, messages: DataFrame) -> DataFrame:
     deletes reach only the pickups of the original log.
     """
     edits, pickup_id = stage_if_large(net_edits(messages)), F.col("coming_out_id")
-    # The bounds reach the Parquet reader, which then skips the files of older and newer pickups.
-    named = messages.where(is_op("update", "delete"))
-    lowest, highest = (named.agg(bound(pickup_id)).scalar() for bound in (F.min, F.max))
-    in_reach = pickup_id.between(lowest, highest) & (pickup_id <= tables.feed_id_base)
-    edited = stage_if_large(join_few(tables["coming_out"].where(in_reach), edits, PICKUPS.key))
+    log = tables["coming_out"].where(pickup_id <= tables.feed_id_base)
+    if not is_small(log):
+        # The bounds reach the Parquet reader, which then skips older and newer pickups.
+        named = messages.where(is_op("update", "delete"))
+        lowest, highest = (named.agg(bound(pickup_id)).scalar() for bound in (F.min, F.max))
+        log = log.where(pickup_id.between(lowest, highest))
+    edited = stage_if_large(join_few(log, edits, PICKUPS.key))
     pickup = F.struct(*PICKUPS.columns)
     edited = (
         edited.withColumn("before", pickup)
