@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binledger.operators.skew import skew_join
-from binledger.sources.scratch import stage, stage_if_large
+from binledger.sources.scratch import scratch_folder, stage, stage_if_large
 from binledger.sources.tables import union_all
 
 
@@ -46,18 +48,26 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     Takes distinct ``(member, group)`` rows and distinct ``member`` sources. Returns ``(member,
     hops, source)`` for each member reached, with the smallest of its nearest sources.
+
+    The levels are partitions of one table, so the result is one scan however deep the search went.
+    Settled members leave the search whenever its depth has doubled: later hops join only the rest,
+    and a long chain does not leave a copy of the memberships behind at every hop.
     """
-    memberships = stage(memberships)
-    levels = [stage(sources.select("member", F.col("member").alias("source")))]
-    while not levels[-1].isEmpty():
+    spark, memberships = sources.sparkSession, stage(memberships)
+    folder = scratch_folder(spark)
+    levels = [stage(sources.select("member", F.col("member").alias("source")), f"{folder}/hops=0")]
+    reader = spark.read.schema(levels[0].withColumn("hops", F.lit(0)).schema)
+    for hops in count(1):
+        if levels[-1].isEmpty():
+            return reader.parquet(folder).select("member", "hops", "source")
         groups = stage_if_large(_spread(memberships, levels[-1], "member", "group"))
+        if hops.bit_count() == 1:
+            settled = reader.parquet(folder).select("member")
+            memberships = stage(skew_join(memberships, settled, "member", "left_anti"))
         reached = _spread(memberships, groups, "group", "member")
         # A neighbour that was reached before can only lie in one of the last two levels.
-        levels.append(stage(reached.join(union_all(levels[-2:]), "member", "left_anti")))
-    return union_all(
-        level.select("member", F.lit(hops).alias("hops"), "source")
-        for hops, level in enumerate(levels)
-    )
+        fresh = reached.join(union_all(levels[-2:]), "member", "left_anti")
+        levels.append(stage(fresh, f"{folder}/hops={hops}"))
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:

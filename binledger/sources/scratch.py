@@ -27,10 +27,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_temporary_folder.get() or _application_folder(spark)}/{fresh_name()}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, and return them as a scan of the written table."""
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, and return them as a scan of the table written to a new folder."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    folder = folder or scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from binledger.operators import graph
 from binledger.reports.networks import (
     debtor_affiliates,
     resolve_rekey_chains,
@@ -93,6 +94,22 @@ def test_debtor_affiliates(case):
     assert bag(debtor_affiliates(spark, folder)) == bag(expected)
 
 
+def test_a_deep_search_sheds_settled_members_and_ends_in_one_scan(spark, monkeypatch):
+    path = [(member, member + step) for member in range(5) for step in (0, 1)]
+    memberships = spark.createDataFrame(path, "member bigint, group bigint")
+    searched, spread = [], graph._spread
+
+    def recording_spread(rows, *arguments):
+        searched.append(rows)
+        return spread(rows, *arguments)
+
+    monkeypatch.setattr(graph, "_spread", recording_spread)
+    found = graph.nearest_sources(memberships, spark.range(1).toDF("member"))
+    assert bag(found) == bag([(member, member, 0) for member in range(5)])
+    assert {row.member for row in searched[-1].collect()} == {4}
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_resolve_rekey_chains(case):
     spark, folder = case
     expected = []
