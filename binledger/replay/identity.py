@@ -38,12 +38,13 @@ def generated_row(tables: Tables, name: str, changes: DataFrame) -> Column:
 def settle_moves(tables: Tables, name: str, messages: DataFrame) -> DataFrame:
     """The moves that ``messages`` ask for, each with its ``reason`` or else the ``row`` it moves.
 
-    Every move is first taken to succeed. Each pass judges all moves by the outcomes assumed for
-    earlier ones, which corrects at least the earliest wrong one, until nothing changes. Following
-    whole chains now and then spares a long chain of rekeys from failing one pass at a time.
+    A move whose ids no other names is judged at once, by the stored ids. The rest are first taken
+    to succeed. Each pass judges them by the outcomes assumed for earlier ones, which corrects at
+    least the earliest wrong one, until nothing changes. Following whole chains now and then spares
+    a long chain of rekeys from failing one pass at a time.
     """
-    requested = stage(_as_moves(tables, name, messages))
-    moves = requested.where(F.isnull("reason"))
+    requested = stage(_mark_entangled(stage(_as_moves(tables, name, messages))))
+    moves = requested.where("entangled")
     scan = OrderedScan(_ends(moves), ["id"], ["turn"])
     for passes in count(1):
         moves = stage(_judge_by_earlier(scan, moves))
@@ -51,7 +52,7 @@ def settle_moves(tables: Tables, name: str, messages: DataFrame) -> DataFrame:
         if settled or passes % _PASSES_PER_SHORTCUT == 0:
             moves = stage(_trace_rows(moves))
         if settled:
-            return union_all([moves, requested.where(F.isnotnull("reason"))])
+            return union_all([moves, _judge_alone(requested.where("NOT entangled"))])
 
 
 def tenures(tables: Tables, name: str, moves: DataFrame) -> DataFrame:
@@ -121,6 +122,26 @@ def _ends(moves: DataFrame) -> DataFrame:
     return moves.select("*", F.inline(F.array(*ends))).where(F.isnotnull("id"))
 
 
+def _mark_entangled(moves: DataFrame) -> DataFrame:
+    """Add whether a move is well formed and shares an id with another such move."""
+    shared = _ends(accepted(moves)).groupBy("id").count().where("count > 1")
+    for end in ("from_id", "to_id"):
+        moves = skew_join(moves, shared.toDF(end, f"{end}_uses"), end, "left")
+    entangled = F.isnull("reason") & F.isnotnull(F.coalesce("from_id_uses", "to_id_uses"))
+    return moves.select(*_MOVE, "reason", entangled.alias("entangled"))
+
+
+def _judge_alone(moves: DataFrame) -> DataFrame:
+    missing = F.isnotnull("from_id") & F.isnull("from_id_stored")
+    judged = refuse(moves, F.when(missing, "not_found").when(F.col("to_id_stored"), "duplicate"))
+    return judged.select(*_MOVE, _own_row().alias("row"), "reason")
+
+
+def _own_row() -> Column:
+    """The row of a move that no earlier one brought to its id; null if it was refused."""
+    return F.when(F.isnull("reason"), F.coalesce("from_id", "new_row"))
+
+
 def _judge_by_earlier(scan: OrderedScan, moves: DataFrame) -> DataFrame:
     """Judge each move by the last successful ones at its ids; ``brought_by`` put its row there."""
     succeeded = F.when(F.isnull("reason"), F.struct("seq", "arrives"))
@@ -144,10 +165,7 @@ def _trace_rows(moves: DataFrame) -> DataFrame:
     """Follow each move back to the first of its chain, which names the row or dooms them all."""
     steps = accepted(moves).select(F.col("seq").alias("node"), F.col("brought_by").alias("next"))
     firsts = follow_chains(steps.dropna()).select(F.col("node").alias("seq"), "end")
-    origins = moves.select(
-        F.col("seq").alias("first"),
-        F.when(F.isnull("reason"), F.coalesce("from_id", "new_row")).alias("row"),
-    )
+    origins = moves.select(F.col("seq").alias("first"), _own_row().alias("row"))
     chained = moves.join(firsts, "seq", "left").withColumn("first", F.coalesce("end", "seq"))
     traced = refuse(skew_join(chained, origins, "first"), F.when(F.isnull("row"), "not_found"))
     return traced.select(*_MOVE, "row", "reason")
