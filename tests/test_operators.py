@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from binledger.functions.dates import parse_date
+from binledger.functions.text import folded
 from binledger.operators.ordered import OrderedScan, largest_of, latest_of, preceding, total_of
 from binledger.operators.skew import bridge_join, skew_join
 from tests.sites import bag
@@ -94,3 +95,9 @@ NEARLY_DATES = st.from_regex(r"[ +]?[0-9]{3,4}-[01]?[0-9]-[0-3]?[0-9][ \nT]?", f
 def test_only_real_dates_in_the_exact_form_are_read(spark, texts):
     dates = spark.range(1).select(F.transform(F.lit(texts), parse_date)).first()[0]
     assert dates == [strictly_parsed(text) for text in texts]
+
+
+def test_folding_drops_case_accents_and_strokes_but_keeps_letters_of_their_own(spark):
+    names = [("Łódź", "lodz"), ("SØREN", "soren"), ("Ёлка", "елка"), ("Йод", "йод"), (None, None)]
+    rows = spark.createDataFrame(names, "name string, plain string")
+    assert bag(rows.select("name", folded("name"))) == bag(names)
