@@ -12,11 +12,12 @@ task, so one of them may be as long as it likes.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -98,13 +99,12 @@ def _exchanges(messages: DataFrame) -> DataFrame:
     )
     calls = firsts.where(F.isnotnull("call")).select("key", F.col("call.place").alias("slot"))
     wishes = firsts.select("key", F.explode("call.needs").alias("call_id"))
-    wishes = wishes.select("key", F.struct("key.conv_id", "call_id").alias("needed"))
     known = calls.select(F.col("key").alias("needed"), F.lit(True).alias("known"))
     needs = stage(
-        skew_join(wishes, known, "needed", "left")
+        skew_join(wishes.select("*", _needed()), known, "needed", "left")
         .groupBy("key")
         .agg(
-            F.collect_list(F.when(F.col("known"), F.col("needed"))).alias("needs"),
+            F.collect_list(F.when(F.col("known"), F.col("call_id"))).alias("needs"),
             F.bool_or(F.isnull("known")).alias("needs_unknown"),
         )
     )
@@ -115,22 +115,60 @@ def _exchanges(messages: DataFrame) -> DataFrame:
 def _topological_slots(calls: DataFrame) -> DataFrame:
     """Kahn's algorithm on ``(key, slot, needs)``, for all conversations at once.
 
-    Each pass releases the calls that wait for nothing, and carries only the others on. A call's
-    ``slot`` becomes the latest among all that it waits for, and ``depth`` is its pass; sorting by
-    the two puts it after them. Calls that a cycle holds up are never released.
+    A call's ``slot`` becomes the latest among all that it waits for, and ``depth`` the length of
+    the longest chain behind it; sorting by the two puts it after them. Calls that a cycle holds up
+    are never released.
+
+    Each pass sorts the waiting calls, so that neighbours in a conversation share a batch, and
+    follows their chains as far as they stay within it. A join then meets the needs that cross from
+    one batch to another. So a chain costs a pass for each such crossing, not for each call.
     """
-    is_free = F.coalesce(F.size("needs"), F.lit(0)) <= 0
-    waiting, released = stage(calls), []
+    is_free = F.size("needs") == 0
+    waiting = calls.withColumns({"needs": F.coalesce("needs", F.array()), "depth": F.lit(0)})
+    released = []
     while True:
-        free = waiting.where(is_free).select("key", "slot")
-        released.append(free.withColumn("depth", F.lit(len(released))))
+        in_order = waiting.orderBy("key.conv_id", "slot")
+        waiting = stage(in_order.mapInArrow(_released_within_batches, waiting.schema))
+        released.append(waiting.where(is_free).select("key", "slot", "depth"))
         if not all(waiting.agg(F.count_if(is_free), F.count_if(~is_free)).first()):
             return union_all(released)
-        edges = waiting.select("key", "slot", F.explode("needs").alias("needed"))
-        met = skew_join(edges, free.toDF("needed", "after"), "needed", "left")
-        unmet = F.collect_list(F.when(F.isnull("after"), F.col("needed"))).alias("needs")
-        latest = F.max(F.greatest("slot", "after")).alias("slot")
-        waiting = stage(met.groupBy("key").agg(latest, unmet))
+        edges = waiting.withColumn("call_id", F.explode("needs")).select("*", _needed())
+        free = released[-1].toDF("needed", "after", "behind")
+        met = skew_join(edges.drop("needs"), free, "needed", "left")
+        waiting = met.groupBy("key").agg(
+            F.max(F.greatest("slot", "after")).alias("slot"),
+            F.collect_list(F.when(F.isnull("after"), F.col("call_id"))).alias("needs"),
+            F.max(F.greatest("depth", F.col("behind") + 1)).alias("depth"),
+        )
+
+
+def _needed() -> Column:
+    return F.struct("key.conv_id", "call_id").alias("needed")
+
+
+def _released_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every call, without the needs that free or freed calls of its own batch meet."""
+    for batch in batches:
+        calls, waiting_for = batch.to_pylist(), defaultdict(list)
+        for call in calls:
+            call["needs"] = set(call["needs"])
+            for call_id in call["needs"]:
+                waiting_for[call["key"]["conv_id"], call_id].append(call)
+        free = [call for call in calls if not call["needs"]]
+        while free:
+            done = free.pop()
+            conv_id, call_id = done["key"].values()
+            for call in waiting_for.pop((conv_id, call_id), []):
+                call["slot"] = max(call["slot"], done["slot"], key=_slot_order)
+                call["depth"] = max(call["depth"], done["depth"] + 1)
+                call["needs"].remove(call_id)
+                if not call["needs"]:
+                    free.append(call)
+        yield pa.RecordBatch.from_pylist(calls, batch.schema)
+
+
+def _slot_order(slot: dict) -> tuple[bool, int, int]:
+    return slot["last"], slot["turn"] or 0, slot["tie"]
 
 
 def _placed(messages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -115,5 +116,29 @@ def test_random_dependencies_are_respected_even_in_one_huge_conversation(spark_a
         assert all(places[conv_id, other, "tool"] < asked for other in earlier)
 
 
+def test_a_chain_of_thousands_of_calls_logged_backwards(spark):
+    length = 25_000
+    rows = [(1, -n, *call(str(n), *[str(n - 1)][:n])) for n in range(length)]
+    found = linked(spark, rows).sort("position").select("call_id", "problems").collect()
+    assert found == [(str(n), ["missing_result"]) for n in range(length)]
+
+
+def test_the_order_does_not_depend_on_where_batches_end(spark):
+    rng = random.Random(8)
+    rows = []
+    for conv_id, n in product([None, 1, 2], range(16)):
+        needs = {12: [13], 13: [12], 14: [13, 2], 15: [15]}.get(n, rng.sample(range(n), n // 5))
+        rows.append((conv_id, rng.choice([None, *range(9)]), *call(str(n), *map(str, needs))))
+    in_small_batches = spark.newSession()
+    in_small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    whole, cut = (
+        linked(session, rows).sort("conv_id", "position").collect()
+        for session in (spark, in_small_batches)
+    )
+    assert whole == cut
+    held_up = {row.call_id for row in cut if "dependency_cycle" in row.problems}
+    assert held_up == {"12", "13", "14", "15"}
+
+
 def test_an_empty_log(spark):
     assert linked(spark, []).isEmpty()
