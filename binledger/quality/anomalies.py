@@ -166,7 +166,8 @@ def similar_company_names(spark: SparkSession, source: Source) -> DataFrame:
     places = names.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("name"))))
     shortened = F.xxhash64(F.overlay(name, F.lit(""), "place", 1))
     gaps = places.select("place", shortened.alias("rest"), "digest")
-    left = gaps.withColumnRenamed("digest", "one")
+    # Spark sizes the gaps as if there were one per name, and would broadcast far too many.
+    left = gaps.withColumnRenamed("digest", "one").hint("merge")
     replaced = left.join(gaps.withColumnRenamed("digest", "other"), ["place", "rest"])
     deleted = left.join(names.select(F.col("digest").alias("rest")), "rest", "left_semi")
     candidates = stage(

@@ -4,7 +4,9 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from binledger.quality import anomalies
 from binledger.quality.anomalies import similar_company_names
+from binledger.sources.scratch import stage
 from tests.sites import bag, read_rows
 
 
@@ -34,3 +36,16 @@ def test_dense_short_names_and_slips_at_the_ends_of_long_ones(spark_at_scale, si
 def test_sample_register(spark, data_dir):
     expected = brute_force(data_dir / "sf0.01")
     assert expected and bag(similar_company_names(spark, data_dir / "sf0.01")) == expected
+
+
+def test_the_shortened_names_are_never_broadcast(spark, site, monkeypatch, capsys):
+    def explain_and_stage(rows):
+        rows.explain()
+        return stage(rows)
+
+    monkeypatch.setattr(anomalies, "stage", explain_and_stage)
+    names = ["Mill", "mills", "Mall"]
+    folder = site(companies=[{"company_id": n, "short_name": name} for n, name in enumerate(names)])
+    assert bag(similar_company_names(spark, folder)) == brute_force(folder)
+    plans = capsys.readouterr().out
+    assert "Generate explode" in plans and "Broadcast" not in plans
