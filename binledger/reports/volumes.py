@@ -21,6 +21,7 @@ from binledger.operators.attribution import (
 from binledger.operators.id_sets import packed, united, unpacked
 from binledger.operators.skew import skew_join
 from binledger.schema import BILLING_DAY, RECYCLABLE_CATEGORIES
+from binledger.sources.sizes import spread_by
 from binledger.sources.tables import Source, Tables, read_tables
 
 
@@ -172,12 +173,14 @@ def volume_cost_totals(spark: SparkSession, source: Source) -> DataFrame:
 def daily_workshop_volumes(tables: Tables, pickups: DataFrame) -> DataFrame:
     """``pickups`` and ``volume`` per existing workshop and ``dump_date``."""
     dated = pickups.select("trash_can_id", "dump_date").dropna()
-    return (
-        skew_join(dated, containers(tables), "trash_can_id")
+    placed = skew_join(dated, containers(tables), "trash_can_id")
+    daily = (
+        spread_by(placed.select("workshop_id", "dump_date", "value"), "workshop_id", "dump_date")
         .groupBy("workshop_id", "dump_date")
         .agg(F.count("*").alias("pickups"), total_or_zero("value").alias("volume"))
-        .join(tables["workshops"].select("workshop_id"), "workshop_id")
     )
+    workshops = tables["workshops"].select("workshop_id")
+    return spread_by(daily, "workshop_id").join(workshops, "workshop_id")
 
 
 def workshop_peak_load(spark: SparkSession, source: Source, days: int = 7) -> DataFrame:

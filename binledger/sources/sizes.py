@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 
 _SAMPLE_BYTES = 16 << 20
 
+# Compressed input per task of an aggregation, whose groups take dozens of times that in memory.
+_PART_BYTES = 4 << 20
+_MOST_PARTS = 1 << 15
+
 
 def input_bytes(rows: DataFrame) -> float:
     """The size of everything that ``rows`` reads; infinite if Spark does not know it."""
@@ -25,6 +29,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition large ``rows`` by ``keys``, into more tasks the more they read.
+
+    It goes ahead of a window, or of a grouping with nearly as many groups as rows. Spark would
+    otherwise hold every group of an input split in memory, and hardly shrink the shuffle by it.
+    """
+    size = input_bytes(rows)
+    if is_small(rows) or size == math.inf:
+        return rows
+    parts = min(math.ceil(size / _PART_BYTES), _MOST_PARTS)
+    return rows.repartition(max(parts, shuffle_partitions(rows)), *keys)
+
+
 def planning_sample(rows: DataFrame) -> DataFrame:
     """A sample of bounded size, to decide how to spread the work. Results never depend on it."""
     size = input_bytes(rows)
