@@ -23,6 +23,7 @@ from binledger.operators.screening import Fault, list_faults, row_identity
 from binledger.operators.skew import skew_join
 from binledger.schema import TABLES
 from binledger.sources.scratch import stage, stage_if_large
+from binledger.sources.sieve import likely_among
 from binledger.sources.tables import Source, Tables, read_tables, union_all
 
 # The form of a code in the waste catalogue, and the hazard classes from worst to mildest.
@@ -81,7 +82,8 @@ def unbilled_containers(spark: SparkSession, source: Source) -> DataFrame:
     """The containers that are emptied but serve no existing tenant, so that nobody pays for them.
 
     ``likely_tenant`` is the one that uses the most containers at the same workshop, if any does;
-    a tie goes to the smallest id.
+    a tie goes to the smallest id. The unserved containers are found first, so that a task that
+    scans the log keeps totals for them rather than for every container.
     """
     tables = read_tables(spark, source)
     users = stage_if_large(container_users(tables))
@@ -93,9 +95,11 @@ def unbilled_containers(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("workshop_id")
         .agg(likeliest.alias("likely_tenant"))
     )
-    served = users.select("trash_can_id").distinct()
-    unbilled = container_totals(tables, tables.pickups).join(served, "trash_can_id", "left_anti")
-    unbilled = unbilled.select(
+    served = users.select("trash_can_id").distinct().hint("merge")
+    places = containers(tables).select("trash_can_id", "workshop_id")
+    unserved = stage_if_large(places.join(served, "trash_can_id", "left_anti"))
+    totals = pickup_totals(likely_among(tables.pickups, unserved, ["trash_can_id"]))
+    unbilled = totals.join(unserved, "trash_can_id").select(
         "trash_can_id", "workshop_id", "pickups", or_zero("amount").alias("amount"), "last_date"
     )
     named = skew_join(stage_if_large(unbilled), neighbours, "workshop_id", "left")

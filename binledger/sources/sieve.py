@@ -25,6 +25,13 @@ def join_few(rows: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
     return _sieved(rows, few, key, "left_semi").join(few, key)
 
 
+def likely_among(rows: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
+    """Every row whose key is in ``few``, and maybe some others. ``rows`` are not shuffled."""
+    if is_small(few):
+        return rows.join(F.broadcast(few), key, "left_semi")
+    return _sieved(rows, few, key, "left_semi")
+
+
 def without_few(rows: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key is not in ``few``. Both are read twice; stage them if they are costly."""
     if is_small(few):

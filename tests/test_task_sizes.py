@@ -5,9 +5,11 @@ import re
 import pytest
 
 from binledger import read_tables
+from binledger.operators import attribution
+from binledger.quality import anomalies
 from binledger.reports.volumes import workshop_peak_load
 from binledger.sources import sizes
-from tests.sites import bag, expected_by_sql
+from tests.sites import bag, expected_by_sql, rows_of
 
 
 def plan_of(rows):
@@ -33,3 +35,23 @@ def test_peak_loads_take_more_tasks_for_a_larger_log(spark_at_scale, awkward, pa
     assert partitions_by(plan_of(peaks), "workshop_id", "dump_date") >= parts
     assert partitions_by(plan_of(peaks), "workshop_id") >= parts
     assert bag(peaks) == expected_by_sql(workshop_peak_load, awkward)
+
+
+def test_served_containers_are_not_summed_to_find_the_unbilled(spark_at_scale, site, monkeypatch):
+    folder = site(
+        companies=[(1,)],
+        trash_cans=[(n, 1, "1.00", 7) for n in range(50)],
+        trash_cans_companies=[(1, n) for n in range(1, 50)],
+        coming_out=[(n, "2025-04-01", n % 50, "2.50") for n in range(100)],
+    )
+    summed, pickup_totals = [], attribution.pickup_totals
+
+    def count_and_sum(pickups):
+        summed.append(pickups.count())
+        return pickup_totals(pickups)
+
+    for module in (anomalies, attribution):
+        monkeypatch.setattr(module, "pickup_totals", count_and_sum)
+    unbilled = anomalies.unbilled_containers(spark_at_scale, folder)
+    assert rows_of(unbilled) == [(0, 7, 2, "5.00", "2025-04-01", 1)]
+    assert summed == [2]
