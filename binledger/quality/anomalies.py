@@ -24,6 +24,7 @@ from binledger.operators.skew import skew_join
 from binledger.schema import TABLES
 from binledger.sources.scratch import stage, stage_if_large
 from binledger.sources.sieve import likely_among
+from binledger.sources.sizes import spread_by
 from binledger.sources.tables import Source, Tables, read_tables, union_all
 
 # The form of a code in the waste catalogue, and the hazard classes from worst to mildest.
@@ -113,8 +114,9 @@ def double_entered_pickups(spark: SparkSession, source: Source) -> DataFrame:
     def beyond_first(amount: Column) -> Column:
         return or_zero(total(amount) - or_zero(F.min_by(amount, "coming_out_id")))
 
+    known = log.where(F.isnotnull("trash_can_id") & F.isnotnull("dump_date"))
     return (
-        log.where(F.isnotnull("trash_can_id") & F.isnotnull("dump_date"))
+        spread_by(known, "trash_can_id", "dump_date")
         .groupBy("trash_can_id", "dump_date")
         .agg(
             F.count("*").alias("entries"),

@@ -55,3 +55,11 @@ def test_served_containers_are_not_summed_to_find_the_unbilled(spark_at_scale, s
     unbilled = anomalies.unbilled_containers(spark_at_scale, folder)
     assert rows_of(unbilled) == [(0, 7, 2, "5.00", "2025-04-01", 1)]
     assert summed == [2]
+
+
+def test_double_entries_take_more_tasks_for_a_larger_log(spark_at_scale, awkward, parts):
+    doubles = anomalies.double_entered_pickups(spark_at_scale, awkward)
+    plan = plan_of(doubles)
+    assert partitions_by(plan, "trash_can_id", "dump_date") >= parts
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert bag(doubles) == expected_by_sql(anomalies.double_entered_pickups, awkward)
