@@ -30,6 +30,16 @@ def total_or_zero(value: Column | str, where: Column | None = None) -> Column:
     return or_zero(total(value, where))
 
 
+def hundredths(value: str) -> Column:
+    """An amount or a volume as a whole number, whose sums are narrower to shuffle than totals."""
+    return (F.col(value) * 100).cast("bigint")
+
+
+def from_hundredths(value: Column) -> Column:
+    """A sum of :func:`hundredths` as a total."""
+    return (value.cast("decimal(20,0)") / 100).cast(TOTAL)
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null if ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -13,14 +13,15 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binledger.functions.money import total
+from binledger.functions.money import from_hundredths, hundredths, total
 from binledger.operators.attribution import (
-    container_totals,
+    containers,
     is_recyclable,
+    is_unpaid,
     of_tenants,
     per_link,
-    roll_up,
 )
+from binledger.operators.skew import skew_join
 from binledger.sources.files import SharedPath, fresh_name
 from binledger.sources.scratch import stage
 from binledger.sources.store import BY_MONTH, Draft, Release, distinct_values
@@ -57,21 +58,18 @@ def stale_months(tables: Tables, published: Release, reports: Collection[str]) -
 def report_lines(
     tables: Tables, months: Collection[date], reports: Collection[str]
 ) -> dict[str, DataFrame]:
-    """The staged lines of ``reports`` by their table's name, from one pass over those months."""
-    pickups = tables.pickups.where(F.col("month").isin(*months))
-    emptied = stage(container_totals(tables, pickups, "month"))
-    billed = of_tenants(tables, roll_up(per_link(tables, emptied), "company_id", "month"))
-    at_workshops = roll_up(emptied, "workshop_id", "month").join(tables["workshops"], "workshop_id")
-    recycled = roll_up(emptied.where(is_recyclable()), "category_id", "month")
-    recycled = recycled.join(tables["price_list"], "category_id")
+    """The lines of ``reports`` by their table's name, from one staged pass over those months."""
+    totals = stage(_line_totals(tables, tables.pickups.where(F.col("month").isin(*months))))
+    billed = of_tenants(tables, totals)
+    at_workshops = totals.join(tables["workshops"], "workshop_id")
+    recycled = totals.join(tables["price_list"], "category_id")
     lines = {
         "bills": billed.select("month", "id", "short_name", F.col("amount").alias("bill")),
-        "debt": billed.where("unpaid_pickups > 0").select("month", "id", "short_name", "debt"),
+        "debt": billed.where("owes").select("month", "id", "short_name", "debt"),
         "workshop_volumes": at_workshops.select("month", "workshop_id", "name", "volume"),
         "recycling": recycled.select("month", "category_id", "category_name", "volume"),
     }
-    staged = side_by_side(partial(stage, lines[report]) for report in reports)
-    return {f"{report}_by_month": rows for report, rows in zip(reports, staged)}
+    return {f"{report}_by_month": lines[report] for report in reports}
 
 
 def publish_lines(
@@ -81,10 +79,8 @@ def publish_lines(
     versions = {str(month): version for month, version in months.items() if version}
     draft.notes[_VERSIONS] = draft.notes.get(_VERSIONS, {}) | versions
     in_months = F.col("month").isin(*months)
-    side_by_side(
-        partial(draft.replace_divisions, name, rows.where(in_months), BY_MONTH, months)
-        for name, rows in lines.items()
-    )
+    write = partial(draft.replace_divisions, division=BY_MONTH, values=months, gather=False)
+    side_by_side(partial(write, name, rows.where(in_months)) for name, rows in lines.items())
 
 
 def summarise(published: Release, reports: Collection[str]) -> DataFrame:
@@ -100,6 +96,40 @@ def summarise(published: Release, reports: Collection[str]) -> DataFrame:
     )
 
 
+def _line_totals(tables: Tables, pickups: DataFrame) -> DataFrame:
+    """The monthly totals of each company, workshop and recyclable category; a row has one id.
+
+    There can be as many totals per container and month as pickups, so they carry only what
+    the reports show, and reach all three kinds of line through one join and one grouping.
+    """
+    cents = hundredths("total_amount")
+    emptied = pickups.groupBy("trash_can_id", "month").agg(
+        F.count("*").alias("pickups"),
+        F.sum(cents).alias("amount"),
+        F.sum(F.when(is_unpaid(), cents)).alias("debt"),
+        F.bool_or(is_unpaid()).alias("owes"),
+    )
+    sized = containers(tables).withColumn("size", hundredths("value"))
+    counted_for = union_all(
+        [
+            per_link(tables, sized.select("trash_can_id")),
+            sized.select("trash_can_id", "size", "workshop_id"),
+            sized.where(is_recyclable()).select("trash_can_id", "size", "category_id"),
+        ]
+    )
+    is_billed = F.isnotnull("company_id")
+    return (
+        skew_join(counted_for, emptied, "trash_can_id", sampled=tables["trash_cans_companies"])
+        .groupBy("month", "category_id", "workshop_id", "company_id")
+        .agg(
+            from_hundredths(F.sum(F.when(is_billed, F.col("amount")))).alias("amount"),
+            from_hundredths(F.sum(F.when(is_billed, F.col("debt")))).alias("debt"),
+            F.bool_or(is_billed & F.col("owes")).alias("owes"),
+            from_hundredths(F.sum(F.col("size") * F.col("pickups"))).alias("volume"),
+        )
+    )
+
+
 def _files_of(tables: Tables, name: str) -> object:
     """What changes when a table does. Nothing is known of unsaved rows, so they always differ."""
     if name in tables.unsaved:

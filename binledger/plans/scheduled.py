@@ -40,7 +40,7 @@ def keep_reports_current(
     messages = spark.read.schema(PICKUP_FEED.ddl).parquet(delivery)
     with temporary_staging(spark), next_state(tables, source, "merge pickups") as draft:
         if draft.tables["coming_out"].division != BY_PICKUP_MONTH:
-            draft.replace("coming_out", tables["coming_out"], BY_PICKUP_MONTH)
+            draft.replace("coming_out", tables["coming_out"], BY_PICKUP_MONTH, gather=False)
         apply_messages(draft, tables_in(draft), unhandled("pickup_feed", messages, tables))
         merged = tables_in(draft)
         stale = stale_months(merged, draft, TOTALLED)

@@ -112,12 +112,15 @@ class Release:
 class Draft(Release):
     """A release under construction. Its writes run at once, but stay hidden until it is published.
 
-    Where ``division`` is omitted, a table stays divided as it was.
+    Where ``division`` is omitted, a table stays divided as it was. With ``gather=False`` large
+    rows are not shuffled by division, at the price of a file per division that each task holds.
     """
 
-    def replace(self, name: str, rows: DataFrame, division: Division | None = None) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, division: Division | None = None, gather: bool = True
+    ) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.tables[name] = self._write(name, rows, division)
+        self.tables[name] = self._write(name, rows, division, gather=gather)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, division: Division | None = None) -> DataFrame:
@@ -136,6 +139,7 @@ class Draft(Release):
         division: Division,
         values: Collection[object],
         staying: DataFrame | None = None,
+        gather: bool = True,
     ) -> DataFrame:
         """Make ``rows`` the content of the divisions in ``values``, and return it as stored.
 
@@ -144,7 +148,7 @@ class Draft(Release):
         if name in self.tables and self.tables[name].division != division:
             raise ValueError(f"{name} is not stored by {division.column}")
         replaced = {division.folder_name(value) for value in values}
-        added = self._write(name, rows, division, staying)
+        added = self._write(name, rows, division, staying, gather)
         if strays := {_last_name(folder) for folder in added.folders} - replaced:
             raise ValueError(f"rows for {name} fall outside the replaced divisions: {strays}")
         kept = [folder for folder in self._own_folders(name) if _last_name(folder) not in replaced]
@@ -209,11 +213,12 @@ class Draft(Release):
         rows: DataFrame,
         division: Division | None,
         staying: DataFrame | None = None,
+        gather: bool = True,
     ) -> StoredTable:
         if division is None and name in self.tables:
             division = self.tables[name].division
         folder = self.store.data / f"write={fresh_name()}/table={name}"
-        rows, levels = _laid_out(rows, division)
+        rows, levels = _laid_out(rows, division, gather)
         rows = rows if staying is None else rows.unionByName(staying)
         rows.write.partitionBy(*levels).parquet(str(folder))
         return _found_in(folder, _ddl(rows), division)
@@ -280,7 +285,9 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def _laid_out(rows: DataFrame, division: Division | None) -> tuple[DataFrame, list[str]]:
+def _laid_out(
+    rows: DataFrame, division: Division | None, gather: bool = True
+) -> tuple[DataFrame, list[str]]:
     """Rows ready to write, and their partition columns.
 
     Each division is gathered into a few slices, so it gets neither a file from every task nor a
@@ -288,6 +295,8 @@ def _laid_out(rows: DataFrame, division: Division | None) -> tuple[DataFrame, li
     """
     if division is None:
         return rows, []
+    if not (gather or is_small(rows)):
+        return division.add_to(rows), [division.column]
     slices = 1 if is_small(rows) else _SLICES
     sliced = division.add_to(rows).withColumn("_slice", F.spark_partition_id() % slices)
     return sliced.hint("rebalance", division.column, "_slice").drop("_slice"), [division.column]
