@@ -25,7 +25,9 @@ from binledger.replay.identity import with_row
 from binledger.replay.timeline import with_turns
 from binledger.schema import PICKUPS
 from binledger.sources.feeds import record
-from binledger.sources.scratch import stage
+from binledger.sources.scratch import stage, stage_if_large
+from binledger.sources.sieve import likely_among, surely_outside
+from binledger.sources.sizes import is_small
 from binledger.sources.store import Draft
 from binledger.sources.tables import Tables, side_by_side, union_all
 
@@ -36,27 +38,37 @@ _HISTORY = ("container_tenures", "container_versions", "container_fates", "price
 
 
 def replay_pickups(draft: Draft, tables: Tables) -> None:
-    """Write the final log and its journal, from a state that ``replay_registers`` has left."""
+    """Write the final log and its journal, from a state that ``replay_registers`` has left.
+
+    Most pickups meet neither a message nor a change of their container's id. They are sieved out,
+    and go from the stored log to the final one without a shuffle.
+    """
     messages = stage(refuse_malformed(with_turns(tables, "pickup_feed")))
     located = with_row(messages, tables["container_tenures"], _CONTAINER)
     is_unknown = F.isnotnull(_CONTAINER) & F.isnull("row")
     judged = stage(refuse(located, F.when(is_unknown, f"{_CONTAINER}:unknown")))
     inserts = refuse_spoiled_batches(judged.where(is_op("insert")))
     writes = judged.where(~is_op("insert"))
-    traced = _trace_writes(tables, _on_rows(writes))
+    named = accepted(writes).select(_ID)
+    reached = stage_if_large(likely_among(tables["coming_out"], named, [_ID]))
+    traced = _trace_writes(tables, reached, _on_rows(writes))
 
     last = accepted(traced).groupBy(_ID).agg(F.max(F.struct("turn", "op", "after")).alias("last"))
     updated = last.where(F.col("last.op") == "update").select(_ID, "last.turn", "last.after.*")
     inserted = with_pickup_ids(tables, new_pickups(_on_rows(inserts))).select(updated.columns)
     priced = _price_at_turn(tables, stage(updated.unionByName(inserted)))
-    untouched = tables["coming_out"].join(last, _ID, "left_anti")
-    log = _follow_containers(tables, untouched.unionByName(priced))
+    unchanged = reached.join(last.select(_ID), _ID, "left_anti")
+    unnamed = surely_outside(tables["coming_out"], named, [_ID])
+    log = _follow_containers(tables, union_all([unnamed, unchanged, priced]))
 
     outcomes = traced.select("seq", F.struct("reason").alias("outcome"))
     reason = F.when(F.isnull("outcome"), "not_found").otherwise(F.col("outcome.reason"))
     journal = union_all([inserts, refuse(writes.join(outcomes, "seq", "left"), reason)])
     side_by_side(
-        [partial(draft.replace, "coming_out", log), partial(record, draft, "pickup_feed", journal)]
+        [
+            partial(draft.replace, "coming_out", log, gather=False),
+            partial(record, draft, "pickup_feed", journal),
+        ]
     )
     for name in _HISTORY:
         del draft.tables[name]
@@ -66,14 +78,14 @@ def _on_rows(judged: DataFrame) -> DataFrame:
     return accepted(judged).withColumn(_CONTAINER, F.col("row")).drop("row")
 
 
-def _trace_writes(tables: Tables, writes: DataFrame) -> DataFrame:
-    """The writes to stored pickups with the state ``after`` each.
+def _trace_writes(tables: Tables, stored: DataFrame, writes: DataFrame) -> DataFrame:
+    """The writes to ``stored`` pickups with the state ``after`` each.
 
     A pickup ends at its first delete, or when the container it then belongs to is deleted. Later
     writes get a ``reason``.
     """
     scan = OrderedScan(writes, [_ID], ["turn"])
-    traced = trace_updates(scan, tables["coming_out"], parsed(writes), _ID, SENT_COLUMNS)
+    traced = trace_updates(scan, stored, parsed(writes), _ID, SENT_COLUMNS)
     row = F.col("before")[_CONTAINER].alias("row")
     traced = stage(traced.select(_ID, "seq", "turn", "op", "after", row))
     container_gone = F.when(F.col("deleted_at") < F.col("turn"), F.col("deleted_at"))
@@ -95,8 +107,15 @@ def _price_at_turn(tables: Tables, pickups: DataFrame) -> DataFrame:
 
 
 def _follow_containers(tables: Tables, log: DataFrame) -> DataFrame:
-    """Drop the pickups of deleted containers and give the others the final id, in one join."""
+    """Drop the pickups of deleted containers and give the others the final id."""
     fates = tables["container_fates"].withColumnRenamed("row", _CONTAINER)
+    if is_small(fates):
+        return _meet_fates(tables, log, fates)
+    moved = _meet_fates(tables, likely_among(log, fates, [_CONTAINER]), fates)
+    return moved.unionByName(surely_outside(log, fates, [_CONTAINER]))
+
+
+def _meet_fates(tables: Tables, log: DataFrame, fates: DataFrame) -> DataFrame:
     followed = skew_join(log, fates, _CONTAINER, "left", sampled=tables["coming_out"])
     kept = followed.where(F.isnull("deleted_at"))
     return kept.withColumn(_CONTAINER, F.coalesce("final_id", _CONTAINER)).select(PICKUPS.columns)

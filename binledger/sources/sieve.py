@@ -32,6 +32,13 @@ def likely_among(rows: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
     return _sieved(rows, few, key, "left_semi")
 
 
+def surely_outside(rows: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
+    """Just the rows that :func:`likely_among` leaves out. ``rows`` are not shuffled."""
+    if is_small(few):
+        return rows.join(F.broadcast(few), key, "left_anti")
+    return _sieved(rows, few, key, "left_anti")
+
+
 def without_few(rows: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
     """The rows whose key is not in ``few``. Both are read twice; stage them if they are costly."""
     if is_small(few):
