@@ -117,9 +117,9 @@ def _line_totals(tables: Tables, pickups: DataFrame) -> DataFrame:
             sized.where(is_recyclable()).select("trash_can_id", "size", "category_id"),
         ]
     )
-    is_billed = F.isnotnull("company_id")
+    is_billed, links = F.isnotnull("company_id"), tables["trash_cans_companies"]
     return (
-        skew_join(counted_for, emptied, "trash_can_id", sampled=tables["trash_cans_companies"])
+        skew_join(counted_for, emptied, "trash_can_id", sampled=links, hashed=True)
         .groupBy("month", "category_id", "workshop_id", "company_id")
         .agg(
             from_hundredths(F.sum(F.when(is_billed, F.col("amount")))).alias("amount"),

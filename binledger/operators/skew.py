@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binledger.sources.scratch import stage_if_large
-from binledger.sources.sizes import is_small, planning_sample, shuffle_partitions
+from binledger.sources.sizes import (
+    input_bytes,
+    is_small,
+    planning_sample,
+    shuffle_partitions,
+    spread_by,
+)
 
 _FEWEST_HOT_SAMPLES = 20
 _SLICES_PER_PARTITION = 4
@@ -38,6 +44,7 @@ def skew_join(
     how: str = "inner",
     sampled: DataFrame | None = None,
     row_id: str | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` for ``rows`` in which a key may be very frequent.
 
@@ -45,6 +52,8 @@ def skew_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Where ``rows`` are costly to
     compute, ``sampled`` names cheaper ones in which the same keys are hot. Name a unique column as
     ``row_id``, and filters on the result reach the scan of ``rows`` even through a salted join.
+    With ``hashed``, two large sides meet in more tasks the more they read. Each task then holds
+    only its share of ``rows``, and streams ``lookup`` past them instead of sorting both.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if is_small(lookup):
@@ -52,10 +61,14 @@ def skew_join(
     if is_small(rows):
         return rows.join(lookup, keys, how)
     slices = _slices_of_hot_keys(rows if sampled is None else sampled, keys)
-    if slices is None:
-        return rows.join(lookup, keys, how)
-    rows, lookup = _salt(rows, lookup, slices, "_slice", row_id)
-    return rows.join(lookup, [*keys, "_slice"], how).drop("_slice")
+    salts = [] if slices is None else ["_slice"]
+    if salts:
+        rows, lookup = _salt(rows, lookup, slices, "_slice", row_id)
+    # A hash table cannot spill, so it is used only where the size tells how many tasks it needs.
+    if hashed and input_bytes(rows) < math.inf:
+        rows = spread_by(rows, *keys, *salts).hint("shuffle_hash")
+        lookup = spread_by(lookup, *keys, *salts)
+    return rows.join(lookup, [*keys, *salts], how).drop(*salts)
 
 
 def bridge_join(rows: DataFrame, links: DataFrame, key: str) -> DataFrame:
