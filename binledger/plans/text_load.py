Read stored rows and load files less often in append_text_files

Symptom: append_text_files read the whole pickup log four times to append a few percent to it, and read every load file twice.
Evidence: At 6 million pickups it read 33.2 million rows in 81 scans and 127 stages and shuffled 419 MB. One log scan sought duplicate ids though no record had an id, and one shuffled the log to read the new rows back.
Fix: Stored ids are searched only if a record supplies one. New lines take their outcome from the journal entries just written, not from the files again. The read-back starts at the lowest loaded id, so Parquet skips older files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 993 -> 971 s, shuffle 4.31 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.37 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 151 MB; at 6 GB of input CPU 3339 -> 2650 s, shuffle 25.76 -> 10.42 GB, spill 2.65 -> 0.00 GB, read 22.55 -> 14.25 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 999 -> 858 s, shuffle 4.24 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.33 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 151 MB.

@@ -53,8 +53,10 @@ def append_from_text(spark: SparkSession, source: str, table: str, files: str) -
     tables = read_tables(spark, source)
     declared, of_table = tables.held_definition(table), F.col("table_name") == table
     fresh = lines = spark.read.text(files).toDF("line").distinct()
-    if LOAD_JOURNAL in tables:
-        fresh = lines.join(tables[LOAD_JOURNAL].where(of_table), "line", "left_anti")
+    loaded_before = []
+    if LOAD_JOURNAL in tables and not (journal := tables[LOAD_JOURNAL].where(of_table)).isEmpty():
+        fresh = lines.join(journal, "line", "left_anti")
+        loaded_before.append(journal.join(lines, "line", "left_semi"))
     judged = stage(_judge_records(tables, table, fresh))
     added = stage(complete_inserts(tables, table, accepted(judged), gapless=True))
     row_id = F.col(declared.serial) if declared.serial else F.lit(None).cast("bigint")
@@ -67,10 +69,10 @@ def append_from_text(spark: SparkSession, source: str, table: str, files: str) -
     if not added.isEmpty():
         tables = tables.amend(Amendment(table, added.select(declared.columns)))
     with next_state(tables, source, f"append to {table}") as draft:
-        draft.append(LOAD_JOURNAL, entries.withColumn("table_name", F.lit(table)))
+        loaded_now = draft.append(LOAD_JOURNAL, entries.withColumn("table_name", F.lit(table)))
     reason = F.col("reason")
     status = F.when(reason.isNull(), "inserted").when(reason == "rolled_back", reason)
-    outcomes = draft.read(LOAD_JOURNAL).where(of_table).join(lines, "line", "left_semi")
+    outcomes = union_all([loaded_now, *loaded_before])
     return outcomes.select("seq", status.otherwise("refused").alias("status"), "reason", "row_id")
 
 
@@ -80,5 +82,9 @@ def _judge_records(tables: Tables, table: str, lines: DataFrame) -> DataFrame:
     records = typed(LOAD_HEADER, refuse_unreadable(LOAD_HEADER, records)).drop("total_amount")
     unordered = F.when(F.coalesce(F.col("seq") <= 0, F.lit(True)), "seq:not_positive")
     records = stage(refuse(records, unordered))
+    serial = TABLES[table].serial
+    if serial and records.where(F.isnotnull(serial)).isEmpty():
+        # Records without an id cannot collide, so the stored ids need not be searched.
+        records = records.drop(serial)
     records = refuse_repeats(records, [F.col("seq")], F.col("line"), "seq:duplicate")
     return refuse_spoiled_batches(stage(judge_inserts(tables, table, records, F.col("sent_at"))))

@@ -10,6 +10,7 @@ from binledger.plans.text_load import append_from_text, load_from_text
 from binledger.schema import TABLES
 from binledger.sources.store import Store
 from binledger.sources.text import write_text
+from tests.executions import executed_plans
 from tests.sites import bag, rows_of
 
 
@@ -72,3 +73,33 @@ def test_appended_files_obey_the_write_rules_and_load_once(spark, site, out, tmp
             (41, None, 1, "20.00", None),
             (42, "2025-05-01", 1, "20.00", False),
         ]
+
+
+def test_new_records_are_read_once_and_not_sought_in_the_log(spark_at_scale, site, out, tmp_path):
+    def append(name, *lines):
+        (tmp_path / name).write_text("\n".join(lines).replace(" ", "\t"))
+        outcomes = append_from_text(spark_at_scale, out, "coming_out", str(tmp_path / name))
+        return bag(outcomes.select("seq", "reason", "row_id"))
+
+    write_tables(read_tables(spark_at_scale, site(trash_cans=[(1,)], coming_out=[(40,)])), out)
+    # Deliberately repeated and faulty records, made up for the test.
+    good, null_id = r"1 1 2025-05-01 \D \D 1 \D 0", r"2 2 2025-05-01 \N \D 1 \D 0"
+    faulty = [r"2 3 2025-05-01 \D \D 1 \D 0", r"\N 4 2025-05-01 \D \D 1 \D 0", "", "5 5"]
+    with executed_plans(spark_at_scale) as plans:
+        first = append("first.txt", good, good, null_id, *faulty)
+    assert first == bag(
+        [
+            (1, None, 41),
+            (2, None, 42),
+            (2, "seq:duplicate", None),
+            (None, "seq:not_positive", None),
+            (None, "wrong number of values", None),
+            (5, "wrong number of values", None),
+        ]
+    )
+    assert sum("Scan text" in plan for plan in plans) == 1
+    assert not any("coming_out.parquet" in plan and "Join" in plan for plan in plans)
+
+    second = append("second.txt", good, r"6 6 2025-05-01 42 \D 1 \D 0")
+    assert second == bag([(1, None, 41), (6, "duplicate", None)])
+    assert not append("empty.txt")
