@@ -28,7 +28,7 @@ from binledger.sources.feeds import handled
 from binledger.sources.scratch import stage, stage_if_large
 from binledger.sources.sieve import join_few
 from binledger.sources.sizes import is_small
-from binledger.sources.tables import Tables, union_all
+from binledger.sources.tables import FEED_ID_BASE, Tables, union_all
 
 SENT_COLUMNS = ["dump_date", "trash_can_id", "is_paid"]
 
@@ -106,13 +106,17 @@ def pickup_changes(tables: Tables, messages: DataFrame) -> DataFrame:
     deletes reach only the pickups of the original log.
     """
     edits, pickup_id = stage_if_large(net_edits(messages)), F.col("coming_out_id")
-    log = tables["coming_out"].where(pickup_id <= tables.feed_id_base)
-    if not is_small(log):
+    log, is_first_merge = tables["coming_out"], tables.notes.get(FEED_ID_BASE) is None
+    if not is_first_merge:
+        log = log.where(pickup_id <= tables.feed_id_base)
+    if is_large := not is_small(log):
         # The bounds reach the Parquet reader, which then skips older and newer pickups.
-        named = messages.where(is_op("update", "delete"))
-        lowest, highest = (named.agg(bound(pickup_id)).scalar() for bound in (F.min, F.max))
+        lowest, highest = (edits.agg(bound(pickup_id)).scalar() for bound in (F.min, F.max))
         log = log.where(pickup_id.between(lowest, highest))
     edited = stage_if_large(join_few(log, edits, PICKUPS.key))
+    if is_first_merge and is_large:
+        # New pickups are numbered from the highest id, which is now found without a whole scan.
+        tables.highest_id("coming_out", edited)
     pickup = F.struct(*PICKUPS.columns)
     edited = (
         edited.withColumn("before", pickup)

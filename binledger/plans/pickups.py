@@ -26,7 +26,7 @@ from binledger.operators.screening import accepted
 from binledger.operators.skew import skew_join
 from binledger.schema import BILLING_DAY, JOURNALS, PICKUPS
 from binledger.sources.feeds import handled, pending, record
-from binledger.sources.scratch import stage
+from binledger.sources.scratch import stage, stage_if_large
 from binledger.sources.sieve import join_few
 from binledger.sources.store import Draft, Store
 from binledger.sources.tables import (
@@ -101,7 +101,7 @@ def apply_messages(draft: Draft, tables: Tables, messages: DataFrame) -> DataFra
     A late message never undoes one with a higher ``seq``. Of a log stored by month, only the months
     in which a pickup really changes are rewritten.
     """
-    judged = stage(judge_messages(tables, messages))
+    judged = stage(judge_messages(tables, stage_if_large(messages)))
     changes = stage(pickup_changes(tables, with_applied_edits(tables, accepted(judged))))
     draft.notes[FEED_ID_BASE] = tables.feed_id_base
     real = changes.where(~F.col("before").eqNullSafe(F.col("after")))

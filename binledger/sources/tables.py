@@ -144,10 +144,17 @@ class Tables(Mapping[str, DataFrame]):
             raise KeyError(f"{name} is not a table of its own in this dataset's layout")
         return self.definition(name)
 
-    def highest_id(self, name: str) -> int:
-        """The largest serial id in a table, or 0; read once for this state."""
+    def highest_id(self, name: str, some_rows: DataFrame | None = None) -> int:
+        """The largest serial id in a table, or 0; read once for this state.
+
+        Given ``some_rows`` of that table, the Parquet reader skips the files of older ones.
+        """
         if name not in self._highest_ids:
-            self._highest_ids[name] = self[name].agg(F.max(TABLES[name].serial)).first()[0] or 0
+            rows, serial = self[name], F.col(TABLES[name].serial)
+            at_least = None if some_rows is None else some_rows.agg(F.max(serial)).first()[0]
+            if at_least is not None:
+                rows = rows.where(serial >= at_least)
+            self._highest_ids[name] = rows.agg(F.max(serial)).first()[0] or 0
         return self._highest_ids[name]
 
     @property
